@@ -152,12 +152,19 @@ def approx_percentiles(vol: DataFrame, x: str = "volatility_abs", qs: Sequence[f
     return agg.select(*keys, "rows", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_traded_symbols_per_day(grid: DataFrame, rsd: float = 0.005, time: str = "date") -> DataFrame:
-    """Approximate distinct symbols with a valid bar per weekday (HyperLogLog++)."""
+def approx_traded_symbols_per_day(grid: DataFrame, rsd: float | None = None, time: str = "date") -> DataFrame:
+    """Symbols with a valid bar per weekday, a market breadth series.
+
+    Grid rows are unique per (symbol, date), so the distinct count is the row
+    count: exact, and a plain partial aggregate. For inputs without that
+    uniqueness pass ``rsd`` to count with a HyperLogLog++ sketch instead.
+    """
     traded = grid.filter(~F.col("filled"))
-    return traded.groupBy(time).agg(
-        F.greatest(F.approx_count_distinct("symbol", rsd), F.lit(1)).cast("long").alias("symbols")
-    )
+    if rsd is None:
+        n = F.count(F.lit(1))
+    else:
+        n = F.greatest(F.approx_count_distinct("symbol", rsd), F.lit(1))
+    return traded.groupBy(time).agg(n.cast("long").alias("symbols"))
 
 
 def training_label_balance(training: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
