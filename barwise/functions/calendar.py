@@ -21,6 +21,12 @@ def calendar_date(text: str | Column) -> Column:
     return F.to_date(F.substring(col_(text), 1, 10), "yyyy-MM-dd")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    secs = F.unix_seconds(col_(ts))
+    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+
+
 def is_weekday(d: str | Column) -> Column:
     """True Monday to Friday (``weekday`` is 0 on Monday)."""
     return F.weekday(col_(d)) < 5

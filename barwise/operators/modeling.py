@@ -109,7 +109,7 @@ def walk_forward_direction_model(training: DataFrame, years: Sequence[int], reg:
         n_train, moments = _moments(train, cols)
         if n_train < min_train_rows:
             continue
-        model = _fit(_scaled(train, moments, cols), cols, reg, max_iter=100, tol=1e-7)
+        model = _fit(_scaled(train, moments, cols), cols, reg, max_iter=50, tol=1e-6)
         vec = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(_scaled(test, moments, cols))
         scored = model.transform(vec.withColumn("target_up", F.col("target_up").cast("double")))
         p = vector_to_array(F.col("probability"))[1]

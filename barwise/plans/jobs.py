@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import dataset_dir
+from ..functions.calendar import utc_date
 from ..operators import aggregations as agg
 from ..operators import audits, cleaning, indicators, modeling
 from ..operators.indicators import create_training_set, engineer_features
@@ -326,10 +328,75 @@ def fit_direction_logistic_job(spark, data_dir, split: date = date(2022, 1, 1),
     return modeling.fit_direction_logistic(spark, train, split, reg, save_to=f"{p.root}/models/direction_logistic")
 
 
-def walk_forward_direction_model_job(spark, data_dir, first_year: int = 2016, last_year: int = 2026,
+def walk_forward_direction_model_job(spark, data_dir, first_year: int = 2019, last_year: int = 2026,
                                      reg: float = 0.01):
     p = paths(spark, data_dir)
     stages.write_stage(training(spark, data_dir), p.final_features)
     train = stages.read_stage(spark, p.final_features, feature_schema(True))
     return modeling.walk_forward_direction_model(train, list(range(first_year, last_year + 1)), reg)
 
+
+
+# ---- incremental upkeep ----------------------------------------------------------------
+
+def _utc(ts: str):
+    from datetime import datetime, timezone
+
+    return datetime.fromisoformat(ts).replace(tzinfo=timezone.utc)
+
+
+def merge_bar_revisions_job(spark, data_dir, cuts: tuple[str, ...] = ("2024-01-02", "2025-01-01", "2026-01-01")):
+    """Latest delivered version per (symbol, date), merged into the store batch by batch.
+
+    Lines are applied in arrival batches split at ``cuts`` (UTC); the store
+    is merged in place and re-applying a batch changes nothing.
+    """
+    from .refresh import RevisionStore
+
+    ingest_raw_bars_job(spark, data_dir)
+    raw = raw_lines(stages.read_stage(spark, paths(spark, data_dir).raw))
+    store = RevisionStore(f"{dataset_dir(spark, data_dir)}/store/bars_latest")
+    bounds = [None, *[_utc(c) for c in cuts], None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        batch = raw
+        if lo is not None:
+            batch = batch.filter(F.col("received_at") >= F.lit(lo))
+        if hi is not None:
+            batch = batch.filter(F.col("received_at") < F.lit(hi))
+        store.merge(spark, batch)
+    return store.read(spark)
+
+
+def _split_history(spark, data_dir, cutoff):
+    ingest_raw_bars_job(spark, data_dir)
+    raw = raw_lines(stages.read_stage(spark, paths(spark, data_dir).raw))
+    return raw.filter(F.col("received_at") < F.lit(cutoff)), raw.filter(F.col("received_at") >= F.lit(cutoff))
+
+
+def refresh_daily_job(spark, data_dir, cutoff: str = "2026-11-01T00:00:00"):
+    """Indicator table built from lines received before ``cutoff``, then refreshed with the rest."""
+    from .refresh import IndicatorTables, build_from_history, refresh
+
+    history, new = _split_history(spark, data_dir, _utc(cutoff))
+    tables = IndicatorTables(f"{dataset_dir(spark, data_dir)}/incremental/refresh")
+    build_from_history(spark, tables, history)
+    refresh(spark, tables, new)
+    return tables.indicators.read(spark)
+
+
+def replay_daily_refreshes_job(spark, data_dir, first_day: str = "2026-11-26", last_day: str = "2026-11-30"):
+    """Start from lines received before ``first_day``; refresh once per UTC delivery day to ``last_day``."""
+    from datetime import date as _date
+
+    from .refresh import IndicatorTables, build_from_history, replay_days, utc_day_bounds
+
+    d0, d1 = _date.fromisoformat(first_day), _date.fromisoformat(last_day)
+    start, _ = utc_day_bounds(d0)
+    _, end = utc_day_bounds(d1)
+    history, rest = _split_history(spark, data_dir, start)
+    rest = rest.filter(F.col("received_at") < F.lit(end))
+    tables = IndicatorTables(f"{dataset_dir(spark, data_dir)}/incremental/replay")
+    build_from_history(spark, tables, history)
+    days = [r[0] for r in rest.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    replay_days(spark, tables, rest, days)
+    return tables.indicators.read(spark)
