@@ -157,3 +157,78 @@ def compare_frames(got: pd.DataFrame, want: pd.DataFrame, keys: list[str], rel:
         diff = np.abs(a - b)
         off = ~an & (diff > tol)
         assert not off.any(), (c, g[off].head(), w[off].head(), diff[off].max())
+
+
+def grid(lines: pd.DataFrame) -> pd.DataFrame:
+    v = valid(first_lines(lines))
+    out = []
+    for sym, g in v.groupby("symbol", sort=True):
+        have = set(g["date"])
+        for d in _weekdays(g["date"].min(), g["date"].max()):
+            out.append((sym, d, d not in have))
+    return pd.DataFrame(out, columns=["symbol", "date", "filled"])
+
+
+def quarantine(lines: pd.DataFrame) -> pd.DataFrame:
+    s = lines.sort_values(["received_at", "file_id", "line_no"], kind="mergesort")
+    dup = s.duplicated(["symbol", "date"], keep="first")
+    rows = []
+    for is_dup, r in zip(dup, s.itertuples(index=False)):
+        if is_dup:
+            reason = "duplicate"
+        elif any(pd.isna(getattr(r, c)) for c in OHLCV):
+            reason = "incomplete"
+        elif r.volume <= 0:
+            reason = "not_traded"
+        elif pd.Timestamp(r.date).weekday() >= 5:
+            reason = "weekend"
+        else:
+            continue
+        rows.append((r.file_id, r.line_no, r.symbol, r.date, reason))
+    return pd.DataFrame(rows, columns=["file_id", "line_no", "symbol", "date", "reason"])
+
+
+def gap_runs(grid_df: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    for sym, g in grid_df.sort_values(["symbol", "date"]).groupby("symbol", sort=True):
+        run = []
+        dates, filled = list(g["date"]), list(g["filled"])
+        for i, (d, f) in enumerate(zip(dates, filled)):
+            if f:
+                run.append(i)
+            if run and (not f or i == len(dates) - 1):
+                rows.append((sym, dates[run[0]], dates[run[-1]], len(run), run[0] > 0))
+                run = []
+    return pd.DataFrame(rows, columns=["symbol", "start_date", "end_date", "weekdays", "anchored"])
+
+
+def late_arrivals(lines: pd.DataFrame, allowed: int = 3) -> pd.DataFrame:
+    rows = []
+    for sym, g in lines.groupby("symbol"):
+        files = g.groupby(["received_at", "file_id"])["date"].max().sort_index()
+        marks, best = {}, None
+        for (ra, fid), m in files.items():
+            marks[fid] = best
+            best = m if best is None else max(best, m)
+        for r in g.itertuples(index=False):
+            w = marks[r.file_id]
+            if w is not None and (w - r.date).days > allowed:
+                rows.append((r.file_id, r.line_no, sym, r.date, w, (w - r.date).days))
+    return pd.DataFrame(rows, columns=["file_id", "line_no", "symbol", "date", "watermark", "days_late"])
+
+
+def period_summary(feat: pd.DataFrame, label) -> pd.DataFrame:
+    f = feat.copy()
+    f["_l"] = [label(pd.Timestamp(d)) for d in f["date"]]
+    rows = []
+    for (sym, lab), g in f.sort_values("date").groupby(["symbol", "_l"], sort=True):
+        rows.append((sym, lab, g["close"].iloc[0], g["close"].iloc[-1], g["close"].mean(), g["volume"].sum()))
+    return pd.DataFrame(rows, columns=["symbol", "date", "close_first", "close_last", "close_mean", "volume_sum"])
+
+
+def week_label(ts: pd.Timestamp):
+    return (ts + pd.Timedelta(days=6 - ts.weekday())).date()
+
+
+def month_label(ts: pd.Timestamp):
+    return (ts + pd.offsets.MonthEnd(0)).date()
