@@ -17,6 +17,18 @@ from ..functions.calendar import month_end, period_label, week_ending_sunday
 
 KEYS = ("symbol",)
 
+# Relative gap below which two computed prices count as equal. Means and ratios
+# of decimal prices that are equal on paper differ by a few units in the last
+# place after floating-point summation; treating those as ties keeps signals
+# from flipping with the summation order.
+TIE_TOLERANCE = 1e-12
+
+
+def strictly_above(x, y):
+    """``x > y`` with differences within :data:`TIE_TOLERANCE` of ``y`` counted as equal."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    return (x - y) > F.lit(TIE_TOLERANCE) * F.abs(y)
 
 def series_volatility_stats(vol: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Whole-history count, mean and sample deviation of ``volatility_abs`` per series."""
@@ -108,9 +120,10 @@ def trend_crossovers(trend: DataFrame, keys: Sequence[str] = KEYS, time: str = "
     """Rows where close moves above (``up``) or back to or below (``down``) its 30-row mean.
 
     Compared with the series' previous trend row; the first row emits nothing.
+    A close equal to its mean (within :data:`TIE_TOLERANCE`) is not above it.
     """
     w = Window.partitionBy(*keys).orderBy(time)
-    above = F.col("close") > F.col("ma_close_30d")
+    above = strictly_above("close", "ma_close_30d")
     df = trend.select(*keys, time, "close", "ma_close_30d", above.alias("_above"))
     df = df.withColumn("_prev", F.lag("_above").over(w))
     return df.filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("_above"))).select(
@@ -125,9 +138,16 @@ def weekly_volume(weekly: DataFrame, keys: Sequence[str] = KEYS, time: str = "da
 
 def rsi_zones(trend: DataFrame, low: float = 30.0, high: float = 70.0, keys: Sequence[str] = KEYS,
               time: str = "date") -> DataFrame:
-    """``overbought`` above ``high``, ``oversold`` below ``low``, else ``neutral``."""
+    """``overbought`` above ``high``, ``oversold`` below ``low``, else ``neutral``.
+
+    An RSI that equals a bound on paper (within :data:`TIE_TOLERANCE`) is neutral.
+    """
     r = F.col("rsi_14")
-    zone = F.when(r > high, "overbought").when(r < low, "oversold").otherwise("neutral")
+    zone = (
+        F.when(strictly_above(r, F.lit(float(high))), "overbought")
+        .when(strictly_above(F.lit(float(low)), r), "oversold")
+        .otherwise("neutral")
+    )
     return trend.select(*keys, time, "rsi_14", zone.alias("zone"))
 
 
