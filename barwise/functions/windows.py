@@ -63,7 +63,7 @@ def ema_block_size(spans: Sequence[float]) -> int:
 
 
 def add_normalised_emas(df: DataFrame, specs: Sequence[tuple[str, str, float]], keys: Sequence[str],
-                        position: str) -> DataFrame:
+                        position: str, block: int | None = None, block_col: str | None = None) -> DataFrame:
     """Add exponentially weighted means in the normalised form.
 
     ``specs`` holds ``(output, input, span)``. With ``r = 1 - 2/(span+1)`` and
@@ -76,6 +76,11 @@ def add_normalised_emas(df: DataFrame, specs: Sequence[tuple[str, str, float]],
     and the previous block enters through its total times ``r**B``. Older
     blocks weigh below double precision. Two window passes, no UDF. Inputs
     must be non-null.
+
+    ``block`` and ``block_col`` let a caller supply a block column it already
+    holds (``floor(position / block)``). When the rows are already sorted by
+    (keys, block, position), as after windows ordered by ``(block_col,
+    position)``, both passes reuse that order and add no sort.
     """
     fast = [s for s in specs if s[2] > 1]
     for out, src, span in specs:
@@ -84,18 +89,24 @@ def add_normalised_emas(df: DataFrame, specs: Sequence[tuple[str, str, float]],
     if not fast:
         return df
     spans = [s[2] for s in fast]
-    block = ema_block_size(spans)
+    given = block is not None and block_col is not None
+    if not given:
+        block = ema_block_size(spans)
+    elif block < ema_block_size(spans):
+        raise ValueError(f"block {block} is too short for spans {spans}")
     r_min = min(ema_ratio(s) for s in spans)
     if block * -math.log10(r_min) > 250:
+        if given:
+            raise ValueError(f"block {block} overflows for spans {spans}")
         # Mixed spans too far apart for one block size: do them separately.
         for spec in fast:
             df = add_normalised_emas(df, [spec], keys, position)
         return df
     t = F.col(position)
-    b = F.floor(t / F.lit(block)).cast("long")
-    j = (t - b * F.lit(block)).cast("double")
-    bcol, jcol = f"_ema_b_{block}", f"_ema_j_{block}"
-    df = df.withColumn(bcol, b).withColumn(jcol, j)
+    bcol, jcol = (block_col if given else f"_ema_b_{block}"), f"_ema_j_{block}"
+    if not given:
+        df = df.withColumn(bcol, F.floor(t / F.lit(block)).cast("long"))
+    df = df.withColumn(jcol, (t - F.col(bcol) * F.lit(block)).cast("double"))
     in_block = Window.partitionBy(*keys, bcol).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     prev_block = Window.partitionBy(*keys).orderBy(bcol).rangeBetween(-1, -1)
     tmp = []
@@ -117,4 +128,4 @@ def add_normalised_emas(df: DataFrame, specs: Sequence[tuple[str, str, float]],
         den = (1.0 - F.pow(F.lit(r), t.cast("double") + 1.0)) / F.lit(1.0 - r)
         df = df.withColumn(out, num / den)
     drop = tmp + [f"_ema_s{i}" for i in range(len(fast))] + [f"_ema_p{i}" for i in range(len(fast))]
-    return df.drop(*drop, bcol, jcol)
+    return df.drop(*drop, jcol) if given else df.drop(*drop, bcol, jcol)

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.windows import add_normalised_emas, cumulative, full_window, series_window
+from ..functions.windows import add_normalised_emas, cumulative, ema_block_size, full_window, series_window
 from ..schema import CLEAN_COLUMNS, FEATURE_COLUMNS, require_columns
 
 KEYS = ("symbol",)
 _POS = "_t"
+_BLOCK = "_ema_block"
+# EMA spans of the feature table: ema_10, the MACD pair 12/26 and its signal 9.
+_EMA_SPANS = (10, 12, 26, 9)
 
 
 def _w(keys, time):
@@ -210,16 +213,22 @@ def engineer_features(clean: DataFrame, keys: Sequence[str] = KEYS, time: str =
 
     Layer 1 computes the row position, previous close and change; layer 2 the
     trailing windows; the EMAs then add two window passes for spans 10/12/26
-    and two for the signal line. All windows share the series partitioning.
+    and two for the signal line. All windows share the series partitioning,
+    and from layer 2 on they are ordered by (EMA block, position), which is
+    date order, so a single sort serves the trailing windows and every EMA
+    pass.
     """
     require_columns(clean, [*keys, time, *CLEAN_COLUMNS[2:]], "clean bars")
-    w = _w(keys, time)
+    w_date = _w(keys, time)
+    block = ema_block_size(_EMA_SPANS)
     base = clean.select(
         *clean.columns,
-        (F.row_number().over(w) - 1).cast("long").alias(_POS),
-        F.lag("close", 1).over(w).alias("lag_close_1d"),
-        F.lag("volume", 1).over(w).alias("lag_volume_1d"),
+        (F.row_number().over(w_date) - 1).cast("long").alias(_POS),
+        F.lag("close", 1).over(w_date).alias("lag_close_1d"),
+        F.lag("volume", 1).over(w_date).alias("lag_volume_1d"),
     ).withColumn("_d", F.col("close") - F.col("lag_close_1d"))
+    base = base.withColumn(_BLOCK, F.floor(F.col(_POS) / F.lit(block)).cast("long"))
+    w = Window.partitionBy(*keys).orderBy(_BLOCK, _POS)
     pc = F.col("lag_close_1d")
     h, lo = F.col("high"), F.col("low")
     tr = F.greatest(h - lo, F.abs(h - pc), F.abs(lo - pc))
@@ -236,17 +245,18 @@ def engineer_features(clean: DataFrame, keys: Sequence[str] = KEYS, time: str =
         *[e.alias(n) for n, e in cal.items()],
         full_window(F.avg, "close", w, 20).alias("_bb_m"),
         full_window(F.stddev_samp, "close", w, 20).alias("_bb_s"),
-        obv_expr(F.col("_d"), keys, time).alias("obv"),
+        F.sum(F.signum(F.col("_d")) * F.col("volume")).over(cumulative(w)).alias("obv"),
         tr.alias("_tr"),
     )
     layer = layer.withColumn("atr_14", full_window(F.avg, "_tr", w, 14))
     layer = layer.withColumn("bb_upper", F.col("_bb_m") + 2.0 * F.col("_bb_s"))
     layer = layer.withColumn("bb_lower", F.col("_bb_m") - 2.0 * F.col("_bb_s"))
     layer = add_normalised_emas(
-        layer, [("ema_10", "close", 10), ("_ema12", "close", 12), ("_ema26", "close", 26)], keys, _POS
+        layer, [("ema_10", "close", 10), ("_ema12", "close", 12), ("_ema26", "close", 26)], keys, _POS,
+        block=block, block_col=_BLOCK,
     )
     layer = layer.withColumn("macd", F.col("_ema12") - F.col("_ema26"))
-    layer = add_normalised_emas(layer, [("macd_signal", "macd", 9)], keys, _POS)
+    layer = add_normalised_emas(layer, [("macd_signal", "macd", 9)], keys, _POS, block=block, block_col=_BLOCK)
     return layer.select(*keys, time, *FEATURE_COLUMNS[2:])
 
 
