@@ -126,9 +126,10 @@ def test_spikes_and_crossovers(odd):
     got = agg.trend_crossovers(sdf).toPandas()
     n = 0
     for sym, g in trend.sort_values("date").groupby("symbol"):
-        above = (g["close"] > g["ma_close_30d"]).to_numpy()
+        gap = g["close"] - g["ma_close_30d"]
+        above = (gap > agg.TIE_TOLERANCE * g["ma_close_30d"].abs()).to_numpy()
         n += int((above[1:] != above[:-1]).sum())
     assert len(got) == n
     zones = agg.rsi_zones(sdf).toPandas()
     assert set(zones["zone"]) <= {"overbought", "oversold", "neutral"}
-    assert ((zones["rsi_14"] > 70) == (zones["zone"] == "overbought")).all()
+    assert ((zones["rsi_14"] - 70 > agg.TIE_TOLERANCE * 70) == (zones["zone"] == "overbought")).all()
