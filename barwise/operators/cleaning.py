@@ -78,6 +78,79 @@ def business_day_grid(valid: DataFrame, keys: Sequence[str] = KEYS, time: str =
     return days.filter(is_weekday(time)).select(*keys, time, (F.col(time) != F.col("_bar")).alias("filled"))
 
 
+def sort_bars(df: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
+    """Bars in series and date order, for output; windows inside the pipeline carry their own order."""
+    return df.orderBy(*keys, time)
+
+
+def align_to_grid(grid: DataFrame, bars: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
+    """Left join of bars onto the weekday grid: missing weekdays get null values, weekend bars go.
+
+    Step by step counterpart of :func:`fill_grid`, which does the same with no
+    join; both sides are keyed by series and date, so the join shuffles on
+    those keys and a series never meets another's rows.
+    """
+    return grid.select(*keys, time).join(bars, [*keys, time], "left")
+
+
+def fill_volume(df: DataFrame, value: float = 0.0, col: str = "volume") -> DataFrame:
+    """Volume of rows added by the grid (null) set to ``value``."""
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(value))))
+
+
+def interpolate_linear(df: DataFrame, cols: Sequence[str] = tuple(PRICE_COLS), keys: Sequence[str] = KEYS,
+                       time: str = "date") -> DataFrame:
+    """Fill nulls in ``cols`` linearly by row position within each series.
+
+    Each weekday row is one step, so a Friday-to-Monday gap is one step. After
+    the last known value it repeats; before the first it stays null. Both
+    neighbours come from cumulative windows (one ascending, one descending),
+    which keeps the cost linear; a frame reaching to the end of the series
+    would be recomputed for every row.
+    """
+    w = Window.partitionBy(*keys).orderBy(time)
+    pos = "_ip_pos"
+    df = df.withColumn(pos, F.row_number().over(w).cast("double"))
+    back = w.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.partitionBy(*keys).orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tmp = [pos]
+    for c in cols:
+        known_pos = F.when(F.col(c).isNotNull(), F.col(pos))
+        df = df.select(
+            "*",
+            F.last(F.col(c), ignorenulls=True).over(back).alias(f"_ip_pv_{c}"),
+            F.last(known_pos, ignorenulls=True).over(back).alias(f"_ip_pp_{c}"),
+        ).select(
+            "*",
+            F.last(F.col(c), ignorenulls=True).over(ahead).alias(f"_ip_nv_{c}"),
+            F.last(known_pos, ignorenulls=True).over(ahead).alias(f"_ip_np_{c}"),
+        )
+        pv, pp, nv, np_ = (F.col(f"_ip_{k}_{c}") for k in ("pv", "pp", "nv", "np"))
+        slope = (nv - pv) / (np_ - pp)
+        filled = F.when(np_.isNull(), pv).otherwise(slope * (F.col(pos) - pp) + pv)
+        df = df.withColumn(c, F.coalesce(F.col(c), filled))
+        tmp += [f"_ip_{k}_{c}" for k in ("pv", "pp", "nv", "np")]
+    return df.drop(*tmp)
+
+
+def drop_unanchored(df: DataFrame) -> DataFrame:
+    """Drop rows still without open or close (a series' leading added rows)."""
+    return df.dropna(subset=["open", "close"])
+
+
+def clean_bars_stepwise(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
+    """The cleaning stage as its separate steps, one operator each.
+
+    Gives the same rows as :func:`clean_bars`, which fuses the grid, the join,
+    the volume fill and the interpolation into one pass with no join.
+    """
+    first = dedupe_first_per_date(lines.select(*LINE_COLUMNS), keys, time)
+    valid = valid_bars(first).select(*CLEAN_COLUMNS)
+    grid = business_day_grid(valid, keys, time)
+    aligned = align_to_grid(grid, valid, keys, time)
+    return drop_unanchored(interpolate_linear(fill_volume(aligned), keys=keys, time=time)).select(*CLEAN_COLUMNS)
+
+
 def fill_grid(valid: DataFrame, keys: Sequence[str] = KEYS, time: str = "date",
               price_cols: Sequence[str] = tuple(PRICE_COLS)) -> DataFrame:
     """Steps 4-6 of cleaning on valid first lines.

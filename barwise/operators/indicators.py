@@ -179,6 +179,28 @@ def macd_with_signal(clean: DataFrame, fast: float = 12, slow: float = 26, signa
     return df.select(*keys, time, "macd", "macd_signal")
 
 
+def volume_average(clean: DataFrame, n: int = 7, keys=KEYS, time="date") -> DataFrame:
+    """Trailing mean volume over ``n`` rows; added rows count with zero volume."""
+    return _keyed(clean, keys, time, volume_average=moving_average_expr("volume", n, keys, time))
+
+
+def macd(clean: DataFrame, fast: float = 12, slow: float = 26, keys=KEYS, time="date") -> DataFrame:
+    """Fast minus slow normalised EMA of close; 0 on a series' first row."""
+    return macd_with_signal(clean, fast, slow, 9, keys, time).select(*keys, time, "macd")
+
+
+def macd_signal(df: DataFrame, span: float = 9, col: str = "macd", keys=KEYS, time="date") -> DataFrame:
+    """Normalised EMA of an existing MACD column (no histogram)."""
+    d = _with_position(df.select(*keys, time, col), keys, time)
+    d = add_normalised_emas(d, [("macd_signal", col, span)], keys, _POS)
+    return d.select(*keys, time, "macd_signal")
+
+
+def complete_cases(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no null in ``cols`` (every column when None)."""
+    return df.dropna(subset=list(cols) if cols else None)
+
+
 def bollinger_bands(clean: DataFrame, n: int = 20, k: float = 2.0, keys=KEYS, time="date") -> DataFrame:
     m = moving_average_expr("close", n, keys, time)
     s = rolling_std_expr("close", n, keys, time)
@@ -261,13 +283,15 @@ def engineer_features(clean: DataFrame, keys: Sequence[str] = KEYS, time: str =
 
 
 def create_training_set(features: DataFrame, horizon: int = 1, keys: Sequence[str] = KEYS,
-                        time: str = "date") -> DataFrame:
+                        time: str = "date", unknown_last: bool = False) -> DataFrame:
     """Label each row with next-row direction, then keep rows with no null.
 
     The label is set before rows are dropped, so it may point at a filled row;
     filled prices themselves use later real prices. Both look-aheads are
-    intended. Filled rows leave through their null adj_close.
+    intended. Filled rows leave through their null adj_close. By default the
+    last ``horizon`` rows of a series are labelled 0 and kept; with
+    ``unknown_last`` their label is null, so they are dropped.
     """
-    labelled = features.withColumn("target_up", target_up_expr(horizon, keys, time))
-    return labelled.dropna()
+    labelled = features.withColumn("target_up", target_up_expr(horizon, keys, time, unknown_last))
+    return complete_cases(labelled)
 
