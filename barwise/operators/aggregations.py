@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import month_end, period_label, week_ending_sunday
+from ..functions.calendar import period_label
 
 KEYS = ("symbol",)
 
@@ -63,31 +63,54 @@ def _first_last(x: str, time: str):
     return F.min_by(F.col(x), present), F.max_by(F.col(x), present)
 
 
-def weekly_summary(features: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
-    """Monday-to-Sunday weeks labelled by their Sunday: first, last and mean close,
-    total volume and widest range. Partial weeks are kept."""
-    first, last = _first_last("close", time)
+_RESAMPLE_AGGS = ("first", "last", "mean", "sum", "max", "min", "count")
+
+
+def resample(df: DataFrame, period: str, aggs: Sequence[tuple[str, str]], keys: Sequence[str] = KEYS,
+             time: str = "date") -> DataFrame:
+    """Calendar buckets per series with the named aggregates, as ``<col>_<agg>`` columns.
+
+    ``period`` is week (Monday to Sunday, labelled by its Sunday), month,
+    quarter or year (labelled by the last calendar day). ``aggs`` lists
+    ``(column, aggregate)`` pairs with aggregate one of first, last, mean,
+    sum, max, min or count; first and last skip nulls and follow date order.
+    Partial buckets are kept. The group-by on (keys, label) combines map-side
+    and reuses a partitioning on the keys.
+    """
+    out = []
+    for c, a in aggs:
+        if a not in _RESAMPLE_AGGS:
+            raise ValueError(f"aggregate must be one of {_RESAMPLE_AGGS}, got {a!r}")
+        if a in ("first", "last"):
+            first, last = _first_last(c, time)
+            e = first if a == "first" else last
+        elif a == "mean":
+            e = F.avg(c)
+        elif a == "count":
+            e = F.count(c)
+        else:
+            e = getattr(F, a)(c)
+        out.append(e.alias(f"{c}_{a}"))
     return (
-        features.withColumn("_label", week_ending_sunday(time))
+        df.withColumn("_label", period_label(time, period))
         .groupBy(*keys, "_label")
-        .agg(first.alias("close_first"), last.alias("close_last"), F.avg("close").alias("close_mean"),
-             F.sum("volume").alias("volume_sum"), F.max("volatility_abs").alias("volatility_abs_max"))
+        .agg(*out)
         .withColumnRenamed("_label", time)
-        .select(*keys, time, "close_first", "close_last", "close_mean", "volume_sum", "volatility_abs_max")
+        .select(*keys, time, *[f"{c}_{a}" for c, a in aggs])
     )
 
 
+def weekly_summary(features: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
+    """Monday-to-Sunday weeks labelled by their Sunday: first, last and mean close,
+    total volume and widest range. Partial weeks are kept."""
+    return resample(features, "week", [("close", "first"), ("close", "last"), ("close", "mean"),
+                                       ("volume", "sum"), ("volatility_abs", "max")], keys, time)
+
+
 def monthly_summary(features: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
     """Calendar months labelled by their last day: first, last and mean close, total volume."""
-    first, last = _first_last("close", time)
-    return (
-        features.withColumn("_label", month_end(time))
-        .groupBy(*keys, "_label")
-        .agg(first.alias("close_first"), last.alias("close_last"), F.avg("close").alias("close_mean"),
-             F.sum("volume").alias("volume_sum"))
-        .withColumnRenamed("_label", time)
-        .select(*keys, time, "close_first", "close_last", "close_mean", "volume_sum")
-    )
+    return resample(features, "month", [("close", "first"), ("close", "last"), ("close", "mean"),
+                                        ("volume", "sum")], keys, time)
 
 
 def calendar_resample(clean: DataFrame, period: str = "week", keys: Sequence[str] = KEYS,
