@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import month_end, week_ending_sunday, weekday_position
+from ..functions.calendar import month_end, utc_date, week_ending_sunday, weekday_position
 from ..schema import OHLCV_COLS, VALUE_COLS
 from .cleaning import arrival_key
 
@@ -191,3 +191,32 @@ def weekly_turnover_by_exchange(clean: DataFrame, instruments: DataFrame, exchan
         F.sum(F.col("close") * F.col("volume")).alias("turnover"),
         F.count_distinct("symbol").alias("symbols"),
     ).select("exchange_code", "currency", time, "turnover", "symbols")
+
+
+def vendor_delivery_timeliness(files: DataFrame, lines: DataFrame, late_after_days: int = 3,
+                               time: str = "date") -> DataFrame:
+    """Per vendor and UTC delivery day: files, lines and how old their bars were on arrival.
+
+    delay is the number of days from a line's bar date to the UTC day its
+    file arrived. Lines are first reduced per file (map-side combined), so
+    only one row per file meets the manifest in the join, whatever the
+    vendor's volume. Files that delivered no lines count in ``files`` only.
+    """
+    delay = F.datediff(utc_date("received_at"), F.col(time))
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(delay).alias("_delay_sum"),
+        F.max(delay).alias("_delay_max"),
+        F.sum(F.when(delay > late_after_days, 1).otherwise(0)).alias("_late"),
+    )
+    j = files.select("file_id", "vendor", utc_date("received_at").alias("delivery_day")).join(
+        per_file, "file_id", "left")
+    out = j.groupBy("vendor", "delivery_day").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+        F.try_divide(F.sum("_delay_sum"), F.sum("lines")).alias("mean_delay_days"),
+        F.max("_delay_max").cast("int").alias("max_delay_days"),
+        F.coalesce(F.sum("_late"), F.lit(0)).cast("long").alias("late_lines"),
+    )
+    return out.select("vendor", "delivery_day", "files", "lines", "mean_delay_days", "max_delay_days",
+                      "late_lines")

@@ -196,6 +196,19 @@ def macd_signal(df: DataFrame, span: float = 9, col: str = "macd", keys=KEYS, ti
     return d.select(*keys, time, "macd_signal")
 
 
+def daily_returns(clean: DataFrame, keys=KEYS, time="date") -> DataFrame:
+    """Close-to-close simple and log returns from the previous clean row.
+
+    Null on a series' first row; null rather than infinite when the previous
+    close is 0, and the log return is null unless both closes are positive.
+    """
+    prev = F.lag(F.col("close"), 1).over(_w(keys, time))
+    ratio = F.try_divide(F.col("close"), prev)
+    return _keyed(clean, keys, time,
+                  return_1d=ratio - F.lit(1.0),
+                  log_return_1d=F.when((F.col("close") > 0) & (prev > 0), F.log(ratio)))
+
+
 def complete_cases(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows with no null in ``cols`` (every column when None)."""
     return df.dropna(subset=list(cols) if cols else None)

@@ -194,6 +194,12 @@ def weekly_turnover_by_exchange_job(spark: SparkSession, data_dir: str) -> DataF
     return audits.weekly_turnover_by_exchange(clean(spark, data_dir), inst, ex)
 
 
+def vendor_delivery_timeliness_job(spark: SparkSession, data_dir: str, late_after_days: int = 3) -> DataFrame:
+    """Files, lines and bar-to-arrival delay per vendor and delivery day."""
+    files = read_bar_files(spark, table_path(data_dir, "bar_files"))
+    return audits.vendor_delivery_timeliness(files, lines(spark, data_dir), late_after_days)
+
+
 # ---- single indicators ---------------------------------------------------------------
 
 def volatility_columns_job(spark, data_dir):
@@ -216,6 +222,10 @@ def ema_job(spark, data_dir, col: str = "close", span: float = 10):
     return indicators.ema(clean(spark, data_dir), col, span)
 
 
+def daily_returns_job(spark, data_dir):
+    return indicators.daily_returns(clean(spark, data_dir))
+
+
 def lag_features_job(spark, data_dir, n: int = 1):
     return indicators.lag_features(clean(spark, data_dir), n)
 

@@ -443,6 +443,31 @@ FROM clean
 GROUP BY symbol, date_trunc('week', date)
 """)
 
+DAILY_RETURNS = _with(CLEAN_WITH_CHANGE, """
+SELECT symbol, date,
+       CASE WHEN prev_close <> 0 THEN close / prev_close END - 1.0 AS return_1d,
+       CASE WHEN close > 0 AND prev_close > 0 THEN ln(close / prev_close) END AS log_return_1d
+FROM series
+""")
+
+VENDOR_DELIVERY_TIMELINESS = _with(DISTINCT_LINES, """
+SELECT f.vendor, CAST(timezone('UTC', f.received_at) AS DATE) AS delivery_day,
+       count(*) AS files,
+       CAST(coalesce(sum(p.lines), 0) AS BIGINT) AS lines,
+       CASE WHEN sum(p.lines) > 0 THEN sum(p.delay_sum) / sum(p.lines) END AS mean_delay_days,
+       CAST(max(p.delay_max) AS INTEGER) AS max_delay_days,
+       CAST(coalesce(sum(p.late), 0) AS BIGINT) AS late_lines
+FROM bar_files f
+LEFT JOIN (
+    SELECT file_id, count(*) AS lines,
+           sum(CAST(timezone('UTC', received_at) AS DATE) - date) AS delay_sum,
+           max(CAST(timezone('UTC', received_at) AS DATE) - date) AS delay_max,
+           count(*) FILTER (WHERE CAST(timezone('UTC', received_at) AS DATE) - date > 3) AS late
+    FROM lines GROUP BY file_id
+) p USING (file_id)
+GROUP BY f.vendor, CAST(timezone('UTC', f.received_at) AS DATE)
+""")
+
 _BY_JOB = {
     "normalize_bar_types": NORMALIZE_BAR_TYPES,
     "ingest_raw_bars": INGEST_RAW_BARS,
@@ -480,6 +505,8 @@ _BY_JOB = {
     "monthly_summary": MONTHLY_SUMMARY,
     "weekly_volume": WEEKLY_VOLUME,
     "calendar_resample": CALENDAR_RESAMPLE,
+    "daily_returns": DAILY_RETURNS,
+    "vendor_delivery_timeliness": VENDOR_DELIVERY_TIMELINESS,
 }
 
 

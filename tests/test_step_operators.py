@@ -66,3 +66,15 @@ def test_unknown_last_drops_unlabelled_rows(lines):
     last = feats.groupBy("symbol").agg({"date": "max"}).withColumnRenamed("max(date)", "date")
     assert strict.join(last, ["symbol", "date"], "left_semi").count() == 0
     assert kept.join(strict, ["symbol", "date"], "left_anti").join(last, ["symbol", "date"], "left_anti").count() == 0
+
+
+def test_daily_returns_edge_cases(spark):
+    rows = [("A", date(2024, 1, 1), 10.0), ("A", date(2024, 1, 2), 11.0), ("A", date(2024, 1, 3), 0.0),
+            ("A", date(2024, 1, 4), 5.0), ("A", date(2024, 1, 5), -5.0), ("B", date(2024, 1, 1), 2.0)]
+    df = spark.createDataFrame(rows, "symbol string, date date, close double")
+    got = {(r.symbol, r.date.day): (r.return_1d, r.log_return_1d) for r in ind.daily_returns(df).collect()}
+    assert got[("A", 1)] == (None, None) and got[("B", 1)] == (None, None)
+    assert got[("A", 2)][0] == pytest.approx(0.1) and got[("A", 2)][1] == pytest.approx(0.0953101798)
+    assert got[("A", 3)] == (-1.0, None)
+    assert got[("A", 4)] == (None, None)
+    assert got[("A", 5)] == (-2.0, None)
