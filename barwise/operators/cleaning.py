@@ -162,9 +162,10 @@ def fill_grid(valid: DataFrame, keys: Sequence[str] = KEYS, time: str = "date",
     before the first anchor would have no price and are never produced.
     """
     d = F.col(time)
-    last_valid = F.max(d).over(Window.partitionBy(*keys))
-    anchors = valid.withColumn("_last", last_valid).filter(is_weekday(time))
     w = Window.partitionBy(*keys).orderBy(time)
+    # Whole-series frame on the same ordering as ``lead`` below, so both share one sort.
+    last_valid = F.max(d).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    anchors = valid.withColumn("_last", last_valid).filter(is_weekday(time))
     nxt = [F.lead(d).over(w).alias("_next")] + [F.lead(c).over(w).alias(f"_n_{c}") for c in price_cols]
     anchors = anchors.select("*", *nxt)
     end = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_last"))
