@@ -106,26 +106,28 @@ def add_normalised_emas(df: DataFrame, specs: Sequence[tuple[str, str, float]],
     bcol, jcol = (block_col if given else f"_ema_b_{block}"), f"_ema_j_{block}"
     if not given:
         df = df.withColumn(bcol, F.floor(t / F.lit(block)).cast("long"))
-    df = df.withColumn(jcol, (t - F.col(bcol) * F.lit(block)).cast("double"))
+    j = (t - F.col(bcol) * F.lit(block)).cast("double")
+    # Scaled inputs, then both window sums, then the combination: three plan
+    # steps whatever the number of spans, so a wide plan is analysed few times.
+    df = df.withColumns({
+        jcol: j,
+        **{f"_ema_u{i}": col_(src) * F.pow(F.lit(ema_ratio(span)), -j) for i, (_, src, span) in enumerate(fast)},
+    })
     in_block = Window.partitionBy(*keys, bcol).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     prev_block = Window.partitionBy(*keys).orderBy(bcol).rangeBetween(-1, -1)
-    tmp = []
-    for i, (out, src, span) in enumerate(fast):
-        r = ema_ratio(span)
-        u = f"_ema_u{i}"
-        df = df.withColumn(u, col_(src) * F.pow(F.lit(r), -F.col(jcol)))
-        tmp.append(u)
     df = df.select(
         "*",
         *[F.sum(f"_ema_u{i}").over(in_block).alias(f"_ema_s{i}") for i in range(len(fast))],
         *[F.sum(f"_ema_u{i}").over(prev_block).alias(f"_ema_p{i}") for i in range(len(fast))],
     )
+    outs = {}
     for i, (out, src, span) in enumerate(fast):
         r = ema_ratio(span)
         num = F.pow(F.lit(r), F.col(jcol)) * (
             F.col(f"_ema_s{i}") + F.lit(r ** block) * F.coalesce(F.col(f"_ema_p{i}"), F.lit(0.0))
         )
         den = (1.0 - F.pow(F.lit(r), t.cast("double") + 1.0)) / F.lit(1.0 - r)
-        df = df.withColumn(out, num / den)
-    drop = tmp + [f"_ema_s{i}" for i in range(len(fast))] + [f"_ema_p{i}" for i in range(len(fast))]
+        outs[out] = num / den
+    df = df.withColumns(outs)
+    drop = [f"_ema_{k}{i}" for k in ("u", "s", "p") for i in range(len(fast))]
     return df.drop(*drop, jcol) if given else df.drop(*drop, bcol, jcol)

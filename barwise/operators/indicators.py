@@ -261,8 +261,10 @@ def engineer_features(clean: DataFrame, keys: Sequence[str] = KEYS, time: str =
         (F.row_number().over(w_date) - 1).cast("long").alias(_POS),
         F.lag("close", 1).over(w_date).alias("lag_close_1d"),
         F.lag("volume", 1).over(w_date).alias("lag_volume_1d"),
-    ).withColumn("_d", F.col("close") - F.col("lag_close_1d"))
-    base = base.withColumn(_BLOCK, F.floor(F.col(_POS) / F.lit(block)).cast("long"))
+    ).withColumns({
+        "_d": F.col("close") - F.col("lag_close_1d"),
+        _BLOCK: F.floor(F.col(_POS) / F.lit(block)).cast("long"),
+    })
     w = Window.partitionBy(*keys).orderBy(_BLOCK, _POS)
     pc = F.col("lag_close_1d")
     h, lo = F.col("high"), F.col("low")
@@ -283,9 +285,11 @@ def engineer_features(clean: DataFrame, keys: Sequence[str] = KEYS, time: str =
         F.sum(F.signum(F.col("_d")) * F.col("volume")).over(cumulative(w)).alias("obv"),
         tr.alias("_tr"),
     )
-    layer = layer.withColumn("atr_14", full_window(F.avg, "_tr", w, 14))
-    layer = layer.withColumn("bb_upper", F.col("_bb_m") + 2.0 * F.col("_bb_s"))
-    layer = layer.withColumn("bb_lower", F.col("_bb_m") - 2.0 * F.col("_bb_s"))
+    layer = layer.withColumns({
+        "atr_14": full_window(F.avg, "_tr", w, 14),
+        "bb_upper": F.col("_bb_m") + 2.0 * F.col("_bb_s"),
+        "bb_lower": F.col("_bb_m") - 2.0 * F.col("_bb_s"),
+    })
     layer = add_normalised_emas(
         layer, [("ema_10", "close", 10), ("_ema12", "close", 12), ("_ema26", "close", 26)], keys, _POS,
         block=block, block_col=_BLOCK,
