@@ -468,6 +468,12 @@ LEFT JOIN (
 GROUP BY f.vendor, CAST(timezone('UTC', f.received_at) AS DATE)
 """)
 
+MERGE_BAR_REVISIONS = _with(DISTINCT_LINES, """
+SELECT symbol, date, open, high, low, close, adj_close, volume, file_id, line_no, received_at
+FROM lines
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1
+""")
+
 _BY_JOB = {
     "normalize_bar_types": NORMALIZE_BAR_TYPES,
     "ingest_raw_bars": INGEST_RAW_BARS,
@@ -505,6 +511,7 @@ _BY_JOB = {
     "monthly_summary": MONTHLY_SUMMARY,
     "weekly_volume": WEEKLY_VOLUME,
     "calendar_resample": CALENDAR_RESAMPLE,
+    "merge_bar_revisions": MERGE_BAR_REVISIONS,
     "daily_returns": DAILY_RETURNS,
     "vendor_delivery_timeliness": VENDOR_DELIVERY_TIMELINESS,
 }
