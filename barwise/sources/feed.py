@@ -74,8 +74,11 @@ def ingest_raw_bars(feed: DataFrame) -> DataFrame:
     A file loaded twice repeats its lines identically, so dropping repeats of
     the line key loses nothing. Every other dirty value stays for cleaning and
     auditing. The de-duplication is a hash aggregate with map-side combine.
+    ``symbol`` and the date text are part of the grouping: they are the same on
+    every copy of a line, and as grouping columns they let filters on symbol
+    or date reach the Parquet scan instead of stopping at the aggregate.
     """
-    return normalize_bar_types(feed.dropDuplicates(["file_id", "line_no"]), keep_text=True)
+    return normalize_bar_types(feed.dropDuplicates(["file_id", "line_no", "symbol", "date"]), keep_text=True)
 
 
 def raw_lines(raw: DataFrame) -> DataFrame:
