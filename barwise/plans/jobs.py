@@ -148,7 +148,16 @@ def quarantine_rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ls = lines(spark, data_dir)
+    """Per-symbol load and cleaning counts.
+
+    The report reads the distinct lines in three branches (lines, quarantine,
+    clean) that prune different columns, so Spark cannot share one
+    de-duplication between them. The raw stage is written once and the
+    branches read it, instead of each scanning and de-duplicating the feed.
+    """
+    p = paths(spark, data_dir)
+    stages.write_stage(ingest_raw_bars(feed(spark, data_dir)), p.raw)
+    ls = raw_lines(stages.read_stage(spark, p.raw))
     q = cleaning.quarantine_rejected_bars(ls)
     return audits.data_quality_report(feed(spark, data_dir), ls, q, cleaning.clean_bars(ls))
 
