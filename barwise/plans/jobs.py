@@ -39,6 +39,20 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines(ingest_raw_bars(feed(spark, data_dir)))
 
 
+def staged_lines(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Typed distinct lines, written once for ``job`` and read back.
+
+    For jobs that read the lines in more than one branch: branches pruned to
+    different columns cannot share one de-duplication of the feed, so they
+    read this table instead of each scanning and de-duplicating the feed.
+    Each job keeps its own copy, so running one job never replaces files
+    that a result of another job still reads.
+    """
+    path = f"{dataset_dir(spark, data_dir)}/work/{job}/lines"
+    stages.write_stage(raw_lines(ingest_raw_bars(feed(spark, data_dir))), path)
+    return stages.read_stage(spark, path)
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_bars(lines(spark, data_dir))
 
@@ -143,21 +157,13 @@ def business_day_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines with their reason, written next to the clean stage."""
     p = paths(spark, data_dir)
-    stages.write_stage(cleaning.quarantine_rejected_bars(lines(spark, data_dir)), p.quarantine)
+    stages.write_stage(cleaning.quarantine_rejected_bars(staged_lines(spark, data_dir, "quarantine")), p.quarantine)
     return stages.read_stage(spark, p.quarantine)
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol load and cleaning counts.
-
-    The report reads the distinct lines in three branches (lines, quarantine,
-    clean) that prune different columns, so Spark cannot share one
-    de-duplication between them. The raw stage is written once and the
-    branches read it, instead of each scanning and de-duplicating the feed.
-    """
-    p = paths(spark, data_dir)
-    stages.write_stage(ingest_raw_bars(feed(spark, data_dir)), p.raw)
-    ls = raw_lines(stages.read_stage(spark, p.raw))
+    """Per-symbol load and cleaning counts; its three line branches read the staged lines."""
+    ls = staged_lines(spark, data_dir, "data_quality_report")
     q = cleaning.quarantine_rejected_bars(ls)
     return audits.data_quality_report(feed(spark, data_dir), ls, q, cleaning.clean_bars(ls))
 
@@ -183,7 +189,8 @@ def reconcile_file_row_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str, allowed_days: int = 3) -> DataFrame:
-    return audits.late_arrivals(lines(spark, data_dir), allowed_days)
+    """Late lines; the per-file watermarks and the join back both read the staged lines."""
+    return audits.late_arrivals(staged_lines(spark, data_dir, "late_arrivals"), allowed_days)
 
 
 def bars_outside_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
