@@ -42,9 +42,11 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_lines(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Typed distinct lines, written once for ``job`` and read back.
 
-    For jobs that read the lines in more than one branch: branches pruned to
+    For jobs that read the lines in several branches: branches pruned to
     different columns cannot share one de-duplication of the feed, so they
     read this table instead of each scanning and de-duplicating the feed.
+    With two branches the write costs about what it saves, so only jobs with
+    more use it.
     Each job keeps its own copy, so running one job never replaces files
     that a result of another job still reads.
     """
@@ -157,7 +159,7 @@ def business_day_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines with their reason, written next to the clean stage."""
     p = paths(spark, data_dir)
-    stages.write_stage(cleaning.quarantine_rejected_bars(staged_lines(spark, data_dir, "quarantine")), p.quarantine)
+    stages.write_stage(cleaning.quarantine_rejected_bars(lines(spark, data_dir)), p.quarantine)
     return stages.read_stage(spark, p.quarantine)
 
 
@@ -189,8 +191,7 @@ def reconcile_file_row_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str, allowed_days: int = 3) -> DataFrame:
-    """Late lines; the per-file watermarks and the join back both read the staged lines."""
-    return audits.late_arrivals(staged_lines(spark, data_dir, "late_arrivals"), allowed_days)
+    return audits.late_arrivals(lines(spark, data_dir), allowed_days)
 
 
 def bars_outside_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
