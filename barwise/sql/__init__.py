@@ -474,6 +474,23 @@ FROM lines
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1
 """)
 
+APPROX_TRADED_SYMBOLS_PER_DAY = _with(WEEKDAY_GRID, """
+SELECT date, count(DISTINCT symbol) AS symbols FROM grid WHERE NOT filled GROUP BY date
+""")
+
+# Complete training rows need no EMA value: the exponential means are never null.
+TRAINING_LABEL_BALANCE = _with(TREND_INPUTS, """
+SELECT symbol, CAST(year(date) AS INTEGER) AS year, count(*) AS rows, CAST(sum(target_up) AS BIGINT) AS up_rows,
+       sum(target_up) / count(*) AS up_share
+FROM (
+    SELECT symbol, date, t, adj_close, low, avg_gain, avg_loss,
+           CAST(coalesce(lead(close) OVER (PARTITION BY symbol ORDER BY date) > close, false) AS INTEGER) AS target_up
+    FROM rolling
+) labelled
+WHERE t >= 30 AND adj_close IS NOT NULL AND low <> 0 AND avg_gain IS NOT NULL AND avg_gain + avg_loss <> 0
+GROUP BY symbol, year(date)
+""")
+
 _BY_JOB = {
     "normalize_bar_types": NORMALIZE_BAR_TYPES,
     "ingest_raw_bars": INGEST_RAW_BARS,
@@ -512,6 +529,8 @@ _BY_JOB = {
     "weekly_volume": WEEKLY_VOLUME,
     "calendar_resample": CALENDAR_RESAMPLE,
     "merge_bar_revisions": MERGE_BAR_REVISIONS,
+    "approx_traded_symbols_per_day": APPROX_TRADED_SYMBOLS_PER_DAY,
+    "training_label_balance": TRAINING_LABEL_BALANCE,
     "daily_returns": DAILY_RETURNS,
     "vendor_delivery_timeliness": VENDOR_DELIVERY_TIMELINESS,
 }
