@@ -491,6 +491,22 @@ WHERE t >= 30 AND adj_close IS NOT NULL AND low <> 0 AND avg_gain IS NOT NULL AN
 GROUP BY symbol, year(date)
 """)
 
+SPIKES_BY_EXCHANGE_MONTH = _with(SPIKE_INPUTS, """
+SELECT i.exchange_code, last_day(s.date) AS month, count(*) AS spike_days, count(DISTINCT s.symbol) AS symbols
+FROM spikes s LEFT JOIN instruments i ON i.symbol = s.symbol
+WHERE s.is_spike
+GROUP BY i.exchange_code, last_day(s.date)
+""")
+
+WEEKLY_TURNOVER_BY_EXCHANGE = _with(CLEAN_BARS_CTE, """
+SELECT i.exchange_code, e.currency, CAST(date_trunc('week', c.date) + INTERVAL 6 DAY AS DATE) AS date,
+       sum(c.close * c.volume) AS turnover, count(DISTINCT c.symbol) AS symbols
+FROM clean c
+LEFT JOIN instruments i ON i.symbol = c.symbol
+LEFT JOIN exchanges e ON e.exchange_code = i.exchange_code
+GROUP BY i.exchange_code, e.currency, date_trunc('week', c.date)
+""")
+
 _BY_JOB = {
     "normalize_bar_types": NORMALIZE_BAR_TYPES,
     "ingest_raw_bars": INGEST_RAW_BARS,
@@ -531,6 +547,8 @@ _BY_JOB = {
     "merge_bar_revisions": MERGE_BAR_REVISIONS,
     "approx_traded_symbols_per_day": APPROX_TRADED_SYMBOLS_PER_DAY,
     "training_label_balance": TRAINING_LABEL_BALANCE,
+    "spikes_by_exchange_month": SPIKES_BY_EXCHANGE_MONTH,
+    "weekly_turnover_by_exchange": WEEKLY_TURNOVER_BY_EXCHANGE,
     "daily_returns": DAILY_RETURNS,
     "vendor_delivery_timeliness": VENDOR_DELIVERY_TIMELINESS,
 }
