@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text_arrays import TextBlock, slices
+from .text_arrays import slices
 
 SLICE_BYTES = 4 << 20
-KeysOf = Callable[[TextBlock], tuple[np.ndarray, np.ndarray]]
+KeysOf = Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]
 
 
 def short_keys(keys: np.ndarray, fragments: int) -> np.ndarray:
@@ -41,7 +41,7 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int) -> DataFrame:
     """Per document: doc_id, and in `keys` packed short keys that another document has as well.
 
     `docs` has doc_id (a long) and text (binary). `keys_of` gives the text
-    numbers and keys of a block, without repeats in a text. A document may have
+    numbers and keys of some texts, without repeats in a text. A document may have
     several rows, one for each fragment; without shared keys it has none.
     Keys found twice in one batch are settled there and leave it once, so a key
     that a third of all documents hold sends one entry for each batch.
@@ -51,7 +51,7 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int) -> DataFrame:
         for batch in batches:
             texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_numpy(zero_copy_only=False)
             for a, b in slices(texts, SLICE_BYTES):
-                owners, keys = keys_of(TextBlock(texts[a:b]))
+                owners, keys = keys_of(texts[a:b])
                 keys = short_keys(keys, fragments)
                 order = np.argsort(keys, kind="stable")
                 keys, documents = keys[order], ids[a:b][owners[order]]
