@@ -262,7 +262,7 @@ def _measure(sizes: np.ndarray, types: int, end_class: int):
     return run
 
 
-def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 32 << 20) -> DataFrame:
+def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20) -> DataFrame:
     """log10 probability of every text under a class model learned from the rows not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score,

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shared_keys import SLICE_BYTES, shared_keys, short_keys, text_bytes
-from .staging import parts_for
+from .staging import keep, parts_for
 from .text_arrays import TextBlock, mix, slices
 
 LEAST = 50
@@ -112,7 +112,7 @@ def maximal_repeats(found: list[tuple[bytes, bytes, int, int]], least: int = LEA
 OCCURRENCES = "repeat long, doc_id long, start long, length long, first_doc long"
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 16 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 4 << 20) -> DataFrame:
     """All occurrences of maximal repeats that two or more documents share.
 
     `docs` has doc_id (a long, never null) and text (binary). Returns repeat (a
@@ -149,31 +149,28 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 1
                 smallest[order] = documents[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else 0
                 ahead = smallest == documents
                 data = block.data.tobytes()
-                places_in_text = places - block.starts[owners]
+                bounds = zip(low.tolist(), places.tolist(), high.tolist(), ahead.tolist(), strict=True)
+                around = [(data[x:y][::-1], data[y:z]) if go else (None, None) for x, y, z, go in bounds]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)),
-                        pa.array(keys.view(np.int64)),
+                        pa.array(np.where(ahead, keys, whole).view(np.int64)),
                         pa.array(documents),
-                        pa.array(places_in_text),
-                        pa.array([data[x:y] if z else None for x, y, z in zip(places.tolist(), high.tolist(), ahead.tolist(), strict=True)], pa.binary()),
-                        pa.array([data[x:y][::-1] if z else None for x, y, z in zip(low.tolist(), places.tolist(), ahead.tolist(), strict=True)], pa.binary()),
-                        pa.array(smallest),
-                        pa.array(places - low),
-                        pa.array(high - low),
-                        pa.array(whole.view(np.int64)),
+                        pa.array(np.where(ahead, places, low) - block.starts[owners]),
+                        pa.array([x for _, x in around], pa.binary()),
+                        pa.array([x for x, _ in around], pa.binary()),
+                        pa.array(high - low, mask=ahead),
+                        pa.array(smallest, mask=ahead),
                     ],
-                    names=["bucket", "anchor", "doc_id", "place", "right", "left", "first_doc", "before", "length", "repeat"],
+                    names=["bucket", "key", "doc_id", "start", "right", "left", "length", "first_doc"],
                 )
 
     def scan(table: pa.Table) -> pa.Table:
-        settled = table.filter(table["right"].is_null())
         names = ["repeat", "doc_id", "start", "length", "first_doc"]
-        start = pa.array(settled["place"].to_numpy() - settled["before"].to_numpy())
-        done = pa.table([settled["repeat"], settled["doc_id"], start, settled["length"], settled["first_doc"]], names=names)
+        settled = table.filter(table["right"].is_null()).select(["key", *names[1:]]).rename_columns(names)
         table = table.filter(table["right"].is_valid())
-        order = np.argsort(table["anchor"].to_numpy(), kind="stable")
-        columns = [table[c].take(pa.array(order)).to_pylist() for c in ("anchor", "right", "left", "doc_id", "place")]
+        order = np.argsort(table["key"].to_numpy(), kind="stable")
+        columns = [table[c].take(pa.array(order)).to_pylist() for c in ("key", "right", "left", "doc_id", "start")]
         rows: list[tuple[int, int, int, int, int]] = []
         for _, group in groupby(zip(*columns, strict=True), key=itemgetter(0)):
             found = sorted(x[1:] for x in group)
@@ -186,10 +183,10 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 1
                     repeat = xxhash.xxh64_intdigest(left[:before][::-1] + right[:after]) - (1 << 63)
                     rows.extend((repeat, found[i][2], found[i][3] - before, before + after, first) for i in members)
         made = pa.table([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 5)], names=names)
-        return pa.concat_tables([done.cast(made.schema), made])
+        return pa.concat_tables([settled.cast(made.schema), made])
 
     sent = docs.join(shared, "doc_id").mapInArrow(
-        send, "bucket int, anchor long, doc_id long, place long, right binary, left binary, first_doc long, before long, length long, repeat long")
+        send, "bucket int, key long, doc_id long, start long, right binary, left binary, length long, first_doc long")
     return sent.groupBy("bucket").applyInArrow(scan, OCCURRENCES)
 
 
@@ -220,12 +217,18 @@ def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     with a smaller doc_id. Returns doc_id, n_bytes, n_removed, n_spans (removed
     runs) and kept (the bytes that stay, joined). A null text is empty. Rows
     without doc_id are left out; other columns are ignored. Rows that share a
-    doc_id count as one document and are not held against each other.
+    doc_id count as one document and are not held against each other. Exact
+    copies of a whole text are found by digest and stay out of the search.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    digests = keep(docs.select("doc_id", F.md5("text").alias("digest"), size.alias("size")).where(f"size >= {least}"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
+    first_only = docs.join(first.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
+    copies = digests.join(first, "digest").where("doc_id > first_doc").select("doc_id", F.lit(0).cast("long").alias("start"), "size")
     spans = (
-        repeated_passages(docs, least).where("doc_id > first_doc")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"))
+        repeated_passages(first_only, least).where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+        .union(copies).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

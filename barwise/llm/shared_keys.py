@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .text_arrays import slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 KeysOf = Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]
 
 
