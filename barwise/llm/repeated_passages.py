@@ -112,7 +112,7 @@ def maximal_repeats(found: list[tuple[bytes, bytes, int, int]], least: int = LEA
 OCCURRENCES = "repeat long, doc_id long, start long, length long, first_doc long"
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 4 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = False, bucket_bytes: int = 4 << 20) -> DataFrame:
     """All occurrences of maximal repeats that two or more documents share.
 
     `docs` has doc_id (a long, never null) and text (binary). Returns repeat (a
@@ -120,6 +120,9 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 4
     the smallest doc_id with that repeat. Contexts that are equal in one batch
     are settled there, and only the smallest document's go on, so a passage
     that a third of all documents hold is no burden to its task.
+
+    With `later_only`, the repeats around one anchor come as one row for each
+    document that is not the first to have them, and repeat is 0.
     """
     size = text_bytes(docs)
     fragments = parts_for(docs.sparkSession, size, 64 << 20)
@@ -176,12 +179,19 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, bucket_bytes: int = 4
             found = sorted(x[1:] for x in group)
             if len(found) < 2 or min(x[2] for x in found) == max(x[2] for x in found):
                 continue
+            widest: dict[int, tuple[int, int, int]] = {}
             for before, after, members in maximal_repeats(found, least):
                 first = min(found[i][2] for i in members)
-                if any(found[i][2] != first for i in members):
+                if later_only:
+                    for i in members:
+                        if found[i][2] > first:
+                            left, right, owner = widest.get(i, (0, 0, first))
+                            widest[i] = max(left, before), max(right, after), min(owner, first)
+                elif any(found[i][2] != first for i in members):
                     right, left, _, _ = found[members[0]]
                     repeat = xxhash.xxh64_intdigest(left[:before][::-1] + right[:after]) - (1 << 63)
                     rows.extend((repeat, found[i][2], found[i][3] - before, before + after, first) for i in members)
+            rows.extend((0, found[i][2], found[i][3] - x, x + y, first) for i, (x, y, first) in widest.items())
         made = pa.table([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 5)], names=names)
         return pa.concat_tables([settled.cast(made.schema), made])
 
@@ -227,7 +237,7 @@ def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     first_only = docs.join(first.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
     copies = digests.join(first, "digest").where("doc_id > first_doc").select("doc_id", F.lit(0).cast("long").alias("start"), "size")
     spans = (
-        repeated_passages(first_only, least).where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+        repeated_passages(first_only, least, later_only=True).where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
         .union(copies).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
