@@ -275,7 +275,7 @@ def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20)
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    chunks = parts_for(docs.sparkSession, text_bytes(docs), chunk_bytes)
+    chunks = parts_for(text_bytes(docs), chunk_bytes)
     training = docs.where("not held_out").select("text")
     common = common_words(training)
     pairs = neighbour_counts(training, common)

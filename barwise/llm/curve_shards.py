@@ -87,7 +87,7 @@ def curve_shards(docs: DataFrame, shards: int = 24, rows_in_window: int = 200_00
     total = start
     places = rows.sparkSession.createDataFrame(cells, "_a int, _b int, _c int, curve int, _first long")
     placed = running_start(rows, ["_a", "_b", "_c"], "_tie", F.lit(1), "_at",
-                           parts_for(rows.sparkSession, total, rows_in_window))
+                           parts_for(total, rows_in_window))
     placed = placed.join(F.broadcast(places), ["_a", "_b", "_c"])
     place = F.col("_first") + F.col("_at")
     shard = F.expr(f"(_first + _at) * {shards} div {max(total, 1)}")

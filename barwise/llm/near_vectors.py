@@ -75,7 +75,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 10, block_rows:
     taken = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.expr(is_query).alias("query"))
     rows = keep(taken.where(sound).dropDuplicates(["vec_id"]))
     total, asked = rows.agg(F.count("*"), F.count_if("query")).first()
-    blocks, parts = parts_for(rows.sparkSession, total, block_rows), parts_for(rows.sparkSession, asked, query_rows)
+    blocks, parts = parts_for(total, block_rows), parts_for(asked, query_rows)
     all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     stored = rows.withColumns({"block": place(blocks), "query": F.lit(False)}).withColumn("part", all_of(parts))

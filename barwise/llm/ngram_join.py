@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .shared_keys import shared_keys, text_bytes
+from .shared_keys import FRAGMENT_BYTES, shared_keys, text_bytes
 from .staging import keep, parts_for
 from .text_arrays import TextBlock, mix, slices, window_keys
 
@@ -178,7 +178,7 @@ def _links_in_groups(groups: DataFrame, percent: int) -> DataFrame:
     return links.union(both.groupBy("group", "part", "other").applyInArrow(link, "a long, b long"))
 
 
-def similar_texts(docs: DataFrame, width: int = WORDS, percent: int = PERCENT, fragment_bytes: int = 64 << 20) -> DataFrame:
+def similar_texts(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Near-duplicate component of every document: doc_id, n_shingles, component_id.
 
     The component is the smallest doc_id that links reach, the document's own
@@ -187,7 +187,7 @@ def similar_texts(docs: DataFrame, width: int = WORDS, percent: int = PERCENT, f
     table gives an empty result.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    fragments = parts_for(docs.sparkSession, text_bytes(docs), fragment_bytes)
+    fragments = parts_for(text_bytes(docs), FRAGMENT_BYTES)
     sizes = docs.mapInArrow(_sizes(width), "doc_id long, n_shingles long, low long, set_key long")
     sizes = keep(sizes.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("doc_id"))))
     classes = sizes.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"))

@@ -214,7 +214,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, rows_in_
         histogram[size] = count
     table = docs.sparkSession.sparkContext.broadcast(places(pack_histogram(histogram, length)))
     ranked = running_start(pieces, ["length"], "_row", F.lit(1), "_rank",
-                           parts_for(docs.sparkSession, histogram.max(), rows_in_window)).drop("_row")
+                           parts_for(histogram.max(), rows_in_window)).drop("_row")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, ranks, sequences, offsets = table.value.T if len(table.value) else np.zeros((4, 1), dtype=np.int64)

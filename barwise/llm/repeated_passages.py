@@ -26,12 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared_keys import SLICE_BYTES, shared_keys, short_keys, text_bytes
+from .shared_keys import FRAGMENT_BYTES, SLICE_BYTES, shared_keys, short_keys, text_bytes
 from .staging import keep, parts_for
 from .text_arrays import TextBlock, mix, slices
 
 LEAST = 50
 ANCHOR = 20
+BUCKET_BYTES = 4 << 20
 
 
 def anchors(block: TextBlock, least: int = LEAST, width: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +113,8 @@ def maximal_repeats(found: list[tuple[bytes, bytes, int, int]], least: int = LEA
 OCCURRENCES = "repeat long, doc_id long, start long, length long, first_doc long"
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = False, bucket_bytes: int = 4 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = False,
+                      total_bytes: int | None = None) -> DataFrame:
     """All occurrences of maximal repeats that two or more documents share.
 
     `docs` has doc_id (a long, never null) and text (binary). Returns repeat (a
@@ -122,11 +124,11 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
     that a third of all documents hold is no burden to its task.
 
     With `later_only`, the repeats around one anchor come as one row for each
-    document that is not the first to have them, and repeat is 0.
+    document that is not the first to have them, and repeat is 0. `total_bytes`
+    saves counting the texts where their size is known.
     """
-    size = text_bytes(docs)
-    fragments = parts_for(docs.sparkSession, size, 64 << 20)
-    buckets = parts_for(docs.sparkSession, size, bucket_bytes)
+    size = text_bytes(docs) if total_bytes is None else total_bytes
+    fragments, buckets = parts_for(size, FRAGMENT_BYTES), parts_for(size, BUCKET_BYTES)
     reach = least - ANCHOR
     shared = shared_keys(docs, _distinct_anchors, fragments).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
 
@@ -233,11 +235,12 @@ def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     digests = keep(docs.select("doc_id", F.md5("text").alias("digest"), size.alias("size")).where(f"size >= {least}"))
+    total = digests.agg(F.sum("size")).first()[0] or 0
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
     first_only = docs.join(first.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
     copies = digests.join(first, "digest").where("doc_id > first_doc").select("doc_id", F.lit(0).cast("long").alias("start"), "size")
     spans = (
-        repeated_passages(first_only, least, later_only=True).where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+        repeated_passages(first_only, least, later_only=True, total_bytes=total).where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
         .union(copies).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .text_arrays import slices
 
 SLICE_BYTES = 2 << 20
+FRAGMENT_BYTES = 16 << 20
 KeysOf = Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]
 
 
@@ -62,11 +63,12 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int) -> DataFrame:
                 single = ~twice[:-1]
                 keys, documents, settled = keys[single], documents[single], settled[single]
                 bounds = np.searchsorted(keys >> np.uint64(32), np.arange(fragments + 1, dtype=np.uint64))
-                parts = [slice(x, y) for x, y in zip(bounds, bounds[1:], strict=False)]
+                there = np.flatnonzero(np.diff(bounds)).tolist()
+                parts = [slice(bounds[k], bounds[k + 1]) for k in there]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([*(k for k, p in enumerate(parts)), *(int(x) % fragments for x in known)], pa.int32()),
-                        pa.array([*([None] * fragments), *known.tolist()], pa.int64()),
+                        pa.array([*there, *(int(x) % fragments for x in known)], pa.int32()),
+                        pa.array([*([None] * len(there)), *known.tolist()], pa.int64()),
                         pa.array([*(keys[p].astype(np.uint32).tobytes() for p in parts), *packed], pa.binary()),
                         pa.array([*(np.packbits(settled[p]).tobytes() for p in parts), *([None] * len(known))], pa.binary()),
                         pa.array([*(documents[p][~settled[p]].tobytes() for p in parts), *([None] * len(known))], pa.binary()),

@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, block: int = 64, weights: tuple[int, ...] = WEI
     most = sizes.agg(F.max("_rows")).first()[0] or 0
     targets = source_targets(sizes.drop("_rows"), weights, repeats)
     line = running_start(rows.withColumns(named), ["_null", "_source"], "doc_id", F.col("size"), "_start",
-                         parts_for(docs.sparkSession, most, rows_in_window), seed)
+                         parts_for(most, rows_in_window), seed)
     blocks = F.floor(F.col("target") / block + 0.5)
     words = F.least(blocks * block, F.col("source_size") * repeats)
     rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)

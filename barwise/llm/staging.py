@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ensure_checkpoint_dir
@@ -19,7 +19,7 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def parts_for(spark: SparkSession, size: int, part: int) -> int:
+def parts_for(size: int, part: int) -> int:
     """How many parts of at most `part` units hold `size` units."""
     return max(1, -(-int(size) // part))
 
