@@ -120,7 +120,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
     `docs` has doc_id (a long, never null) and text (binary). Returns repeat (a
     key of the repeated bytes), doc_id, start and length in bytes, and first_doc,
     the smallest doc_id with that repeat. Contexts that are equal in one batch
-    are settled there, and only the smallest document's go on, so a passage
+    are settled there, and only the smallest document's go on, once, so a passage
     that a third of all documents hold is no burden to its task.
 
     With `later_only`, the repeats around one anchor come as one row for each
@@ -154,6 +154,11 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
                 smallest[order] = documents[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else 0
                 ahead = smallest == documents
                 data = block.data.tobytes()
+                starts = (np.where(ahead, places, low) - block.starts[owners])[order]
+                one = np.flatnonzero(new | ~ahead[order])
+                starts = pa.ListArray.from_arrays(np.append(one, len(order)).astype(np.int32), pa.array(starts))
+                owners, places, keys, low, high, documents, whole, smallest, ahead = (
+                    x[order][one] for x in (owners, places, keys, low, high, documents, whole, smallest, ahead))
                 bounds = zip(low.tolist(), places.tolist(), high.tolist(), ahead.tolist(), strict=True)
                 around = [(data[x:y][::-1], data[y:z]) if go else (None, None) for x, y, z, go in bounds]
                 yield pa.RecordBatch.from_arrays(
@@ -161,21 +166,23 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
                         pa.array(((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)),
                         pa.array(np.where(ahead, keys, whole).view(np.int64)),
                         pa.array(documents),
-                        pa.array(np.where(ahead, places, low) - block.starts[owners]),
+                        starts,
                         pa.array([x for _, x in around], pa.binary()),
                         pa.array([x for x, _ in around], pa.binary()),
                         pa.array(high - low, mask=ahead),
                         pa.array(smallest, mask=ahead),
                     ],
-                    names=["bucket", "key", "doc_id", "start", "right", "left", "length", "first_doc"],
+                    names=["bucket", "key", "doc_id", "starts", "right", "left", "length", "first_doc"],
                 )
 
     def scan(table: pa.Table) -> pa.Table:
         names = ["repeat", "doc_id", "start", "length", "first_doc"]
-        settled = table.filter(table["right"].is_null()).select(["key", *names[1:]]).rename_columns(names)
+        settled = table.filter(table["right"].is_null())
+        start = settled["starts"].combine_chunks().flatten()
+        settled = pa.table([settled["key"], settled["doc_id"], start, settled["length"], settled["first_doc"]], names=names)
         table = table.filter(table["right"].is_valid())
         order = np.argsort(table["key"].to_numpy(), kind="stable")
-        columns = [table[c].take(pa.array(order)).to_pylist() for c in ("key", "right", "left", "doc_id", "start")]
+        columns = [table[c].take(pa.array(order)).to_pylist() for c in ("key", "right", "left", "doc_id", "starts")]
         rows: list[tuple[int, int, int, int, int]] = []
         for _, group in groupby(zip(*columns, strict=True), key=itemgetter(0)):
             found = sorted(x[1:] for x in group)
@@ -192,13 +199,13 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
                 elif any(found[i][2] != first for i in members):
                     right, left, _, _ = found[members[0]]
                     repeat = xxhash.xxh64_intdigest(left[:before][::-1] + right[:after]) - (1 << 63)
-                    rows.extend((repeat, found[i][2], found[i][3] - before, before + after, first) for i in members)
-            rows.extend((0, found[i][2], found[i][3] - x, x + y, first) for i, (x, y, first) in widest.items())
+                    rows.extend((repeat, found[i][2], start - before, before + after, first) for i in members for start in found[i][3])
+            rows.extend((0, found[i][2], start - x, x + y, first) for i, (x, y, first) in widest.items() for start in found[i][3])
         made = pa.table([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 5)], names=names)
         return pa.concat_tables([settled.cast(made.schema), made])
 
     sent = docs.join(shared, "doc_id").mapInArrow(
-        send, "bucket int, key long, doc_id long, start long, right binary, left binary, length long, first_doc long")
+        send, "bucket int, key long, doc_id long, starts array<long>, right binary, left binary, length long, first_doc long")
     return sent.groupBy("bucket").applyInArrow(scan, OCCURRENCES)
 
 
