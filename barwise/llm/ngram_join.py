@@ -187,14 +187,14 @@ def similar_texts(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -
     table gives an empty result.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    fragments = parts_for(text_bytes(docs), FRAGMENT_BYTES)
+    fragments = parts_for(text_bytes(docs), FRAGMENT_BYTES // 4)
     sizes = docs.mapInArrow(_sizes(width), "doc_id long, n_shingles long, low long, set_key long")
     sizes = keep(sizes.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("doc_id"))))
     classes = sizes.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"))
     sizes = keep(sizes.join(classes, ["n_shingles", "set_key"]).drop("set_key"))
 
-    shared = shared_keys(docs, lambda texts: lower_half(*ngram_sets(TextBlock(texts, fold=True), width)), fragments)
-    shared = shared.groupBy("doc_id").agg(F.sum(F.octet_length("keys") / 8).alias("shared"))
+    shared = shared_keys(docs, lambda texts: lower_half(*ngram_sets(TextBlock(texts, fold=True), width)), fragments, only_count=True)
+    shared = shared.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
     most_alone = F.expr(f"n_shingles * {100 - percent} div 100")
     possible = (
         sizes.where("doc_id = first_id and n_shingles > 0").join(shared, "doc_id", "left")

@@ -30,22 +30,26 @@ def short_keys(keys: np.ndarray, fragments: int) -> np.ndarray:
     return fragment << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
 
 
-def _by_document(documents: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Each document once, with its keys packed."""
+def _by_document(documents: np.ndarray, keys: np.ndarray, only_count: bool) -> tuple[np.ndarray, list[bytes]]:
+    """Each document once, with its keys packed, or only their number."""
+    if only_count:
+        ids, times = np.unique(documents, return_counts=True)
+        return ids, [x.tobytes() for x in times]
     order = np.argsort(documents, kind="stable")
     ids, first = np.unique(documents[order], return_index=True)
     packed = keys[order]
     return ids, [x.tobytes() for x in np.split(packed, first[1:])] if len(ids) else []
 
 
-def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int) -> DataFrame:
+def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bool = False) -> DataFrame:
     """Per document: doc_id, and in `keys` packed short keys that another document has as well.
 
     `docs` has doc_id (a long) and text (binary). `keys_of` gives the text
     numbers and keys of some texts, without repeats in a text. A document may have
     several rows, one for each fragment; without shared keys it has none.
     Keys found twice in one batch are settled there and leave it once, so a key
-    that a third of all documents hold sends one entry for each batch.
+    that a third of all documents hold sends one entry for each batch. With
+    `only_count`, `shared` has their number instead.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +63,7 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int) -> DataFrame:
                 twice = np.zeros(len(keys) + 1, dtype=bool)
                 twice[1:-1] = keys[1:] == keys[:-1]
                 settled = twice[1:] | twice[:-1]
-                known, packed = _by_document(documents[settled], keys[settled])
+                known, packed = _by_document(documents[settled], keys[settled], only_count)
                 single = ~twice[:-1]
                 keys, documents, settled = keys[single], documents[single], settled[single]
                 bounds = np.searchsorted(keys >> np.uint64(32), np.arange(fragments + 1, dtype=np.uint64))
@@ -93,14 +97,17 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int) -> DataFrame:
         same = np.zeros(len(keys) + 1, dtype=bool)
         same[1:-1] = keys[1:] == keys[:-1]
         shared = (same[1:] | same[:-1]) & alone
-        ids, packed = _by_document(documents[shared], keys[shared].astype(np.uint64) | np.uint64(key[0].as_py() << 32))
-        return pa.table({
-            "doc_id": pa.chunked_array([pa.array(ids, pa.int64()), known["doc_id"].combine_chunks()]),
-            "keys": pa.chunked_array([pa.array(packed, pa.binary()), known["keys"].combine_chunks()]),
-        })
+        ids, packed = _by_document(documents[shared], keys[shared].astype(np.uint64) | np.uint64(key[0].as_py() << 32), only_count)
+        ids = np.concatenate([ids, known["doc_id"].to_numpy()])
+        packed += known["keys"].to_pylist()
+        if only_count:
+            ids, same = np.unique(ids, return_inverse=True)
+            shared = np.bincount(same, weights=np.frombuffer(b"".join(packed), np.int64), minlength=len(ids))
+            return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(shared.astype(np.int64))})
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "keys": pa.array(packed, pa.binary())})
 
     sent = docs.mapInArrow(send, "fragment int, doc_id long, keys binary, settled binary, documents binary")
-    return sent.groupBy("fragment").applyInArrow(meet, "doc_id long, keys binary")
+    return sent.groupBy("fragment").applyInArrow(meet, "doc_id long, shared long" if only_count else "doc_id long, keys binary")
 
 
 def text_bytes(docs: DataFrame) -> int:
