@@ -56,7 +56,7 @@ def _sort_value(column: Column) -> Column:
     return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
 
 
-def curve_shards(docs: DataFrame, shards: int = 24, rows_in_window: int = 200_000) -> DataFrame:
+def curve_shards(docs: DataFrame, shards: int = 24, rows_in_window: int = 20_000) -> DataFrame:
     """Put every document in one of `shards` runs of the curve, row counts at most one apart.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 8), text_crc32, curve

@@ -191,7 +191,7 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(found), dtype=np.int64).reshape(-1, 4)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, rows_in_window: int = 200_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, rows_in_window: int = 20_000) -> DataFrame:
     """Place every document's tokens in sequences of at most `length` ids.
 
     Returns the columns of `docs` but text, and per piece: piece, start, length,

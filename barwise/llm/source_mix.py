@@ -64,7 +64,7 @@ def shard_quotas(targets: DataFrame, block: int, shards: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, block: int = 64, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
-                seed: int = 17, rows_in_window: int = 200_000) -> DataFrame:
+                seed: int = 17, rows_in_window: int = 20_000) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
     Returns the columns of `docs` but text, with size, source_size, target,
