@@ -8,6 +8,7 @@ the cluster names one, else under the output root.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,13 +17,14 @@ OUTPUT_DIR_CONF = "spark.barwise.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "barwise", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "barwise", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
+    """Session with the settings the jobs are tuned for (AQE on, UTC, no UI).
+
+    Master and partition count are left to the cluster unless given.
+    """
     b = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,6 +34,10 @@ def build_session(master: str = "local[*]", app: str = "barwise", shuffle_partit
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        b = b.master(master)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         b = b.config(k, v)
     return b.getOrCreate()
@@ -71,10 +77,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def dataset_dir(spark: SparkSession, data_dir: str) -> str:
-    """Per-input output folder, so runs over different inputs never mix."""
-    name = data_dir.rstrip("/").split("/")[-1] or "data"
-    return f"{output_root(spark)}/{name}"
+def run_dir(spark: SparkSession, data_dir: str) -> str:
+    """A new folder for the outputs of one run.
+
+    No run writes where another one wrote, so results that are still being
+    read never lose their files. The name carries the input folder and a
+    digest of its full path.
+    """
+    full = data_dir.rstrip("/")
+    name, digest = full.split("/")[-1] or "data", hashlib.sha256(full.encode()).hexdigest()[:8]
+    return f"{output_root(spark)}/{name}-{digest}/{uuid.uuid4().hex[:12]}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -43,13 +43,14 @@ def volatility_spikes(vol: DataFrame, k: float = 2.0, keys: Sequence[str] = KEYS
     """Every row with ``is_spike``: range strictly above mean + k deviations of its series.
 
     The threshold uses the series' whole history, later days included, as
-    intended. A one-row series has no deviation and no spike.
+    intended. A one-row series has no deviation and no spike, and neither has a
+    constant range, whose float mean can land just below it.
     """
     w = Window.partitionBy(*keys)
     x = F.col("volatility_abs")
     threshold = F.avg(x).over(w) + F.lit(k) * F.stddev_samp(x).over(w)
     return vol.select(*keys, time, "volatility_abs",
-                      F.coalesce(x > threshold, F.lit(False)).alias("is_spike"))
+                      F.coalesce(strictly_above(x, threshold), F.lit(False)).alias("is_spike"))
 
 
 def spike_days(spikes: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:

@@ -92,24 +92,29 @@ def fit_direction_logistic(spark: SparkSession, training: DataFrame, split: date
     return spark.createDataFrame(rows, schema)
 
 
-def walk_forward_direction_model(training: DataFrame, years: Sequence[int], reg: float = 0.01,
-                                 cols: Sequence[str] = tuple(MODEL_FEATURES), min_train_rows: int = 50) -> DataFrame:
+def walk_forward_direction_model(training: DataFrame, years: Sequence[int] | None = None, reg: float = 0.01,
+                                 cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
     """Retrain each year on all earlier rows and score that year's rows out of sample.
 
     For each test year: standardise on the training rows, fit the logistic
     model, score the year's rows. Returns one row per test year with the
     train/test sizes, accuracy, mean log-loss, base rate and the share
-    predicted up. Years with too few training or no test rows are skipped.
+    predicted up. ``years`` defaults to every year with rows but the first, which
+    has nothing to learn from.
     """
+    if years is None:
+        found = training.select(F.year("date").alias("y")).distinct().orderBy("y").collect()
+        years = [r.y for r in found][1:]
+    training = training.persist()
     results = []
     for y in years:
         start, end = date(y, 1, 1), date(y + 1, 1, 1)
         train = training.filter(F.col("date") < F.lit(start))
         test = training.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
         n_train, moments = _moments(train, cols)
-        if n_train < min_train_rows:
+        if not n_train:
             continue
-        model = _fit(_scaled(train, moments, cols), cols, reg, max_iter=50, tol=1e-6)
+        model = _fit(_scaled(train, moments, cols), cols, reg)
         vec = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(_scaled(test, moments, cols))
         scored = model.transform(vec.withColumn("target_up", F.col("target_up").cast("double")))
         p = vector_to_array(F.col("probability"))[1]
@@ -125,7 +130,7 @@ def walk_forward_direction_model(training: DataFrame, years: Sequence[int], reg:
         )
         results.append(m)
     if not results:
-        raise ValueError("no test year had enough training rows")
+        raise ValueError("no year has earlier rows to learn from")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -2,8 +2,7 @@
 
 The input folder holds ``bar_feed``, ``bar_files``, ``instruments`` and
 ``exchanges`` as Parquet. Jobs that persist a stage write it under the
-session's output root (see :mod:`barwise.config`), replacing any earlier
-version, and return the table read back, so collecting the result does not
+session's output root in a folder of their own (see :mod:`barwise.config`), and return the table read back, so collecting the result does not
 recompute the plan.
 """
 
@@ -14,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import dataset_dir
+from ..config import run_dir
 from ..functions.calendar import utc_date
 from ..operators import aggregations as agg
 from ..operators import audits, cleaning, indicators, modeling
@@ -47,16 +46,19 @@ def staged_lines(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     read this table instead of each scanning and de-duplicating the feed.
     With two branches the write costs about what it saves, so only jobs with
     more use it.
-    Each job keeps its own copy, so running one job never replaces files
-    that a result of another job still reads.
     """
-    path = f"{dataset_dir(spark, data_dir)}/work/{job}/lines"
+    path = f"{run_dir(spark, data_dir)}/work/{job}/lines"
     stages.write_stage(raw_lines(ingest_raw_bars(feed(spark, data_dir))), path)
     return stages.read_stage(spark, path)
 
 
+def typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bar lines, copies included: enough where only the first or latest line counts."""
+    return normalize_bar_types(feed(spark, data_dir))
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_bars(lines(spark, data_dir))
+    return cleaning.clean_bars(typed(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.valid_bars(cleaning.dedupe_first_per_date(lines(spark, data_dir)))
+    return cleaning.valid_bars(cleaning.dedupe_first_per_date(typed(spark, data_dir)))
 
 
 def grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paths(spark: SparkSession, data_dir: str) -> pipeline.StagePaths:
-    return pipeline.StagePaths(dataset_dir(spark, data_dir))
+    return pipeline.StagePaths(run_dir(spark, data_dir))
 
 
 # ---- pipeline stages ---------------------------------------------------------------
@@ -129,7 +131,7 @@ def export_features_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage, view, training table and export written; rows per output."""
-    return pipeline.run_pipeline(spark, feed(spark, data_dir), dataset_dir(spark, data_dir) + "/run")
+    return pipeline.run_pipeline(spark, feed(spark, data_dir), run_dir(spark, data_dir) + "/run")
 
 
 def build_chart_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +187,7 @@ def suspect_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_file_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against loaded line counts per delivered file, written for the load audit."""
     files = read_bar_files(spark, table_path(data_dir, "bar_files"))
-    out = dataset_dir(spark, data_dir) + "/reconciliation"
+    out = run_dir(spark, data_dir) + "/reconciliation"
     stages.write_stage(audits.reconcile_file_row_counts(files, feed(spark, data_dir)), out)
     return stages.read_stage(spark, out)
 
@@ -355,12 +357,12 @@ def fit_direction_logistic_job(spark, data_dir, split: date = date(2022, 1, 1),
     return modeling.fit_direction_logistic(spark, train, split, reg, save_to=f"{p.root}/models/direction_logistic")
 
 
-def walk_forward_direction_model_job(spark, data_dir, first_year: int = 2019, last_year: int = 2026,
-                                     reg: float = 0.01):
+def walk_forward_direction_model_job(spark, data_dir, reg: float = 0.01):
+    """Every year that has earlier rows, scored by a model of those rows."""
     p = paths(spark, data_dir)
     stages.write_stage(training(spark, data_dir), p.final_features)
     train = stages.read_stage(spark, p.final_features, feature_schema(True))
-    return modeling.walk_forward_direction_model(train, list(range(first_year, last_year + 1)), reg)
+    return modeling.walk_forward_direction_model(train, reg=reg)
 
 
 
@@ -380,9 +382,8 @@ def merge_bar_revisions_job(spark, data_dir, cuts: tuple[str, ...] = ("2024-01-0
     """
     from .refresh import RevisionStore
 
-    ingest_raw_bars_job(spark, data_dir)
-    raw = raw_lines(stages.read_stage(spark, paths(spark, data_dir).raw))
-    store = RevisionStore(f"{dataset_dir(spark, data_dir)}/store/bars_latest")
+    raw = typed(spark, data_dir)
+    store = RevisionStore(f"{run_dir(spark, data_dir)}/store/bars_latest")
     bounds = [None, *[_utc(c) for c in cuts], None]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         batch = raw
@@ -395,8 +396,7 @@ def merge_bar_revisions_job(spark, data_dir, cuts: tuple[str, ...] = ("2024-01-0
 
 
 def _split_history(spark, data_dir, cutoff):
-    ingest_raw_bars_job(spark, data_dir)
-    raw = raw_lines(stages.read_stage(spark, paths(spark, data_dir).raw))
+    raw = typed(spark, data_dir)
     return raw.filter(F.col("received_at") < F.lit(cutoff)), raw.filter(F.col("received_at") >= F.lit(cutoff))
 
 
@@ -405,7 +405,7 @@ def refresh_daily_job(spark, data_dir, cutoff: str = "2026-11-01T00:00:00"):
     from .refresh import IndicatorTables, build_from_history, refresh
 
     history, new = _split_history(spark, data_dir, _utc(cutoff))
-    tables = IndicatorTables(f"{dataset_dir(spark, data_dir)}/incremental/refresh")
+    tables = IndicatorTables(f"{run_dir(spark, data_dir)}/incremental/refresh")
     build_from_history(spark, tables, history)
     refresh(spark, tables, new)
     return tables.indicators.read(spark)
@@ -422,7 +422,7 @@ def replay_daily_refreshes_job(spark, data_dir, first_day: str = "2026-11-26", l
     _, end = utc_day_bounds(d1)
     history, rest = _split_history(spark, data_dir, start)
     rest = rest.filter(F.col("received_at") < F.lit(end))
-    tables = IndicatorTables(f"{dataset_dir(spark, data_dir)}/incremental/replay")
+    tables = IndicatorTables(f"{run_dir(spark, data_dir)}/incremental/replay")
     build_from_history(spark, tables, history)
     days = [r[0] for r in rest.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
     replay_days(spark, tables, rest, days)

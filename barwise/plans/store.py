@@ -65,7 +65,7 @@ class BucketedTable:
 
     def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
         """All rows (or only the given buckets, pruned at the scan); the bucket column is dropped."""
-        df = spark.read.schema(self._full_schema()).parquet(self.path)
+        df = spark.read.schema(self._full_schema()).parquet(self.path).filter(F.col(self.keys[0]).isNotNull())
         if buckets is not None:
             df = df.filter(F.col(BUCKET).isin([int(b) for b in buckets]))
         return df.drop(BUCKET)
@@ -80,28 +80,25 @@ class BucketedTable:
         rows = keys_df.select(bucket_of(self.keys, self.buckets).alias(BUCKET)).distinct().collect()
         return sorted(int(r[BUCKET]) for r in rows)
 
-    def replace_buckets(self, spark: SparkSession, rows: DataFrame, buckets: Sequence[int],
-                        may_shrink: bool = False) -> None:
+    def replace_buckets(self, spark: SparkSession, rows: DataFrame, buckets: Sequence[int]) -> None:
         """Overwrite exactly ``buckets`` with ``rows`` (which must hold all their rows).
 
         Dynamic partition overwrite stages the new files and swaps partitions
         only when the job commits, after every task has finished reading, so
-        ``rows`` may be derived from the partitions being replaced. A bucket
-        that ends up with no rows keeps its old files unless ``may_shrink``
-        asks for the extra pass that removes them; upserts only ever add keys.
+        ``rows`` may be derived from the partitions being replaced. Each bucket
+        also gets one row without a key, which readers skip, so a bucket that
+        ends up empty is replaced like any other.
         """
         if not buckets:
             return
         if not self.exists(spark):
             self.rebuild(spark, rows.limit(0))
         present = sorted(set(int(b) for b in buckets))
-        staged = self._with_bucket(rows).filter(F.col(BUCKET).isin(present))
-        kept = set(self.touched_buckets(rows.select(*self.keys))) if may_shrink else set(present)
+        blank = spark.createDataFrame([(b,) for b in present], f"{BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields], BUCKET)
+        staged = self._with_bucket(rows).filter(F.col(BUCKET).isin(present)).unionByName(blank)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
-        if may_shrink:
-            for b in set(present) - kept:
-                remove_own(spark, f"{self.path}/{BUCKET}={b}")
 
     def replace_keys(self, spark: SparkSession, recomputed: DataFrame, touched_keys: DataFrame,
                      buckets: Sequence[int] | None = None) -> None:

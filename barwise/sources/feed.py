@@ -19,9 +19,8 @@ from ..schema import (
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
-    require_columns(df, schema.fieldNames(), path)
-    return df
+    require_columns(spark.read.parquet(path), schema.fieldNames(), path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_bar_feed(spark: SparkSession, path: str) -> DataFrame:

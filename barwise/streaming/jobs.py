@@ -139,7 +139,8 @@ class QuarantineRouter:
     first failing check applies. With batches in arrival order a reason never
     changes later. Each batch is written to its own ``batch_id`` partition by
     overwrite, so a replayed batch replaces its rows instead of adding them;
-    repeated copies of a line are dropped by the stream's de-duplication.
+    copies of a line count once, however late they land, because readers take
+    each (file_id, line_no) once.
     """
 
     def __init__(self, spark: SparkSession, first_lines: RevisionStore, path: str):
@@ -147,7 +148,7 @@ class QuarantineRouter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, store = self.spark, self.first_lines
-        batch = batch.select(*LINE_COLUMNS)
+        batch = batch.select(*LINE_COLUMNS).dropDuplicates(["file_id", "line_no"])
         keys = batch.select("symbol", "date").distinct()
         buckets = store.touched_buckets(keys.select("symbol"))
         if not buckets:
@@ -172,13 +173,9 @@ class QuarantineRouter:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
-
-
-def dedupe_stream_lines(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop repeated copies of a line; copies share their arrival time, so state stays bounded."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["file_id", "line_no"])
+    lines = spark.read.schema(schema).parquet(path)
+    return lines.drop("batch_id").dropDuplicates(["file_id", "line_no"])
 
 
 __all__ = ["bar_line_stream", "run_batches", "upsert_handler", "SymbolRecompute", "QuarantineRouter",
-           "recompute_tables", "read_quarantine", "dedupe_stream_lines", "LINE_SCHEMA"]
+           "recompute_tables", "read_quarantine", "LINE_SCHEMA"]

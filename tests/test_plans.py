@@ -24,11 +24,11 @@ def test_no_python_and_no_single_partition(spark, small_dir, name):
     assert "SinglePartition" not in plan, name
 
 
-def test_feature_table_uses_three_exchanges(spark, small_dir):
+def test_feature_table_uses_two_exchanges(spark, small_dir):
     plan = _plan(jobs.features(spark, small_dir))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     keys = sorted(tuple(sorted(c.split("#")[0].strip() for c in e.split(",")[:-1])) for e in exchanges)
-    assert keys == sorted([("date", "file_id", "line_no", "symbol"), ("date", "symbol"), ("symbol",)])
+    assert keys == sorted([("date", "symbol"), ("symbol",)])
 
 
 def test_filters_reach_the_scan(spark, small_dir):
