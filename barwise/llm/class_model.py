@@ -76,8 +76,9 @@ def exchange_classes(pairs: np.ndarray, count: int, rounds: int = 20) -> np.ndar
             gain = (weigh(between + after) - weigh(between)).sum(1) + (weigh(between + before[:, None]) - weigh(between)).sum(0)
             alone = between[diagonal, diagonal]
             gain += weigh(alone + after + before + itself) + weigh(alone) - weigh(alone + after) - weigh(alone + before)
-            gain -= weigh(between.sum(1) + after.sum() + itself) - weigh(between.sum(1))
-            gain -= weigh(between.sum(0) + before.sum() + itself) - weigh(between.sum(0))
+            following, leading = between.sum(1) + before, between.sum(0) + after
+            gain -= weigh(following + after.sum() + itself) - weigh(following)
+            gain -= weigh(leading + before.sum() + itself) - weigh(leading)
             best = int(np.argmax(gain))
             if gain[best] <= gain[own] + 1e-6:
                 best = own

@@ -26,7 +26,7 @@ from .staging import keep, parts_for, running_start
 from .text_arrays import TextBlock, slices
 
 PIECES = "row long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -58,15 +58,16 @@ class WordTokenizer:
         data = block.data.tobytes()
         words = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts[at[new]], ends[at[new]], strict=True)]
         for i, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            ids = found.ids
             self.at[keys[i]] = len(self.first)
             self.first.append(len(self.ids))
-            ids = found.ids
             self.count.append(len(ids))
             self.ids.extend(ids)
         rows = np.fromiter(map(self.at.__getitem__, keys), dtype=np.int64, count=len(keys))[same]
-        counts = np.array(self.count)[rows]
+        counts = np.frombuffer(self.count, dtype=np.int64)[rows] if len(rows) else np.zeros(0, dtype=np.int64)
         before = np.cumsum(counts) - counts
-        ids = np.array(self.ids, dtype="<u4")[np.repeat(np.array(self.first)[rows] - before, counts) + np.arange(counts.sum())]
+        first = np.frombuffer(self.first, dtype=np.int64)[rows] if len(rows) else counts
+        ids = np.frombuffer(self.ids or b"", dtype=np.uint32)[np.repeat(first - before, counts) + np.arange(counts.sum())]
         return ids, np.bincount(owners, weights=counts, minlength=len(block.starts)).astype(np.int64)
 
 
@@ -194,21 +195,14 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, rows_in_window: int = 20_000) -> DataFrame:
     """Place every document's tokens in sequences of at most `length` ids.
 
-    Returns the columns of `docs` but text, and per piece: piece, start, length,
-    ids_crc32, sequence_id and offset. Documents longer than a sequence are cut
+    Returns per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
+    offset. Other columns of `docs` are ignored. Documents longer than a sequence are cut
     into full pieces and a last shorter one; others stay whole. A null text is
     empty and takes one place for its end id. Repeated rows are packed one by
     one. An empty table gives an empty result.
     """
-    others = [c for c in docs.columns if c != "text"]
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    if len(others) == 1 and dict(docs.dtypes)[others[0]] == "bigint":
-        pieces = token_pieces(docs.select(F.col(others[0]).alias("row"), "text"), tokenizer, length)
-        pieces = keep(pieces.withColumnRenamed("row", others[0]).withColumn("_row", F.monotonically_increasing_id()))
-    else:
-        numbered = keep(numbered)
-        pieces = token_pieces(numbered, tokenizer, length).withColumn("_row", F.monotonically_increasing_id())
-        pieces = keep(pieces.join(numbered.drop("text"), "row").drop("row"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("row"), "text")
+    pieces = keep(token_pieces(rows, tokenizer, length).withColumnRenamed("row", "doc_id").withColumn("_row", F.monotonically_increasing_id()))
     histogram = np.zeros(length + 1, dtype=np.int64)
     for size, count in pieces.groupBy("length").count().collect():
         histogram[size] = count
@@ -233,7 +227,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, rows_in_
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema if f.name != "_rank")
     packed = ranked.mapInArrow(place, f"{kept}, sequence_id long, offset long")
-    return packed.select(*others, "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

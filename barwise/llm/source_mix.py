@@ -67,16 +67,15 @@ def mix_sources(docs: DataFrame, block: int = 64, weights: tuple[int, ...] = WEI
                 seed: int = 17, rows_in_window: int = 20_000) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
-    Returns the columns of `docs` but text, with size, source_size, target,
-    taken, and whole_copies and part_words: the document enters whole that many
+    Returns doc_id, source, size, source_size, target, taken, whole_copies and
+    part_words; other columns of `docs` are ignored: the document enters whole that many
     times and then once more with its first part_words words. A null text has
     size 0 and is never taken. No document exceeds `repeats` times its size.
     A rerun gives the same mix. Sources are expected to be few enough for one
     task to rank them; their documents never meet in one task.
     """
-    others = [c for c in docs.columns if c != "text"]
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = keep(docs.select(*others, size.alias("size")))
+    rows = keep(docs.select("doc_id", "source", size.alias("size")))
     named = {"_null": F.col("source").isNull(), "_source": F.coalesce(F.col("source"), F.lit(""))}
     sizes = keep(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows")))
     most = sizes.agg(F.max("_rows")).first()[0] or 0
@@ -93,7 +92,7 @@ def mix_sources(docs: DataFrame, block: int = 64, weights: tuple[int, ...] = WEI
         .withColumn("part_words", part.cast("long"))
         .withColumn("whole_copies", F.col("_rounds").cast("int"))
         .withColumn("taken", (F.col("_rounds") * F.col("size") + F.col("part_words")).cast("long"))
-        .select(*others, "size", "source_size", "target", "taken", "whole_copies", "part_words")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "whole_copies", "part_words")
     )
 
 
@@ -106,12 +105,15 @@ def first_words(text: Column, count: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often, and as far, as it is taken. Columns as in `docs`."""
-    taken = mix_sources(docs.select("doc_id", "source", "text"), **settings)
-    taken = taken.where("taken > 0").select("doc_id", "size", "whole_copies", "part_words")
-    copies = F.concat(F.array_repeat(F.col("size"), F.col("whole_copies")),
-                      F.when(F.col("part_words") > 0, F.array(F.col("part_words"))).otherwise(F.array().cast("array<long>")))
-    cut = F.when(F.col("_words") < F.col("size"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
-    return docs.join(taken, "doc_id").withColumn("_words", F.explode(copies)).withColumn("text", cut).select(*docs.columns)
+    part = F.when(F.col("part_words") > 0, F.array("part_words")).otherwise(F.array().cast("array<long>"))
+    copies = F.concat(F.array_repeat("size", F.col("whole_copies")), part)
+    taken = mix_sources(docs, **settings).where("taken > 0").dropDuplicates(["doc_id"])
+    taken = taken.select("doc_id", F.col("size").alias("_mix_size"), copies.alias("_mix_copies"))
+    cut = F.when(F.col("_mix_words") < F.col("_mix_size"), first_words(F.col("text"), F.col("_mix_words"))).otherwise(F.col("text"))
+    return (
+        docs.join(taken, "doc_id").withColumn("_mix_words", F.explode("_mix_copies"))
+        .withColumn("text", cut).select(*docs.columns)
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
