@@ -56,7 +56,8 @@ class WordTokenizer:
         keys = keys.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.at]
         data = block.data.tobytes()
-        words = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts[at[new]], ends[at[new]], strict=True)]
+        bounds = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
+        words = [data[a:b].decode("utf-8", "replace") for a, b in bounds]
         for i, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             ids = found.ids
             self.at[keys[i]] = len(self.first)
