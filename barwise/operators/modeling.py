@@ -114,7 +114,7 @@ def walk_forward_direction_model(training: DataFrame, years: Sequence[int] | Non
         n_train, moments = _moments(train, cols)
         if not n_train:
             continue
-        model = _fit(_scaled(train, moments, cols), cols, reg)
+        model = _fit(_scaled(train, moments, cols), cols, reg, tol=1e-8)
         vec = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(_scaled(test, moments, cols))
         scored = model.transform(vec.withColumn("target_up", F.col("target_up").cast("double")))
         p = vector_to_array(F.col("probability"))[1]
