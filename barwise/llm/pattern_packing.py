@@ -16,6 +16,8 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from .staging import keep, parts_for, running_start
 from .text_arrays import TextBlock, slices
 
 PIECES = "row long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 4_000_000
+SLICE_BYTES = 4 << 20
 
 
 class WordTokenizer:
@@ -44,34 +47,46 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.at: dict[int, int] = {}
-        self.ids, self.first, self.count = array("I"), array("q"), array("q")
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.first, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
+        self.ids = array("I")
+
+    def learn(self, words: list[str], keys: np.ndarray) -> None:
+        """Encode new words; their keys ascend."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
+        first = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
+        self.ids.extend(chain.from_iterable(found))
+        at = np.searchsorted(self.known, keys)
+        self.known = np.insert(self.known, at, keys)
+        self.first, self.count = np.insert(self.first, at, first), np.insert(self.count, at, count)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and the number of ids of each text."""
         starts, ends, owners = block.words()
+        if not len(starts):
+            return np.zeros(0, dtype=np.uint32), np.zeros(len(block.starts), dtype=np.int64)
         keys, at, same = np.unique(block.keys(starts, ends), return_index=True, return_inverse=True)
-        if len(self.at) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self.clear()
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.at]
-        data = block.data.tobytes()
-        bounds = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
-        words = [data[a:b].decode("utf-8", "replace") for a, b in bounds]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            ids = found.ids
-            self.at[keys[i]] = len(self.first)
-            self.first.append(len(self.ids))
-            self.count.append(len(ids))
-            self.ids.extend(ids)
-        rows = np.fromiter(map(self.at.__getitem__, keys), dtype=np.int64, count=len(keys))[same]
-        counts = np.frombuffer(self.count, dtype=np.int64)[rows] if len(rows) else np.zeros(0, dtype=np.int64)
-        before = np.cumsum(counts) - counts
-        first = np.frombuffer(self.first, dtype=np.int64)[rows] if len(rows) else counts
+        new = np.append(self.known, ~keys[-1])[np.searchsorted(self.known, keys)] != keys
+        if new.any():
+            data = block.data.tobytes()
+            bounds = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
+            self.learn([data[a:b].decode("utf-8", "replace") for a, b in bounds], keys[new])
+        rows = np.searchsorted(self.known, keys)
+        counts, first = self.count[rows][same], self.first[rows][same]
+        before = np.cumsum(counts, dtype=np.int64) - counts
         ids = np.frombuffer(self.ids or b"", dtype=np.uint32)[np.repeat(first - before, counts) + np.arange(counts.sum())]
         return ids, np.bincount(owners, weights=counts, minlength=len(block.starts)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so later tasks find most words encoded."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFrame:
     """Pieces of at most `length` ids: row, piece, start, length, ids_crc32.
 
@@ -82,10 +97,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) ->
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
+        words = word_tokenizer(definition.value)
         for batch in batches:
             texts, rows = batch.column("text").to_pylist(), batch.column("row").to_pylist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE_BYTES):
                 ids, counts = words.encode(TextBlock(texts[a:b]))
                 found, at = [], 0
                 for row, count in zip(rows[a:b], counts.tolist(), strict=True):
