@@ -30,6 +30,7 @@ def strictly_above(x, y):
     y = F.col(y) if isinstance(y, str) else y
     return (x - y) > F.lit(TIE_TOLERANCE) * F.abs(y)
 
+
 def series_volatility_stats(vol: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Whole-history count, mean and sample deviation of ``volatility_abs`` per series."""
     return vol.groupBy(*keys).agg(
@@ -39,17 +40,19 @@ def series_volatility_stats(vol: DataFrame, keys: Sequence[str] = KEYS) -> DataF
     )
 
 
-def volatility_spikes(vol: DataFrame, k: float = 2.0, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
+def volatility_spikes(vol: DataFrame, k: float = 2.0, keys: Sequence[str] = KEYS, time: str = "date",
+                      others: Sequence[str] = ()) -> DataFrame:
     """Every row with ``is_spike``: range strictly above mean + k deviations of its series.
 
     The threshold uses the series' whole history, later days included, as
     intended. A one-row series has no deviation and no spike, and neither has a
-    constant range, whose float mean can land just below it.
+    constant range, whose float mean can land just below it. Columns named in
+    ``others`` are kept.
     """
     w = Window.partitionBy(*keys)
     x = F.col("volatility_abs")
     threshold = F.avg(x).over(w) + F.lit(k) * F.stddev_samp(x).over(w)
-    return vol.select(*keys, time, "volatility_abs",
+    return vol.select(*keys, time, *others, "volatility_abs",
                       F.coalesce(strictly_above(x, threshold), F.lit(False)).alias("is_spike"))
 
 

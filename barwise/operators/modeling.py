@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schema import FEATURE_COLUMNS
 
@@ -38,100 +40,123 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, keys: Sequ
     return df.filter(u < F.lit(float(fraction)))
 
 
-def _moments(train: DataFrame, cols: Sequence[str]):
-    """Row count, training means and population deviations of ``cols`` (one aggregate row)."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in cols:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    row = train.agg(*aggs).first()
-    return int(row["_n"]), {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 0.0)) for c in cols}
-
-
-def _standardise(train: DataFrame, cols: Sequence[str]):
-    return _moments(train, cols)[1]
+@dataclass
+class DirectionModel:
+    """Weights of standardised features, with the training means and deviations.
 
+    ``intercept`` is None where the training rows do not hold both labels.
+    """
 
-def _scaled(df: DataFrame, moments, cols):
-    out = []
-    for c in cols:
-        m, s = moments[c]
-        out.append(((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0)).alias(c))
-    return df.select(*[x for x in df.columns if x not in cols], *out)
+    moments: dict[str, tuple[float, float]]
+    weights: dict[str, float]
+    intercept: float | None
+
+    def probability(self) -> Column:
+        """Chance that the next row closes higher; null where any feature is null."""
+        if self.intercept is None:
+            return F.lit(None).cast("double")
+        score = F.lit(self.intercept)
+        for c, w in self.weights.items():
+            mean, deviation = self.moments[c]
+            score += F.lit(w) * (F.col(c) - F.lit(mean)) / F.lit(deviation or 1.0)
+        return 1 / (1 + F.exp(-score))
+
+
+def _year_moments(training: DataFrame, cols: Sequence[str]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Per calendar year: the year, its rows, and means and population variances of ``cols``."""
+    found = training.groupBy(F.year("date").alias("year")).agg(
+        F.count("*").alias("rows"), F.array(*map(F.avg, cols)).alias("means"),
+        F.array(*map(F.var_pop, cols)).alias("variances"))
+    return [(r.year, r.rows, np.array(r.means, float), np.array(r.variances, float)) for r in found.orderBy("year").collect()]
+
+
+def _pooled(years, cols: Sequence[str]) -> tuple[int, dict[str, tuple[float, float]]]:
+    """Row count, and mean and population deviation of each column over several years together."""
+    rows = sum(n for _, n, _, _ in years)
+    if not rows:
+        return 0, {c: (0.0, 0.0) for c in cols}
+    mean = sum(n * m for _, n, m, _ in years) / rows
+    variance = sum(n * (v + (m - mean) ** 2) for _, n, m, v in years) / rows
+    # A column that never changes can keep a variance of rounding errors alone.
+    variance[variance <= (1e-12 * mean) ** 2] = 0.0
+    return rows, {c: (float(m), float(v) ** 0.5) for c, m, v in zip(cols, mean, variance)}
+
+
+def fit_direction(train: DataFrame, moments: dict[str, tuple[float, float]], reg: float = 0.01, tol: float = 1e-12) -> DirectionModel:
+    """L2-regularised logistic model of ``target_up`` on features standardised by ``moments``.
+
+    The objective is the mean log-loss plus ``reg/2 * |w|^2``, the intercept
+    unpenalised. A constant feature gets weight 0.
+    """
+    if train.select("target_up").distinct().count() < 2:
+        return DirectionModel(moments, dict.fromkeys(moments, 0.0), None)
+    scaled = [((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0)).alias(c) for c, (m, s) in moments.items()]
+    rows = VectorAssembler(inputCols=list(moments), outputCol="features").transform(
+        train.select(F.col("target_up").cast("double").alias("label"), *scaled))
+    fitted = LogisticRegression(regParam=reg, standardization=False, maxIter=1000, tol=tol).fit(rows.select("features", "label"))
+    return DirectionModel(moments, dict(zip(moments, fitted.coefficients.toArray().tolist())), float(fitted.intercept))
 
 
-def _fit(train: DataFrame, cols, reg: float, max_iter: int = 1000, tol: float = 1e-12):
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(train)
-    lr = LogisticRegression(featuresCol="_x", labelCol="target_up", regParam=reg, elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    return lr.fit(vec.select("_x", F.col("target_up").cast("double").alias("target_up")))
+def fit_before(training: DataFrame, split: date, reg: float, cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DirectionModel:
+    """The direction model of all rows dated before ``split``."""
+    train = training.filter(F.col("date") < F.lit(split))
+    return fit_direction(train, _pooled(_year_moments(train, cols), cols)[1], reg)
 
 
 def fit_direction_logistic(spark: SparkSession, training: DataFrame, split: date = date(2022, 1, 1),
                            reg: float = 0.01, save_to: str | None = None,
                            cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
-    """L2-regularised logistic model of ``target_up`` on rows dated before ``split``.
+    """Coefficients of the direction model of rows dated before ``split``.
 
-    Features are standardised by their training mean and population deviation
-    (a constant feature gets weight 0); the objective is the mean log-loss plus
-    ``reg/2 * |w|^2`` with the intercept unpenalised. Returns one row per
-    feature plus ``(intercept)``; with ``save_to`` the model and its
-    parameters (split, reg, feature moments) are saved there.
+    One row per feature plus ``(intercept)``. With ``save_to`` the model (split,
+    reg, feature moments and coefficients) is saved there as JSON. Training rows
+    with one label only give weights of 0 and a null intercept.
     """
-    train = training.filter(F.col("date") < F.lit(split))
-    moments = _standardise(train, cols)
-    model = _fit(_scaled(train, moments, cols), cols, reg)
-    coef = model.coefficients.toArray().tolist()
-    rows = [(c, float(w)) for c, w in zip(cols, coef)] + [("(intercept)", float(model.intercept))]
+    model = fit_before(training, split, reg, cols)
     if save_to:
-        model.write().overwrite().save(f"{save_to}/model")
-        meta = {"split": split.isoformat(), "lambda": reg, "features": list(cols),
-                "moments": {c: list(v) for c, v in moments.items()}}
-        spark.createDataFrame([(json.dumps(meta),)], "params string").write.mode("overwrite").text(
-            f"{save_to}/params")
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+        saved = {"split": split.isoformat(), "lambda": reg, **asdict(model)}
+        spark.createDataFrame([(json.dumps(saved),)], "params string").write.mode("overwrite").text(save_to)
+    return spark.createDataFrame([*model.weights.items(), ("(intercept)", model.intercept)], "term string, coefficient double")
+
+
+def score_latest_direction(training: DataFrame, latest: DataFrame, split: date = date(2022, 1, 1), reg: float = 0.01) -> DataFrame:
+    """Chance that each symbol's next row closes higher, from its newest indicator row: ``p_up``.
+
+    Null where the row lacks a feature, or where the training rows do not hold
+    both labels. A row's date shows how old its score is.
+    """
+    return latest.select("symbol", "date", fit_before(training, split, reg).probability().alias("p_up"))
 
 
 def walk_forward_direction_model(training: DataFrame, years: Sequence[int] | None = None, reg: float = 0.01,
-                                 cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
+                                 cols: Sequence[str] = tuple(MODEL_FEATURES), parallelism: int = 4) -> DataFrame:
     """Retrain each year on all earlier rows and score that year's rows out of sample.
 
-    For each test year: standardise on the training rows, fit the logistic
-    model, score the year's rows. Returns one row per test year with the
-    train/test sizes, accuracy, mean log-loss, base rate and the share
-    predicted up. ``years`` defaults to every year with rows but the first, which
-    has nothing to learn from.
+    Returns one row per test year with the train and test sizes, accuracy, mean
+    log-loss, base rate and the share predicted up. ``years`` defaults to every
+    year with rows but the first, which has nothing to learn from. Years whose
+    earlier rows hold one label only have null scores. Up to ``parallelism``
+    models are fitted at a time.
     """
-    if years is None:
-        found = training.select(F.year("date").alias("y")).distinct().orderBy("y").collect()
-        years = [r.y for r in found][1:]
-    training = training.persist()
-    results = []
-    for y in years:
-        start, end = date(y, 1, 1), date(y + 1, 1, 1)
-        train = training.filter(F.col("date") < F.lit(start))
-        test = training.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-        n_train, moments = _moments(train, cols)
-        if not n_train:
-            continue
-        model = _fit(_scaled(train, moments, cols), cols, reg, tol=1e-8)
-        vec = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(_scaled(test, moments, cols))
-        scored = model.transform(vec.withColumn("target_up", F.col("target_up").cast("double")))
-        p = vector_to_array(F.col("probability"))[1]
-        clipped = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
-        ll = -(F.col("target_up") * F.log(clipped) + (1 - F.col("target_up")) * F.log(1 - clipped))
-        m = scored.select(
-            F.lit(y).alias("test_year"), F.lit(n_train).cast("long").alias("train_rows"),
-            (F.col("prediction") == F.col("target_up")).cast("double").alias("_hit"), ll.alias("_ll"),
-            F.col("target_up").alias("_y"), F.col("prediction").alias("_pred"),
-        ).groupBy("test_year", "train_rows").agg(
-            F.count(F.lit(1)).alias("test_rows"), F.avg("_hit").alias("accuracy"),
-            F.avg("_ll").alias("log_loss"), F.avg("_y").alias("up_share"), F.avg("_pred").alias("predicted_up_share"),
-        )
-        results.append(m)
-    if not results:
+    training = training.select("date", "target_up", *cols).persist()
+    found = _year_moments(training, cols)
+    years = [y for y, *_ in found[1:]] if years is None else list(years)
+
+    def fit(year: int) -> tuple[int, int, DirectionModel]:
+        rows, moments = _pooled([x for x in found if x[0] < year], cols)
+        return year, rows, fit_direction(training.filter(F.col("date") < F.lit(date(year, 1, 1))), moments, reg, tol=1e-8)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        models = list(pool.map(fit, [y for y in years if any(x[0] < y for x in found)]))
+    if not models:
         raise ValueError("no year has earlier rows to learn from")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    up = F.col("target_up").cast("double")
+    p = F.least(F.greatest("_p", F.lit(1e-15)), F.lit(1 - 1e-15))
+    predicted = (F.col("_p") > 0.5).cast("double")
+    scored = [training.filter(F.year("date") == year).select(
+        F.lit(year).alias("test_year"), F.lit(rows).cast("long").alias("train_rows"), "target_up", model.probability().alias("_p"))
+        for year, rows, model in models]
+    return reduce(DataFrame.union, scored).groupBy("test_year", "train_rows").agg(
+        F.count("*").alias("test_rows"), F.avg((predicted == up).cast("double")).alias("accuracy"),
+        F.avg(-(up * F.log(p) + (1 - up) * F.log(1 - p))).alias("log_loss"), F.avg(up).alias("up_share"),
+        F.avg(predicted).alias("predicted_up_share"))

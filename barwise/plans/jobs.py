@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import run_dir
 from ..functions.calendar import utc_date
 from ..operators import aggregations as agg
-from ..operators import audits, cleaning, indicators, modeling
+from ..operators import audits, cleaning, indicators, modeling, signals
 from ..operators.indicators import create_training_set, engineer_features
 from ..schema import TRAINING_COLUMNS, feature_schema
 from ..sources import stages
@@ -144,6 +144,13 @@ def build_chart_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.tagged_union(pipeline.chart_tables(saved), "chart", pipeline.CHART_UNION_SCHEMA)
 
 
+def import_vendor_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Clean bars from vendors' CSV files under ``csv_path``; the raw stage is written first."""
+    p = paths(spark, csv_path.replace("*", ""))
+    stages.write_stage(ingest_raw_bars(stages.read_feed_csv(spark, csv_path)), p.raw)
+    return cleaning.clean_bars(raw_lines(stages.read_stage(spark, p.raw)))
+
+
 # ---- cleaning steps and audits -----------------------------------------------------
 
 def normalize_bar_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +350,29 @@ def approx_traded_symbols_per_day_job(spark, data_dir):
     return agg.approx_traded_symbols_per_day(grid(spark, data_dir))
 
 
+# ---- studies of clean bars ---------------------------------------------------------------
+
+def adjusted_close_breaks_job(spark, data_dir, min_change: float = 0.001):
+    return signals.adjusted_close_breaks(clean(spark, data_dir), min_change)
+
+
+def rolling_volatility_regime_job(spark, data_dir, n: int = 20):
+    return signals.rolling_volatility_regime(clean(spark, data_dir), n)
+
+
+def volume_calendar_profile_job(spark, data_dir):
+    return signals.volume_calendar_profile(clean(spark, data_dir))
+
+
+def explain_spike_days_job(spark, data_dir):
+    inst = read_instruments(spark, table_path(data_dir, "instruments"))
+    return signals.explain_spike_days(clean(spark, data_dir), inst)
+
+
+def backtest_crossover_signals_job(spark, data_dir):
+    return signals.backtest_crossover_signals(features(spark, data_dir))
+
+
 # ---- training-table consumers ----------------------------------------------------------
 
 def sample_training_rows_job(spark, data_dir, fraction: float = 0.1, seed: int = 42):
@@ -357,6 +387,15 @@ def fit_direction_logistic_job(spark, data_dir, split: date = date(2022, 1, 1),
     return modeling.fit_direction_logistic(spark, train, split, reg, save_to=f"{p.root}/models/direction_logistic")
 
 
+def score_latest_direction_job(spark, data_dir, split: date = date(2022, 1, 1), reg: float = 0.01):
+    """Every symbol's newest indicator row, scored by the direction model of rows before ``split``."""
+    p = paths(spark, data_dir)
+    stages.write_stage(features(spark, data_dir), p.indicators)
+    rows = stages.read_stage(spark, p.indicators, feature_schema())
+    train = create_training_set(rows).select(*TRAINING_COLUMNS)
+    return modeling.score_latest_direction(train, agg.latest_rows(rows), split, reg)
+
+
 def walk_forward_direction_model_job(spark, data_dir, reg: float = 0.01):
     """Every year that has earlier rows, scored by a model of those rows."""
     p = paths(spark, data_dir)
@@ -365,7 +404,6 @@ def walk_forward_direction_model_job(spark, data_dir, reg: float = 0.01):
     return modeling.walk_forward_direction_model(train, reg=reg)
 
 
-
 # ---- incremental upkeep ----------------------------------------------------------------
 
 def _utc(ts: str):
@@ -427,3 +465,18 @@ def replay_daily_refreshes_job(spark, data_dir, first_day: str = "2026-11-26", l
     days = [r[0] for r in rest.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
     replay_days(spark, tables, rest, days)
     return tables.indicators.read(spark)
+
+
+def withdraw_faulty_files_job(spark, data_dir, files: tuple[int, ...] | None = None):
+    """Indicator table after taking ``files`` back out, by default those with a wrong line count."""
+    from .refresh import IndicatorTables, build_from_history, withdraw_files
+
+    if files is None:
+        counts = audits.reconcile_file_row_counts(read_bar_files(spark, table_path(data_dir, "bar_files")), feed(spark, data_dir))
+        faulty = counts.where("status = 'count_mismatch'").select("file_id")
+    else:
+        faulty = spark.createDataFrame([(int(f),) for f in files], "file_id long")
+    tables = IndicatorTables(f"{run_dir(spark, data_dir)}/incremental/withdraw")
+    build_from_history(spark, tables, typed(spark, data_dir))
+    withdraw_files(spark, tables, typed(spark, data_dir), faulty)
+    return tables.indicators.read(spark)

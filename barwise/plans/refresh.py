@@ -56,6 +56,7 @@ class IndicatorTables:
 
     def __post_init__(self):
         self.first_lines = RevisionStore(f"{self.root}/first_lines")
+        self.withdrawn = f"{self.root}/withdrawn"
         self.indicators = BucketedTable(f"{self.root}/indicators", feature_schema())
         self.training = BucketedTable(f"{self.root}/final_features", feature_schema(True))
         self.views = {v: BucketedTable(f"{self.root}/views/{v}", VIEW_SCHEMAS[v]) for v in VIEW_SCHEMAS}
@@ -95,12 +96,18 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
     """
     new_lines = new_lines.select(*LINE_COLUMNS)
     t = tables
-    touched = new_lines.select("symbol").distinct()
+    touched = new_lines.select("symbol").distinct().persist()
     buckets = t.first_lines.touched_buckets(touched)
     if not buckets:
         return
     current = t.first_lines.read(spark, buckets) if t.first_lines.exists(spark) else None
     t.first_lines.replace_buckets(spark, merge_latest(current, new_lines, latest=False), buckets)
+    _recompute(spark, t, touched, buckets)
+    touched.unpersist()
+
+
+def _recompute(spark: SparkSession, t: IndicatorTables, touched: DataFrame, buckets: list[int]) -> None:
+    """Bring every table in line with the kept first lines of the touched symbols."""
     history = t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi")
     t.indicators.replace_keys(spark, engineer_features(clean_bars(history)), touched, buckets)
     feats = t.indicators.read(spark, buckets).join(touched, "symbol", "left_semi")
@@ -108,6 +115,28 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
         _targets(t)[name].replace_keys(spark, df, touched, buckets)
 
 
+def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFrame, files: DataFrame) -> None:
+    """Make every table stand as if ``files`` (file_id) had never been delivered.
+
+    ``lines`` holds all typed lines delivered so far, since a later line can take
+    the place of a withdrawn one. Withdrawn files are remembered beside the
+    tables, so several calls add up whatever their order, and a call that was
+    stopped can be repeated. Only symbols with lines in these files are
+    recomputed.
+    """
+    t = tables
+    files.select(F.col("file_id").cast("long")).distinct().write.mode("append").parquet(t.withdrawn)
+    gone = spark.read.parquet(t.withdrawn).distinct()
+    lines = lines.select(*LINE_COLUMNS)
+    touched = lines.join(files, "file_id", "left_semi").select("symbol").distinct().persist()
+    buckets = t.first_lines.touched_buckets(touched)
+    if buckets:
+        left = lines.join(touched, "symbol", "left_semi").join(gone, "file_id", "left_anti")
+        t.first_lines.replace_keys(spark, merge_latest(None, left, latest=False), touched, buckets)
+        _recompute(spark, t, touched, buckets)
+    touched.unpersist()
+
+
 def utc_day_bounds(day) -> tuple:
     """Start and end instants of a UTC calendar day, as timezone-aware datetimes."""
     from datetime import datetime, timedelta, timezone

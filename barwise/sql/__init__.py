@@ -507,7 +507,95 @@ LEFT JOIN exchanges e ON e.exchange_code = i.exchange_code
 GROUP BY i.exchange_code, e.currency, date_trunc('week', c.date)
 """)
 
+ADJUSTED_CLOSE_BREAKS = _with(CLEAN_BARS_CTE, """
+SELECT symbol, date, previous_date, previous_ratio, ratio,
+       CASE WHEN previous_ratio <> 0 THEN ratio / previous_ratio END AS factor
+FROM (
+    SELECT symbol, date, ratio, lag(date) OVER w AS previous_date, lag(ratio) OVER w AS previous_ratio
+    FROM (SELECT symbol, date, adj_close / close AS ratio FROM clean WHERE adj_close IS NOT NULL AND close <> 0) ratios
+    WINDOW w AS (PARTITION BY symbol ORDER BY date)
+) steps
+WHERE abs(ratio - previous_ratio) > 0.001 * abs(previous_ratio)
+""")
+
+ROLLING_VOLATILITY_REGIME = _with(CLEAN_WITH_CHANGE, """
+SELECT symbol, date, volatility,
+       CASE WHEN volatility IS NOT NULL
+            THEN cume_dist() OVER (PARTITION BY symbol, volatility IS NULL ORDER BY round(volatility, 10)) END AS percentile
+FROM (
+    SELECT symbol, date, CASE WHEN count(r) OVER w = 20 THEN stddev_samp(r) OVER w END AS volatility
+    FROM (SELECT symbol, date, CASE WHEN close > 0 AND prev_close > 0 THEN ln(close / prev_close) END AS r FROM series) returns
+    WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+) rolling
+""")
+
+VOLUME_CALENDAR_PROFILE = _with(CLEAN_BARS_CTE, """
+SELECT symbol, pattern, bucket, count(*) AS days, avg(volume) AS volume_mean, avg(volume) / min(mean) AS relative_volume
+FROM (
+    SELECT symbol, volume, avg(volume) OVER (PARTITION BY symbol) AS mean, 'month_end' AS pattern,
+           CAST(len(list_filter(range(1, CAST(last_day(date) - date AS BIGINT) + 1),
+                                lambda i: isodow(date + CAST(i AS INTEGER)) <= 5)) AS INTEGER) AS bucket
+    FROM clean WHERE volume > 0
+    UNION ALL
+    SELECT symbol, volume, avg(volume) OVER (PARTITION BY symbol), 'weekday', CAST(isodow(date) - 1 AS INTEGER)
+    FROM clean WHERE volume > 0
+) days
+GROUP BY symbol, pattern, bucket
+""")
+
+EXPLAIN_SPIKE_DAYS = _with(SPIKE_INPUTS, """,
+days AS (
+    SELECT s.*, i.sector FROM spikes s
+    JOIN clean c ON c.symbol = s.symbol AND c.date = s.date AND c.volume > 0
+    LEFT JOIN instruments i ON i.symbol = s.symbol
+)
+SELECT d.symbol, d.date, d.volatility_abs, count(p.symbol) AS peers, count(*) FILTER (WHERE p.is_spike) AS spiking_peers,
+       d.sector,
+       CASE WHEN d.sector IS NOT NULL THEN count(*) FILTER (WHERE p.sector = d.sector) END AS sector_peers,
+       CASE WHEN d.sector IS NOT NULL THEN count(*) FILTER (WHERE p.sector = d.sector AND p.is_spike) END AS spiking_sector_peers
+FROM days d LEFT JOIN days p ON p.date = d.date AND p.symbol <> d.symbol
+WHERE d.is_spike
+GROUP BY d.symbol, d.date, d.volatility_abs, d.sector
+""")
+
+BACKTEST_CROSSOVER_SIGNALS = _with(TREND_INPUTS, """,
+crossovers AS (
+    SELECT symbol, date, above FROM (
+        SELECT symbol, date, close - ma_close_30d > 1e-12 * abs(ma_close_30d) AS above,
+               lag(close - ma_close_30d > 1e-12 * abs(ma_close_30d)) OVER (PARTITION BY symbol ORDER BY date) AS was_above
+        FROM trend
+    ) flagged WHERE above <> was_above
+),
+traded AS (SELECT symbol, date, close FROM clean WHERE volume > 0),
+ends AS (SELECT symbol, arg_max(close, date) AS last_close FROM traded GROUP BY symbol),
+acted AS (
+    SELECT c.symbol, c.above, t.close AS price, lead(t.close) OVER (PARTITION BY c.symbol ORDER BY c.date) AS next_price
+    FROM crossovers c ASOF JOIN traded t ON t.symbol = c.symbol AND c.date <= t.date
+),
+trades AS (SELECT symbol, price, coalesce(next_price, last_close) AS sale FROM acted JOIN ends USING (symbol) WHERE above),
+results AS (
+    SELECT symbol, count(*) AS trades, count(*) FILTER (WHERE sale > price) AS wins,
+           CASE WHEN count(*) FILTER (WHERE price = 0) = 0 THEN product(sale / price) END AS growth
+    FROM trades GROUP BY symbol
+),
+starts AS (
+    SELECT s.symbol, t.close AS first_close
+    FROM (SELECT symbol, min(date) AS date FROM trend GROUP BY symbol) s
+    ASOF JOIN traded t ON t.symbol = s.symbol AND s.date <= t.date
+)
+SELECT s.symbol, coalesce(r.trades, 0) AS trades, coalesce(r.wins, 0) AS wins,
+       CASE WHEN r.symbol IS NULL THEN 1.0 ELSE r.growth END AS strategy_growth,
+       CASE WHEN f.first_close <> 0 THEN e.last_close / f.first_close END AS hold_growth
+FROM (SELECT DISTINCT symbol FROM trend) s
+LEFT JOIN results r USING (symbol) LEFT JOIN starts f USING (symbol) LEFT JOIN ends e USING (symbol)
+""")
+
 _BY_JOB = {
+    "adjusted_close_breaks": ADJUSTED_CLOSE_BREAKS,
+    "rolling_volatility_regime": ROLLING_VOLATILITY_REGIME,
+    "volume_calendar_profile": VOLUME_CALENDAR_PROFILE,
+    "explain_spike_days": EXPLAIN_SPIKE_DAYS,
+    "backtest_crossover_signals": BACKTEST_CROSSOVER_SIGNALS,
     "normalize_bar_types": NORMALIZE_BAR_TYPES,
     "ingest_raw_bars": INGEST_RAW_BARS,
     "dedupe_first_per_date": DEDUPE_FIRST_PER_DATE,

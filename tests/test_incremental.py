@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwise.operators.cleaning import clean_bars
 from barwise.operators.indicators import engineer_features
 from barwise.plans import jobs
-from barwise.plans.refresh import RevisionStore
+from barwise.plans.refresh import IndicatorTables, RevisionStore, build_from_history, withdraw_files
 from test_oracle_sql import assert_same_rows
 
 
@@ -59,3 +59,14 @@ def test_day_without_lines_changes_nothing(spark, odd_dir, day):
     else:
         upto = jobs.lines(spark, odd_dir).filter(F.col("received_at") < F.lit(datetime(2026, 11, 30, tzinfo=timezone.utc)))
         _same(b, engineer_features(clean_bars(upto)), "replay")
+
+
+def test_withdrawn_files_leave_no_trace(spark, odd_dir, tmp_path):
+    lines = jobs.typed(spark, odd_dir)
+    files = [r.file_id for r in lines.groupBy("file_id").count().orderBy(F.desc("count"), "file_id").limit(2).collect()]
+    tables = IndicatorTables(str(tmp_path / "tables"))
+    build_from_history(spark, tables, lines)
+    for file in files:
+        withdraw_files(spark, tables, lines, spark.createDataFrame([(file,)], "file_id long"))
+    left = lines.where(~F.col("file_id").isin(files))
+    _same(tables.indicators.read(spark), engineer_features(clean_bars(left)), "withdraw_files")
