@@ -11,7 +11,7 @@ order-independent, so late lines for old dates need no special case.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from ..operators.aggregations import daily_trend, monthly_summary, volatility_sp
 from ..operators.cleaning import clean_bars
 from ..operators.indicators import create_training_set, engineer_features, volatility_columns
 from ..schema import LINE_COLUMNS, TRAINING_COLUMNS, VIEW_SCHEMAS, feature_schema
-from .store import BucketedTable, merge_latest
+from .store import BUCKET, BucketedTable, bucket_of, merge_latest
 
 LINE_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
@@ -33,19 +33,24 @@ LINE_SCHEMA = T.StructType(
 
 
 class RevisionStore(BucketedTable):
-    """Latest delivered version of each (symbol, date) bar, merged in place."""
+    """One delivered version of each (symbol, date) bar: the latest, or the first with ``latest=False``.
 
-    def __init__(self, path: str):
+    A merge only adds files, and readers pick the version, so a merge that stops
+    half-way loses nothing and repeating it changes nothing. To join the files
+    of many merges, ``rebuild`` a store in a new folder from this one.
+    """
+
+    def __init__(self, path: str, latest: bool = True):
         super().__init__(path, LINE_SCHEMA)
+        self.latest = latest
+
+    def merge(self, spark: SparkSession, batch: DataFrame) -> None:
+        """Fold a batch of typed lines in."""
+        rows = merge_latest(None, batch.select(*LINE_COLUMNS), latest=self.latest)
+        self._with_bucket(rows).write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
-    def merge(self, spark: SparkSession, batch: DataFrame, latest: bool = True) -> None:
-        """Fold a batch of typed lines in; only the buckets of its symbols are rewritten."""
-        batch = batch.select(*LINE_COLUMNS)
-        buckets = self.touched_buckets(batch.select("symbol"))
-        if not buckets:
-            return
-        current = self.read(spark, buckets) if self.exists(spark) else None
-        self.replace_buckets(spark, merge_latest(current, batch, latest=latest), buckets)
+    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
+        return merge_latest(None, super().read(spark, buckets), latest=self.latest)
 
 
 @dataclass
@@ -55,7 +60,7 @@ class IndicatorTables:
     root: str
 
     def __post_init__(self):
-        self.first_lines = RevisionStore(f"{self.root}/first_lines")
+        self.first_lines = RevisionStore(f"{self.root}/first_lines", latest=False)
         self.withdrawn = f"{self.root}/withdrawn"
         self.indicators = BucketedTable(f"{self.root}/indicators", feature_schema())
         self.training = BucketedTable(f"{self.root}/final_features", feature_schema(True))
@@ -100,8 +105,7 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
     buckets = t.first_lines.touched_buckets(touched)
     if not buckets:
         return
-    current = t.first_lines.read(spark, buckets) if t.first_lines.exists(spark) else None
-    t.first_lines.replace_buckets(spark, merge_latest(current, new_lines, latest=False), buckets)
+    t.first_lines.merge(spark, new_lines)
     _recompute(spark, t, touched, buckets)
     touched.unpersist()
 
@@ -131,8 +135,8 @@ def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFram
     touched = lines.join(files, "file_id", "left_semi").select("symbol").distinct().persist()
     buckets = t.first_lines.touched_buckets(touched)
     if buckets:
-        left = lines.join(touched, "symbol", "left_semi").join(gone, "file_id", "left_anti")
-        t.first_lines.replace_keys(spark, merge_latest(None, left, latest=False), touched, buckets)
+        left = lines.where(bucket_of().isin(buckets)).join(gone, "file_id", "left_anti")
+        t.first_lines.replace_buckets(spark, merge_latest(None, left, latest=False), buckets)
         _recompute(spark, t, touched, buckets)
     touched.unpersist()
 

@@ -12,7 +12,7 @@ from ..operators import aggregations as agg
 from ..operators.cleaning import clean_bars, rejection_reason
 from ..operators.indicators import engineer_features, volatility_columns
 from ..plans.refresh import LINE_SCHEMA, RevisionStore
-from ..plans.store import BucketedTable, merge_latest
+from ..plans.store import BucketedTable
 from ..schema import FEED_SCHEMA, LINE_COLUMNS, feature_schema
 from ..sources.feed import normalize_bar_types
 
@@ -35,9 +35,15 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     """Run ``handler(batch, batch_id)`` per micro-batch with progress in ``checkpoint``.
 
     With ``available_now`` the query drains what has landed and stops;
-    otherwise it keeps running and the caller manages it.
+    otherwise it keeps running and the caller manages it. Handlers read a batch
+    several times, so it is kept while they run.
     """
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        handler(batch, batch_id)
+        batch.unpersist()
+
+    w = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -54,7 +60,7 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 def upsert_handler(spark: SparkSession, store: RevisionStore):
     """Merge each batch into the latest-version store (latest arrival wins per key)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(spark, batch.select(*LINE_COLUMNS), latest=True)
+        store.merge(spark, batch)
     return handle
 
 
@@ -80,8 +86,7 @@ class SymbolRecompute:
         buckets = store.touched_buckets(touched)
         if not buckets:
             return
-        current = store.read(spark, buckets) if store.exists(spark) else None
-        store.replace_buckets(spark, merge_latest(current, batch, latest=False), buckets)
+        store.merge(spark, batch)
         clean = clean_bars(store.read(spark, buckets).join(touched, "symbol", "left_semi"))
         for table, derive in self.targets.values():
             table.replace_keys(spark, derive(clean), touched, buckets)
@@ -124,7 +129,7 @@ DERIVED = {
 
 def recompute_tables(state_dir: str, names: list[str]) -> tuple[RevisionStore, dict]:
     """The first-line store and the named derived tables kept under ``state_dir``."""
-    first = RevisionStore(f"{state_dir}/first_lines")
+    first = RevisionStore(f"{state_dir}/first_lines", latest=False)
     targets = {n: (BucketedTable(f"{state_dir}/{n}", DERIVED[n][0]), DERIVED[n][1]) for n in names}
     return first, targets
 
@@ -167,8 +172,7 @@ class QuarantineRouter:
         (out.select(*QUARANTINE_SCHEMA.fieldNames(), F.lit(int(batch_id)).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self.path))
-        current = store.read(spark, buckets) if store.exists(spark) else None
-        store.replace_buckets(spark, merge_latest(current, batch, latest=False), buckets)
+        store.merge(spark, batch)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,8 @@ from barwise.operators.cleaning import clean_bars
 from barwise.operators.indicators import engineer_features
 from barwise.plans import jobs
 from barwise.plans.refresh import IndicatorTables, RevisionStore, build_from_history, withdraw_files
+from barwise.sources.feed import read_bar_feed
+from barwise.streaming.jobs import SymbolRecompute, bar_line_stream, recompute_tables, run_batches
 from test_oracle_sql import assert_same_rows
 
 
@@ -39,10 +41,10 @@ def test_merging_a_batch_again_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_first_line_store_in_any_split(spark, odd_dir, tmp_path):
     lines = jobs.lines(spark, odd_dir)
-    store = RevisionStore(str(tmp_path / "first"))
+    store = RevisionStore(str(tmp_path / "first"), latest=False)
     cut = F.lit(datetime(2024, 6, 1, tzinfo=timezone.utc))
-    store.merge(spark, lines.filter(F.col("received_at") >= cut), latest=False)
-    store.merge(spark, lines.filter(F.col("received_at") < cut), latest=False)
+    store.merge(spark, lines.filter(F.col("received_at") >= cut))
+    store.merge(spark, lines.filter(F.col("received_at") < cut))
     want = jobs.dedupe_first_per_date_job(spark, odd_dir).select(*store.read(spark).columns)
     _same(store.read(spark), want, "first lines")
 
@@ -70,3 +72,14 @@ def test_withdrawn_files_leave_no_trace(spark, odd_dir, tmp_path):
         withdraw_files(spark, tables, lines, spark.createDataFrame([(file,)], "file_id long"))
     left = lines.where(~F.col("file_id").isin(files))
     _same(tables.indicators.read(spark), engineer_features(clean_bars(left)), "withdraw_files")
+
+
+def test_stream_goes_on_after_a_stop(spark, odd_dir, tmp_path):
+    """Files land one at a time; each time a new run continues from the same progress folder."""
+    feed = read_bar_feed(spark, f"{odd_dir}/bar_feed.parquet")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for part in range(3):
+        feed.where(F.pmod(F.xxhash64("file_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(landing)
+        first, targets = recompute_tables(state, ["spike_days"])
+        run_batches(bar_line_stream(spark, landing), SymbolRecompute(spark, first, targets), f"{state}/progress")
+    _same(targets["spike_days"][0].read(spark), jobs.spike_days_job(spark, odd_dir), "spike_days")
