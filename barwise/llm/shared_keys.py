@@ -11,6 +11,7 @@ may come back too. Callers treat the result as a filter and test what is left.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from .text_arrays import slices
 
 SLICE_BYTES = 2 << 20
 FRAGMENT_BYTES = 16 << 20
+HELD_COUNTS = 2_000_000
 KeysOf = Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]
 
 
@@ -41,6 +43,31 @@ def _by_document(documents: np.ndarray, keys: np.ndarray, only_count: bool) -> t
     return ids, [x.tobytes() for x in np.split(packed, first[1:])] if len(ids) else []
 
 
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each fragment, from batches sorted by fragment."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cuts = np.flatnonzero(np.diff(batch.column("fragment").to_numpy())) + 1
+        for a, b in pairwise([0, *cuts.tolist(), len(batch)]):
+            part = batch.slice(a, b - a)
+            if held and held[0].column("fragment")[0] != part.column("fragment")[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _summed(counts: list[pa.Table]) -> pa.RecordBatch:
+    """Each document once, with its counts added up."""
+    table = pa.concat_tables(counts)
+    ids, same = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
+    shared = np.bincount(same, weights=table["shared"].to_numpy(), minlength=len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(shared.astype(np.int64))], names=["doc_id", "shared"])
+
+
 def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bool = False) -> DataFrame:
     """Per document: doc_id, and in `keys` packed short keys that another document has as well.
 
@@ -49,7 +76,8 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
     several rows, one for each fragment; without shared keys it has none.
     Keys found twice in one batch are settled there and leave it once, so a key
     that a third of all documents hold sends one entry for each batch. With
-    `only_count`, `shared` has their number instead.
+    `only_count`, `shared` has their number instead, added up over all fragments
+    that a task meets, so more fragments do not mean more rows.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +108,7 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
                     names=["fragment", "doc_id", "keys", "settled", "documents"],
                 )
 
-    def meet(key: tuple, table: pa.Table) -> pa.Table:
+    def meet(fragment: int, table: pa.Table) -> pa.Table:
         known = table.filter(table["doc_id"].is_valid())
         found: list[tuple] = []
         keys, documents = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
@@ -97,7 +125,7 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
         same = np.zeros(len(keys) + 1, dtype=bool)
         same[1:-1] = keys[1:] == keys[:-1]
         shared = (same[1:] | same[:-1]) & alone
-        ids, packed = _by_document(documents[shared], keys[shared].astype(np.uint64) | np.uint64(key[0].as_py() << 32), only_count)
+        ids, packed = _by_document(documents[shared], keys[shared].astype(np.uint64) | np.uint64(fragment << 32), only_count)
         ids = np.concatenate([ids, known["doc_id"].to_numpy()])
         packed += known["keys"].to_pylist()
         if only_count:
@@ -106,8 +134,21 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
             return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(shared.astype(np.int64))})
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "keys": pa.array(packed, pa.binary())})
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for table in _fragments(batches):
+            held.append(meet(table["fragment"][0].as_py(), table))
+            if sum(map(len, held)) > HELD_COUNTS:
+                yield _summed(held)
+                held = []
+        if held:
+            yield _summed(held)
+
     sent = docs.mapInArrow(send, "fragment int, doc_id long, keys binary, settled binary, documents binary")
-    return sent.groupBy("fragment").applyInArrow(meet, "doc_id long, shared long" if only_count else "doc_id long, keys binary")
+    if only_count:
+        return sent.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(tally, "doc_id long, shared long")
+    return sent.groupBy("fragment").applyInArrow(
+        lambda key, table: meet(key[0].as_py(), table), "doc_id long, keys binary")
 
 
 def text_bytes(docs: DataFrame) -> int:
