@@ -22,7 +22,7 @@ from ..operators.aggregations import daily_trend, monthly_summary, volatility_sp
 from ..operators.cleaning import clean_bars
 from ..operators.indicators import create_training_set, engineer_features, volatility_columns
 from ..schema import LINE_COLUMNS, TRAINING_COLUMNS, VIEW_SCHEMAS, feature_schema
-from .store import BUCKET, BucketedTable, bucket_of, merge_latest
+from .store import BUCKET, BucketedTable, SymbolTable, bucket_of, merge_latest
 
 LINE_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
@@ -55,16 +55,16 @@ class RevisionStore(BucketedTable):
 
 @dataclass
 class IndicatorTables:
-    """The bucketed tables a refresh keeps current under one folder."""
+    """The tables a refresh keeps current under one folder."""
 
     root: str
 
     def __post_init__(self):
         self.first_lines = RevisionStore(f"{self.root}/first_lines", latest=False)
         self.withdrawn = f"{self.root}/withdrawn"
-        self.indicators = BucketedTable(f"{self.root}/indicators", feature_schema())
-        self.training = BucketedTable(f"{self.root}/final_features", feature_schema(True))
-        self.views = {v: BucketedTable(f"{self.root}/views/{v}", VIEW_SCHEMAS[v]) for v in VIEW_SCHEMAS}
+        self.indicators = SymbolTable(f"{self.root}/indicators", feature_schema())
+        self.training = SymbolTable(f"{self.root}/final_features", feature_schema(True))
+        self.views = {v: SymbolTable(f"{self.root}/views/{v}", VIEW_SCHEMAS[v]) for v in VIEW_SCHEMAS}
 
 
 def views_and_training(feats: DataFrame) -> dict[str, DataFrame]:
@@ -78,7 +78,7 @@ def views_and_training(feats: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _targets(t: IndicatorTables) -> dict[str, BucketedTable]:
+def _targets(t: IndicatorTables) -> dict[str, SymbolTable]:
     return {"final_features": t.training, **t.views}
 
 
@@ -86,10 +86,8 @@ def build_from_history(spark: SparkSession, tables: IndicatorTables, history_lin
     """Initial full build of all tables from typed history lines."""
     t = tables
     t.first_lines.rebuild(spark, merge_latest(None, history_lines.select(*LINE_COLUMNS), latest=False))
-    t.indicators.rebuild(spark, engineer_features(clean_bars(t.first_lines.read(spark))))
-    feats = t.indicators.read(spark)
-    for name, df in views_and_training(feats).items():
-        _targets(t)[name].rebuild(spark, df)
+    history = t.first_lines.read(spark)
+    _recompute(spark, t, history, history.select("symbol"))
 
 
 def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame) -> None:
@@ -106,17 +104,15 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
     if not buckets:
         return
     t.first_lines.merge(spark, new_lines)
-    _recompute(spark, t, touched, buckets)
+    _recompute(spark, t, t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi"), touched)
     touched.unpersist()
 
 
-def _recompute(spark: SparkSession, t: IndicatorTables, touched: DataFrame, buckets: list[int]) -> None:
-    """Bring every table in line with the kept first lines of the touched symbols."""
-    history = t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi")
-    t.indicators.replace_keys(spark, engineer_features(clean_bars(history)), touched, buckets)
-    feats = t.indicators.read(spark, buckets).join(touched, "symbol", "left_semi")
+def _recompute(spark: SparkSession, t: IndicatorTables, history: DataFrame, symbols: DataFrame) -> None:
+    """Derive every table's rows of ``symbols`` from their whole ``history`` of first lines."""
+    feats = t.indicators.replace(spark, engineer_features(clean_bars(history)), symbols)
     for name, df in views_and_training(feats).items():
-        _targets(t)[name].replace_keys(spark, df, touched, buckets)
+        _targets(t)[name].replace(spark, df, symbols)
 
 
 def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFrame, files: DataFrame) -> None:
@@ -137,7 +133,7 @@ def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFram
     if buckets:
         left = lines.where(bucket_of().isin(buckets)).join(gone, "file_id", "left_anti")
         t.first_lines.replace_buckets(spark, merge_latest(None, left, latest=False), buckets)
-        _recompute(spark, t, touched, buckets)
+        _recompute(spark, t, t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi"), touched)
     touched.unpersist()
 
 

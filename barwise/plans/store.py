@@ -1,7 +1,7 @@
-"""Tables kept current in place: Parquet partitioned by a hash bucket of the symbol.
+"""Tables kept current as lines arrive.
 
-An update rewrites only the buckets it touches (dynamic partition
-overwrite); every other bucket's files stay as they are.
+Delivered lines are stored by a hash bucket of the symbol. Tables derived from
+them keep versions of each symbol's rows, and an update adds the next version.
 """
 
 from __future__ import annotations
@@ -100,21 +100,41 @@ class BucketedTable:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
-    def replace_keys(self, spark: SparkSession, recomputed: DataFrame, touched_keys: DataFrame,
-                     buckets: Sequence[int] | None = None) -> None:
-        """Replace all rows of ``touched_keys`` by ``recomputed``; other keys keep their rows."""
-        if buckets is None:
-            buckets = self.touched_buckets(touched_keys)
-        if not buckets:
-            return
-        current = self.read(spark, buckets) if self.exists(spark) else None
-        keep = None
-        if current is not None:
-            keep = current.join(touched_keys.select(*self.keys).distinct(), list(self.keys), "left_anti")
-        rows = recomputed.select(*self.schema.fieldNames())
-        if keep is not None:
-            rows = keep.select(*self.schema.fieldNames()).unionByName(rows)
-        self.replace_buckets(spark, rows, buckets)
+
+class SymbolTable:
+    """Rows derived per symbol, where an update adds a new version of the symbols it touches.
+
+    The rows go to ``<path>/rows/version=<n>``. Only then are the touched symbols
+    listed under ``<path>/symbols/version=<n>``, and readers take each symbol's rows
+    from the newest version that lists it. So an update that stops at any point
+    loses nothing and can be repeated, other symbols are not rewritten, and a
+    symbol left without rows disappears. One writer at a time; a version that no
+    symbol has as its newest is no longer read.
+    """
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path, self.schema = path, schema
+
+    def _next_version(self, spark: SparkSession) -> int:
+        fs, folder = _fs(spark, f"{self.path}/rows")
+        taken = fs.listStatus(folder) if fs.exists(folder) else []
+        return 1 + max((int(x.getPath().getName().removeprefix("version=")) for x in taken), default=0)
+
+    def replace(self, spark: SparkSession, rows: DataFrame, symbols: DataFrame) -> DataFrame:
+        """Make ``rows`` all that the table holds of ``symbols``; returns them as written."""
+        version = self._next_version(spark)
+        written = f"{self.path}/rows/version={version}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(written)
+        symbols.select("symbol").distinct().write.parquet(f"{self.path}/symbols/version={version}")
+        return spark.read.schema(self.schema).parquet(written)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows of every symbol."""
+        listed = spark.read.schema("symbol string, version int").parquet(f"{self.path}/symbols")
+        newest = listed.groupBy("symbol").agg(F.max("version").alias("version"))
+        versioned = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())])
+        rows = spark.read.schema(versioned).parquet(f"{self.path}/rows")
+        return rows.join(newest, ["symbol", "version"]).select(*self.schema.fieldNames())
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("symbol", "date"),

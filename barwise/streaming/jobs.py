@@ -12,7 +12,7 @@ from ..operators import aggregations as agg
 from ..operators.cleaning import clean_bars, rejection_reason
 from ..operators.indicators import engineer_features, volatility_columns
 from ..plans.refresh import LINE_SCHEMA, RevisionStore
-from ..plans.store import BucketedTable
+from ..plans.store import SymbolTable
 from ..schema import FEED_SCHEMA, LINE_COLUMNS, feature_schema
 from ..sources.feed import normalize_bar_types
 
@@ -76,7 +76,7 @@ class SymbolRecompute:
     """
 
     def __init__(self, spark: SparkSession, first_lines: RevisionStore,
-                 targets: dict[str, tuple[BucketedTable, Callable[[DataFrame], DataFrame]]]):
+                 targets: dict[str, tuple[SymbolTable, Callable[[DataFrame], DataFrame]]]):
         self.spark, self.first_lines, self.targets = spark, first_lines, targets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +89,7 @@ class SymbolRecompute:
         store.merge(spark, batch)
         clean = clean_bars(store.read(spark, buckets).join(touched, "symbol", "left_semi"))
         for table, derive in self.targets.values():
-            table.replace_keys(spark, derive(clean), touched, buckets)
+            table.replace(spark, derive(clean), touched)
 
 
 def features_from_clean(clean: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ DERIVED = {
 def recompute_tables(state_dir: str, names: list[str]) -> tuple[RevisionStore, dict]:
     """The first-line store and the named derived tables kept under ``state_dir``."""
     first = RevisionStore(f"{state_dir}/first_lines", latest=False)
-    targets = {n: (BucketedTable(f"{state_dir}/{n}", DERIVED[n][0]), DERIVED[n][1]) for n in names}
+    targets = {n: (SymbolTable(f"{state_dir}/{n}", DERIVED[n][0]), DERIVED[n][1]) for n in names}
     return first, targets
 
 
