@@ -157,6 +157,17 @@ def test_host_share_is_shrunk_towards_all_hosts(spark):
     assert shares["big"] == pytest.approx(0.5, abs=0.01) and shares["good"] < 0.01 and 0.25 < shares["tiny"] < 0.9
 
 
+def test_soft_rules_weigh_the_breach_with_the_host(spark):
+    rng = random.Random(2)
+    text = lambda symbols: " ".join([*("".join(rng.choices("abcdefgh", k=5)) for _ in range(100)), *["#"] * symbols])
+    rows = [(f"host{i % 10}", 0) for i in range(400)] + [("host1", 60), ("host2", 14), (None, 60)] + [("noisy", 14)] * 30 + [("noisy", 0)] * 10
+    made_up = spark.createDataFrame([(i, h, text(n)) for i, (h, n) in enumerate(rows)], "doc_id long, source string, text string")
+    found = {r.doc_id: r for r in host_rules.judge_by_host(made_up).collect()}
+    assert not any(r.base_failed for r in found.values())
+    dropped = {i for i, r in found.items() if not r.kept}
+    assert dropped == {400, 402, *range(403, 433)}
+
+
 def test_mix_meets_targets(docs):
     rows = source_mix.mix_sources(docs, block=8).collect()
     total = sum(r.size for r in rows)
