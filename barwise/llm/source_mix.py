@@ -1,13 +1,14 @@
 """Mix sources to target weights by apportioning equal blocks of words.
 
 Each source's words lie on one line, documents in a seeded order, and the line
-is cut into equal blocks. Sources compete for blocks by Sainte-Laguë quotients:
-with s blocks in hand a source bids target / (2s + 1), and the highest bids win.
-Bids are accepted down to half a block, so every source ends within half a
-block of its target. The bids accepted between two levels make up one output
-shard, which gives each shard a whole number of blocks from each source.
-Sources then hand out their blocks in line order from the start, again from the
-start when the line ends. Everything is DataFrame expressions.
+is cut into equal blocks. The words of all targets together are fixed. A source
+holds the whole blocks of its target from the start, and the words still open go
+by Sainte-Laguë quotients: with s blocks in hand a source bids target / (2s + 1)
+for one more, and the highest bids win. The last winner's block is cut to the
+words still open. So the mix has exactly its total and every source is within one
+block of its target, however many small sources there are. Each output shard has a quota of whole blocks from each
+source. Sources hand out their blocks in line order from the start, again from
+the start when the line ends. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -48,51 +49,102 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
     return table.select("source", "source_size", "weight", target.alias("target"))
 
 
-def shard_quotas(targets: DataFrame, block: int, shards: int) -> DataFrame:
-    """Blocks that each output shard takes from each source: source, shard, blocks, first_block.
+def award_blocks(targets: DataFrame, block: int, repeats: int = MOST_REPEATS) -> DataFrame:
+    """Add blocks and words that each source gives to the mix; all words together are those of all targets.
 
-    A source's s-th bid is target / (2s - 1). Bids of at least half the level
-    win, so it holds floor(target / level + 1/2) blocks at that level.
+    A source's last block is short where `repeats` copies of its words end, and
+    the last block awarded is short where the total is reached.
+    Equal bids go to the source with fewer blocks, then by code point.
     """
-    won = lambda shard: F.floor(F.col("target") * shard / F.lit(shards * block) + 0.5)
+    everything = Window.partitionBy()
+    limit = F.col("source_size") * repeats
+    bids = Window.orderBy((F.col("target") / (2 * F.col("_sure") + 1)).desc(), "_sure", F.col("source").cast("binary").asc_nulls_last())
+    before = F.coalesce(F.sum("_bid").over(bids.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        targets.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withColumn("first_block", won(F.col("shard")))
-        .withColumn("blocks", won(F.col("shard") + 1) - F.col("first_block"))
-        .select("source", "shard", "blocks", "first_block")
+        targets.withColumn("_sure", F.floor(F.col("target") / block))
+        .withColumn("_bid", F.greatest(F.lit(0), F.least(F.lit(block), limit - F.col("_sure") * block)))
+        .withColumn("_open", F.round(F.sum("target").over(everything)).cast("long") - F.sum(F.col("_sure") * block).over(everything))
+        .withColumn("_won", F.greatest(F.lit(0), F.least("_bid", F.col("_open") - before)))
+        .withColumn("blocks", F.col("_sure") + F.signum("_won").cast("long"))
+        .withColumn("words", F.col("_sure") * block + F.col("_won"))
+        .drop("_sure", "_bid", "_open", "_won")
     )
 
 
-def mix_sources(docs: DataFrame, block: int = 64, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
-                seed: int = 17, rows_in_window: int = 20_000) -> DataFrame:
-    """How many words the mix takes from each document, repeats counted.
+def shard_quotas(awards: DataFrame, shards: int) -> DataFrame:
+    """Add `quotas`: for each output shard, the number of its first block and its blocks from the source.
 
-    Returns doc_id, source, size, source_size, target, taken, whole_copies and
-    part_words; other columns of `docs` are ignored: the document enters whole that many
-    times and then once more with its first part_words words. A null text has
-    size 0 and is never taken. No document exceeds `repeats` times its size.
-    A rerun gives the same mix. Sources are expected to be few enough for one
-    task to rank them; their documents never meet in one task.
+    A source's blocks are spread evenly over the shards. Sources start at
+    different points between two blocks, so single blocks of small sources do
+    not all fall into one shard.
     """
+    order = Window.orderBy("blocks", F.col("source").cast("binary").asc_nulls_last())
+    before = lambda shard: F.floor(F.col("blocks") * shard / F.lit(shards) + F.col("_offset"))
+    quota = lambda k: F.struct(k.alias("shard"), before(k).alias("first_block"), (before(k + 1) - before(k)).alias("blocks"))
+    return (
+        awards.withColumn("_offset", F.row_number().over(order) * F.lit(0.6180339887) % 1)
+        .withColumn("quotas", F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), quota)).drop("_offset")
+    )
+
+
+def _mixed_lines(docs: DataFrame, block: int, shards: int, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
+                 seed: int = 17, rows_in_window: int = 20_000) -> DataFrame:
+    """Every document with its place on its source's line, what the mix takes of it, and its source's quotas."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = keep(docs.select("doc_id", "source", size.alias("size")))
     named = {"_null": F.col("source").isNull(), "_source": F.coalesce(F.col("source"), F.lit(""))}
     sizes = keep(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows")))
     most = sizes.agg(F.max("_rows")).first()[0] or 0
-    targets = source_targets(sizes.drop("_rows"), weights, repeats)
+    awards = shard_quotas(award_blocks(source_targets(sizes.drop("_rows"), weights, repeats), block, repeats), shards)
     line = running_start(rows.withColumns(named), ["_null", "_source"], "doc_id", F.col("size"), "_start",
                          parts_for(most, rows_in_window), seed)
-    blocks = F.floor(F.col("target") / block + 0.5)
-    words = F.least(blocks * block, F.col("source_size") * repeats)
+    words = F.col("words")
     rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumns(named).withColumns({"_rounds": rounds, "_rest": words - rounds * F.col("source_size")})
+    awards = awards.withColumns(named).withColumns({"_rounds": rounds, "_rest": words - rounds * F.col("source_size")})
     part: Column = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - F.col("_start")))
     return (
-        line.join(targets.drop("source"), ["_null", "_source"])
+        line.join(awards.drop("source", "words"), ["_null", "_source"])
         .withColumn("part_words", part.cast("long"))
         .withColumn("whole_copies", F.col("_rounds").cast("int"))
         .withColumn("taken", (F.col("_rounds") * F.col("size") + F.col("part_words")).cast("long"))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "whole_copies", "part_words")
+    )
+
+
+def mix_sources(docs: DataFrame, block: int = 64, **settings) -> DataFrame:
+    """How many words the mix takes from each document, repeats counted.
+
+    Returns doc_id, source, size, source_size, target, taken, whole_copies and
+    part_words; other columns of `docs` are ignored: the document enters whole that many
+    times and then once more with its first part_words words. A null text has
+    size 0 and is never taken. No document exceeds `repeats` times its size.
+    A rerun gives the same mix. Sources are expected to be few enough for one
+    task to rank them; their documents never meet in one task. `settings` are
+    weights, repeats, seed and rows_in_window.
+    """
+    return _mixed_lines(docs, block, 1, **settings).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "whole_copies", "part_words")
+
+
+def mix_shards(docs: DataFrame, shards: int, block: int = 64, **settings) -> DataFrame:
+    """The mix of `mix_sources` dealt to output shards, each with its quota of blocks from every source.
+
+    Returns doc_id, source, shard, copy (from 0), first_word and words: the run
+    of the document's words that this copy gives to the shard.
+    """
+    words = F.when(F.col("copy") < F.col("whole_copies"), F.col("size")).otherwise(F.col("part_words"))
+    start, end = F.col("_from"), F.col("_from") + F.col("_words")
+    first, last = (lambda q: q["first_block"] * block), (lambda q: (q["first_block"] + q["blocks"]) * block)
+    meets = lambda q: (q["blocks"] > 0) & (first(q) < end) & (last(q) > start)
+    quota = F.col("_quota")
+    return (
+        _mixed_lines(docs, block, shards, **settings).where("taken > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("whole_copies"))))
+        .withColumn("_words", words).where("_words > 0")
+        .withColumn("_from", F.col("copy") * F.col("source_size") + F.col("_start"))
+        .withColumn("_quota", F.explode(F.filter("quotas", meets)))
+        .withColumn("first_word", F.greatest(start, first(quota)) - start)
+        .withColumn("words", F.least(end, last(quota)) - start - F.col("first_word"))
+        .select("doc_id", "source", quota["shard"].alias("shard"), "copy", "first_word", "words")
     )
 
 

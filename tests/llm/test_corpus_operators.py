@@ -186,6 +186,25 @@ def test_mix_meets_targets(docs):
     assert taken == Counter({r.doc_id: r.taken for r in rows if r.taken})
 
 
+def test_mix_of_many_small_sources_keeps_its_total(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('s', id) as source", "repeat('word ', 60) as text")
+    rows = source_mix.mix_sources(docs).collect()
+    assert sum(r.taken for r in rows) == 180_000
+    assert all(abs(r.taken - r.target) <= 64 for r in rows) and sum(r.taken == 0 for r in rows) < 200
+
+
+def test_shards_of_the_mix_share_its_blocks(docs):
+    taken = {r.doc_id: r.taken for r in source_mix.mix_sources(docs, block=8).collect() if r.taken}
+    by_doc, by_shard = Counter(), Counter()
+    for r in source_mix.mix_shards(docs, 5, block=8).collect():
+        by_doc[r.doc_id] += r.words
+        by_shard[r.source, r.shard] += r.words
+    assert by_doc == taken
+    for source in {s for s, _ in by_shard}:
+        own = [by_shard[source, k] for k in range(5)]
+        assert max(own) - min(own) <= 8 + 7
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts):
     rows = curve_shards.curve_shards(docs, shards=7, rows_in_window=10).collect()
     by_shard = {}
