@@ -187,7 +187,7 @@ def _ask(common: np.ndarray, groups: np.ndarray, fragments: int):
     return run
 
 
-ANSWER = "chunk int, words binary, counts binary, classes binary, class int, tokens long, types long, once long"
+ANSWER = "chunk int, words binary, counts binary, classes binary, class int, tokens long, types long, once long, twice long"
 
 
 def _answer(common: np.ndarray, classes: np.ndarray):
@@ -207,7 +207,7 @@ def _answer(common: np.ndarray, classes: np.ndarray):
         bounds = np.cumsum([0, *map(len, parts)])
         own = [same[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         sums = [np.bincount(label[seen], weights=w, minlength=kinds).astype(np.int64) for w in
-                (counts[seen], np.ones(seen.sum()), counts[seen] == 1)]
+                (counts[seen], np.ones(seen.sum()), counts[seen] == 1, counts[seen] == 2)]
         nothing = [None] * kinds
         return pa.table({
             "chunk": pa.array([*table["chunk"].to_pylist(), *nothing], pa.int32()),
@@ -215,7 +215,7 @@ def _answer(common: np.ndarray, classes: np.ndarray):
             "counts": pa.array([*(counts[x].tobytes() for x in own), *nothing], pa.binary()),
             "classes": pa.array([*(label[x].tobytes() for x in own), *nothing], pa.binary()),
             "class": pa.array([*([None] * len(own)), *range(kinds)], pa.int32()),
-            **{c: pa.array([*([None] * len(own)), *x.tolist()], pa.int64()) for c, x in zip(("tokens", "types", "once"), sums, strict=True)},
+            **{c: pa.array([*([None] * len(own)), *x.tolist()], pa.int64()) for c, x in zip(("tokens", "types", "once", "twice"), sums, strict=True)},
         })
 
     return run
@@ -263,14 +263,19 @@ def _measure(sizes: np.ndarray, types: int, end_class: int):
     return run
 
 
+def unseen_words(once: int, twice: int) -> float:
+    """Estimate of how many words exist beside those seen, from the numbers seen once and twice (Chao); 1 at least."""
+    return max(1.0, once * (once - 1) / (2 * (twice + 1)))
+
+
 def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20) -> DataFrame:
     """log10 probability of every text under a class model learned from the rows not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score and perplexity. Each text ends with an end token. base_score is the
-    add-one unigram score. The model gives words it never saw one shared
-    probability, the share of training words seen once (Good-Turing), and
-    smooths class transitions towards the class sizes. A null text counts as
+    add-one unigram score. Words the model never saw have the share of training
+    words seen once (Good-Turing), divided evenly among as many words as are
+    estimated to be unseen. The model smooths class transitions towards the class sizes. A null text counts as
     empty. Rows without doc_id are left out. Without training rows every word
     is unseen. An empty table gives an empty result.
     """
@@ -286,10 +291,10 @@ def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20)
     asked = dealt.groupBy("chunk").applyInArrow(_ask(common, groups, chunks), "fragment int, chunk int, words binary, counts binary, votes binary")
     answers = keep(asked.groupBy("fragment").applyInArrow(_answer(common, classes), ANSWER))
     kinds = CLASSES + GROUPS + 1
-    table = np.zeros((kinds, 3), dtype=np.int64)
-    for row in answers.where("class is not null").groupBy("class").agg(F.sum("tokens"), F.sum("types"), F.sum("once")).collect():
+    table = np.zeros((kinds, 4), dtype=np.int64)
+    for row in answers.where("class is not null").groupBy("class").agg(F.sum("tokens"), F.sum("types"), F.sum("once"), F.sum("twice")).collect():
         table[row[0]] = row[1:]
-    sizes, types, once = table.T
+    sizes, types, once, twice = table.T
     total = int(sizes.sum())
     end_class = int(classes[np.searchsorted(common, END)])
 
@@ -310,13 +315,14 @@ def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20)
     prior = (sizes + 1) / (total + kinds)
     chance = np.log10((steps + 100 * prior) / (steps.sum(axis=1, keepdims=True) + 100)).ravel()
     unseen = (int(once.sum()) + 1) / (total + 2)
+    each_unseen = unseen / unseen_words(int(once.sum()), int(twice.sum()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, count = (batch.column(c).to_numpy() for c in ("n_known", "n_tokens"))
             path = [float(chance[np.frombuffer(s, np.uint16)] @ np.frombuffer(t, np.uint32))
                     for s, t in zip(batch.column("steps").to_pylist(), batch.column("times").to_pylist(), strict=True)]
-            result = batch.column("word_score").to_numpy() + path + known * np.log10(1 - unseen) + (count - known) * np.log10(unseen)
+            result = batch.column("word_score").to_numpy() + path + known * np.log10(1 - unseen) + (count - known) * np.log10(each_unseen)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "held_out", "n_tokens", "n_known")), pa.array(np.full(len(known), total)),
                  batch.column("base_score"), pa.array(result), pa.array(10 ** (-result / count))],

@@ -115,6 +115,16 @@ def test_class_model_beats_unigrams_on_held_out_texts(spark, mid_dir):
     assert sum(r.score for r in rows) > 0.8 * sum(r.base_score for r in rows)
 
 
+def test_invented_words_score_worse_than_prose(spark):
+    rng = random.Random(8)
+    known, invented = (["".join(rng.choices(letters, k=8)) for _ in range(3000)] for letters in ("abcdefgh", "qrstuvwx"))
+    prose = lambda: " ".join(rng.choices(known, weights=[1 / (i + 1) for i in range(3000)], k=100))
+    rows = [(i, prose()) for i in range(101)] + [(101, " ".join(invented[:100]))]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in class_model.class_scores(made_up, F.col("doc_id") >= 100).where("held_out").collect()}
+    assert found[101] < found[100]
+
+
 def test_exchange_moves_no_word_that_would_gain():
     pairs = np.random.default_rng(3).integers(0, 30, (12, 12)).astype(float)
     weigh = lambda x: float((x * np.log(np.maximum(x, 1.0))).sum())
