@@ -172,7 +172,7 @@ def _ask(common: np.ndarray, groups: np.ndarray, fragments: int):
         for side in votes:
             cast = learned & (side >= 0)
             total += np.bincount(same[cast] * GROUPS + side[cast], minlength=len(total))
-        total = np.minimum(total, 65_535).astype(np.uint16).reshape(-1, GROUPS)
+        total = total.astype(np.uint32).reshape(-1, GROUPS)
         order = short_keys(keys, fragments) >> np.uint64(32)
         bounds = np.searchsorted(order, np.arange(fragments + 1, dtype=np.uint64))
         parts = [slice(x, y) for x, y in zip(bounds, bounds[1:], strict=False)]
@@ -198,7 +198,7 @@ def _answer(common: np.ndarray, classes: np.ndarray):
         words, same = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.bincount(same, weights=np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32), minlength=len(words))
         counts = counts.astype(np.uint64)
-        votes = np.frombuffer(b"".join(table["votes"].to_pylist()), dtype=np.uint16).reshape(-1, GROUPS)
+        votes = np.frombuffer(b"".join(table["votes"].to_pylist()), dtype=np.uint32).reshape(-1, GROUPS)
         total = np.stack([np.bincount(same, weights=votes[:, g], minlength=len(words)) for g in range(GROUPS)], axis=1)
         label = CLASSES + np.where(total.max(axis=1, initial=0) > 0, total.argmax(axis=1), GROUPS)
         at = _place(words, common)

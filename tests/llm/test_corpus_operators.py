@@ -9,11 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.llm import (class_model, curve_shards, host_rules, near_vectors, ngram_join, pattern_packing,
                          repeated_passages, source_mix, url_rules, weak_quality)
+from barwise.llm.text_arrays import TextBlock
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, length int, kept int"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -125,6 +127,17 @@ def test_invented_words_score_worse_than_prose(spark):
     assert found[101] < found[100]
 
 
+def test_votes_of_a_very_frequent_word_are_all_counted():
+    text = b"left word " * 70_000 + b"right word " * 80_000
+    _, (left, right, word, _) = class_model.tokens(TextBlock([b"left right word"]))
+    common = np.sort(np.array([left, right, class_model.END]))
+    groups = np.where(common == left, 0, np.where(common == right, 1, 2))
+    table = pa.table({"text": [text], "chunk": pa.array([0], pa.int32()), "held_out": [False]})
+    answer = class_model._answer(common, groups)(class_model._ask(common, groups, 1)(table))
+    words, classes = (np.frombuffer(answer[c][0].as_py(), kind) for c, kind in (("words", np.uint64), ("classes", np.uint8)))
+    assert classes[words == word] == class_model.CLASSES + 1
+
+
 def test_exchange_moves_no_word_that_would_gain():
     pairs = np.random.default_rng(3).integers(0, 30, (12, 12)).astype(float)
     weigh = lambda x: float((x * np.log(np.maximum(x, 1.0))).sum())
