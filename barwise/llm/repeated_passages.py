@@ -209,12 +209,24 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
     return sent.groupBy("bucket").applyInArrow(scan, OCCURRENCES)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span widened to the bounds of the UTF-8 characters that it touches."""
+    while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _cut(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             text, kept, removed, runs, at = text or b"", [], 0, 0, 0
-            for start, end in sorted((x["start"], x["end"]) for x in spans or ()):
+            bounds = [(x["start"], x["end"]) for x in spans or ()]
+            if characters:
+                bounds = [_whole_characters(text, *x) for x in bounds]
+            for start, end in sorted(bounds):
                 if start > at or not runs:
                     kept.append(text[at:start])
                     runs += 1
@@ -229,7 +241,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def without_repeats(docs: DataFrame, least: int = LEAST, characters: bool = False) -> DataFrame:
     """What is left of every text once passages of earlier documents are removed.
 
     A byte goes if a string of `least` bytes around it also starts in a document
@@ -237,7 +249,8 @@ def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     runs) and kept (the bytes that stay, joined). A null text is empty. Rows
     without doc_id are left out; other columns are ignored. Rows that share a
     doc_id count as one document and are not held against each other. Exact
-    copies of a whole text are found by digest and stay out of the search.
+    copies of a whole text are found by digest and stay out of the search. With
+    `characters`, a character of which some bytes go is removed as a whole.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -250,17 +263,19 @@ def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
         repeated_passages(first_only, least, later_only=True, total_bytes=total).where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
         .union(copies).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(spans, "doc_id", "left").mapInArrow(
+        lambda batches: _cut(batches, characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def texts_without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Documents with repeated passages cut out; those with no word left go. Columns as in `docs`.
 
-    A character of which a cut removed some bytes goes as a whole.
+    A character of which a cut removed some bytes goes as a whole. Texts from
+    which nothing is cut stay as they are.
     """
-    kept = without_repeats(docs, least).select("doc_id", F.try_validate_utf8(F.make_valid_utf8(F.col("kept").cast("string"))).alias("_kept"))
+    kept = without_repeats(docs, least, characters=True).select("doc_id", F.col("kept").cast("string").alias("_kept"))
     return (
-        docs.join(kept, "doc_id").withColumn("text", F.replace("_kept", F.lit("�"), F.lit("")))
+        docs.join(kept, "doc_id").withColumn("text", F.col("_kept"))
         .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
     )
 

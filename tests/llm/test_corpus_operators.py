@@ -92,6 +92,15 @@ def test_removed_bytes_equal_a_scan_of_all_windows(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.digest) for r in found} == expected
 
 
+def test_cuts_take_only_characters_they_touch(spark):
+    passage = "".join(random.Random(4).choices("abcdefgh", k=70))
+    # Replacement characters made up for the test, as badly decoded texts have them.
+    texts = {1: "é" + passage, 2: "one ĩ" + passage + " two \ufffd", 3: "nothing \ufffd is cut"}
+    made_up = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeated_passages.texts_without_repeats(made_up).collect()}
+    assert found == texts | {2: "one  two \ufffd"}
+
+
 def test_maximal_repeats_list_every_occurrence():
     found = sorted([(b"abcdX", b"zy", 1, [0]), (b"abcdY", b"zy", 2, [0]), (b"abcdY", b"qy", 3, [0]), (b"aQ", b"zy", 4, [0])])
     groups = {(before, after, tuple(sorted(found[i][2] for i in own))) for before, after, own in repeated_passages.maximal_repeats(found, 5)}
