@@ -71,9 +71,12 @@ class TextBlock:
         self.starts = self.ends - lengths
         self._sums: np.ndarray | None = None
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and the number of its text."""
-        gap = SEPARATORS[self.data]
+    def words(self, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and the number of its text.
+
+        `separators` flags the bytes between words; the line feed must be one.
+        """
+        gap = separators[self.data]
         edges = np.flatnonzero(np.diff(gap, prepend=True))
         starts, ends = edges[::2], edges[1::2]
         return starts, ends, np.searchsorted(self.ends, starts)
