@@ -77,16 +77,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def run_dir(spark: SparkSession, data_dir: str) -> str:
-    """A new folder for the outputs of one run.
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def output_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder for all outputs from one input folder; always the same one.
 
-    No run writes where another one wrote, so results that are still being
-    read never lose their files. The name carries the input folder and a
-    digest of its full path.
+    The name carries the input folder and a digest of its full path.
     """
     full = data_dir.rstrip("/")
     name, digest = full.split("/")[-1] or "data", hashlib.sha256(full.encode()).hexdigest()[:8]
-    return f"{output_root(spark)}/{name}-{digest}/{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark)}/{name}-{digest}"
+
+
+def run_dir(spark: SparkSession, data_dir: str) -> str:
+    """A new folder for what one run alone works with, such as its stores."""
+    return f"{output_dir(spark, data_dir)}/runs/{uuid.uuid4().hex[:12]}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -3,9 +3,8 @@
 Raw-line audits group by keys that spread a hot instrument (file, or
 symbol and date) and rely on partial aggregation, so an instrument that sends
 many snapshots a day is combined map-side before any shuffle. Joins with the
-instrument master are plain equi-joins: the master grows with the universe,
-so its broadcast is left to the size checks of the optimizer and AQE. The
-exchange list is a fixed reference table and is broadcast explicitly.
+instrument master and the exchange list are plain equi-joins: whether a side is
+broadcast is left to the size checks of the optimizer and AQE.
 """
 
 from __future__ import annotations
@@ -186,7 +185,7 @@ def weekly_turnover_by_exchange(clean: DataFrame, instruments: DataFrame, exchan
     """Traded value (close x volume) and active symbols per exchange and Monday-Sunday week."""
     j = clean.select("symbol", time, "close", "volume").join(
         instruments.select("symbol", "exchange_code"), "symbol", "left")
-    j = j.join(F.broadcast(exchanges.select("exchange_code", "currency")), "exchange_code", "left")
+    j = j.join(exchanges.select("exchange_code", "currency"), "exchange_code", "left")
     return j.groupBy("exchange_code", "currency", week_ending_sunday(time).alias(time)).agg(
         F.sum(F.col("close") * F.col("volume")).alias("turnover"),
         F.count_distinct("symbol").alias("symbols"),

@@ -197,6 +197,31 @@ def clean_bars(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date")
     return fill_grid(valid, keys, time).select(*CLEAN_COLUMNS)
 
 
+def adjust_bars_for_splits(lines: DataFrame) -> DataFrame:
+    """The cleaning stage on the split- and dividend-adjusted price scale.
+
+    Prices of every valid line are multiplied by its ``factor``, adjusted over raw
+    close, before gaps are filled, so filled prices are on the same scale. A line
+    without both closes above 0 takes the factor of the symbol's nearest earlier
+    line that has one, else of the nearest later one, else 1. Added rows have no
+    factor.
+    """
+    require_columns(lines, LINE_COLUMNS, "bar lines")
+    valid = valid_bars(dedupe_first_per_date(lines.select(*LINE_COLUMNS))).select(*CLEAN_COLUMNS)
+    own = F.when((F.col("adj_close") > 0) & (F.col("close") > 0), F.col("adj_close") / F.col("close"))
+    w = Window.partitionBy("symbol").orderBy("date")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valid = valid.withColumn("_own", own).select(
+        "*", F.last("_own", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_earlier"),
+        F.first("_own", ignorenulls=True).over(whole).alias("_first"))
+    factor = F.coalesce("_earlier", "_first", F.lit(1.0))
+    adjusted = valid.select(
+        "symbol", "date", *[(F.col(c) * factor).alias(c) for c in ("open", "high", "low")],
+        F.when(F.col("_own").isNotNull(), F.col("adj_close")).otherwise(F.col("close") * factor).alias("close"),
+        "volume", factor.alias("factor"))
+    return fill_grid(adjusted).select("symbol", "date", *OHLCV_COLS, "factor")
+
+
 def first_line_flags(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
     """Each distinct line with ``is_first``: whether it is its key's earliest arrival.
 

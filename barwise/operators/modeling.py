@@ -138,7 +138,7 @@ def walk_forward_direction_model(training: DataFrame, years: Sequence[int] | Non
     earlier rows hold one label only have null scores. Up to ``parallelism``
     models are fitted at a time.
     """
-    training = training.select("date", "target_up", *cols).persist()
+    training = training.select("date", "target_up", *cols)
     found = _year_moments(training, cols)
     years = [y for y, *_ in found[1:]] if years is None else list(years)
 

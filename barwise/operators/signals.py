@@ -126,3 +126,19 @@ def backtest_crossover_signals(features: DataFrame) -> DataFrame:
         "symbol", "trades", "wins",
         F.when(F.col("trades") == 0, 1.0).when(F.col("_valued") == F.col("trades"), F.col("_growth")).alias("strategy_growth"),
         F.try_divide("_end", "_start").alias("hold_growth"))
+
+
+def build_sector_indices(clean: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Daily index of every sector: 100 times the running product of its members' mean returns.
+
+    Every member weighs the same, and joining or leaving moves the index by
+    returns only, never by price level. Symbols without a known sector form the
+    null sector. Closes that are not above 0 give no return.
+    """
+    before = F.lag("close").over(series_window(KEYS))
+    change = F.when((F.col("close") > 0) & (before > 0), F.col("close") / before - 1)
+    returns = clean.select("symbol", "date", change.alias("_return")).where("_return is not null")
+    days = returns.join(instruments.select("symbol", "sector"), "symbol", "left").groupBy("sector", "date").agg(
+        F.count("*").alias("members"), F.avg("_return").alias("mean_return"))
+    so_far = series_window(("sector",)).rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("index_value", 100 * F.exp(F.sum(F.log1p("mean_return")).over(so_far)))

@@ -1,25 +1,26 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 The input folder holds ``bar_feed``, ``bar_files``, ``instruments`` and
-``exchanges`` as Parquet. Jobs that persist a stage write it under the
-session's output root in a folder of their own (see :mod:`barwise.config`), and return the table read back, so collecting the result does not
-recompute the plan.
+``exchanges`` as Parquet. Jobs that persist a stage write it as the newest
+version of its name under the session's output root (see :func:`stage_folder`),
+and return the table read back, so collecting the result does not recompute the plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import run_dir
+from ..config import output_dir, run_dir
 from ..functions.calendar import utc_date
 from ..operators import aggregations as agg
 from ..operators import audits, cleaning, indicators, modeling, signals
 from ..operators.indicators import create_training_set, engineer_features
 from ..schema import TRAINING_COLUMNS, feature_schema
-from ..sources import stages
+from ..sources import stages, versions
 from ..sources.feed import (
     ingest_raw_bars, normalize_bar_types, raw_lines, read_bar_feed, read_bar_files, read_exchanges,
     read_instruments, table_path,
@@ -77,78 +78,88 @@ def grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.business_day_grid(valid_first_lines(spark, data_dir))
 
 
-def paths(spark: SparkSession, data_dir: str) -> pipeline.StagePaths:
-    return pipeline.StagePaths(run_dir(spark, data_dir))
+def stage_folder(spark: SparkSession, data_dir: str, stage: str) -> str:
+    """The stable name of a stage; ``versions.newest`` tells where its newest table is."""
+    return f"{output_dir(spark, data_dir)}/{stage}"
+
+
+def replaced(spark: SparkSession, data_dir: str, stage: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new version of a stage, publish it, and return its folder."""
+    path = versions.new_version(spark, stage_folder(spark, data_dir, stage))
+    write(path)
+    versions.publish(spark, path)
+    return path
+
+
+def saved(spark: SparkSession, data_dir: str, stage: str, df: DataFrame, schema=None) -> DataFrame:
+    """``df`` written as the newest table of a stage, and read back."""
+    path = replaced(spark, data_dir, stage, lambda p: stages.write_stage(df, p))
+    return stages.read_stage(spark, path, schema)
+
+
+def saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved(spark, data_dir, "indicators", features(spark, data_dir), feature_schema())
+
+
+def saved_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved(spark, data_dir, "final_features", training(spark, data_dir), feature_schema(True))
 
 
 # ---- pipeline stages ---------------------------------------------------------------
 
 def ingest_raw_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw stage: one typed row per distinct delivered line, written and read back."""
-    p = paths(spark, data_dir)
-    stages.write_stage(ingest_raw_bars(feed(spark, data_dir)), p.raw)
-    return stages.read_stage(spark, p.raw)
+    return saved(spark, data_dir, "raw", ingest_raw_bars(feed(spark, data_dir)))
 
 
 def clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stage: one complete bar per symbol and weekday, written and read back."""
-    p = paths(spark, data_dir)
-    stages.write_stage(clean(spark, data_dir), p.clean)
-    return stages.read_stage(spark, p.clean)
+    return saved(spark, data_dir, "clean", clean(spark, data_dir))
 
 
 def engineer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator stage: clean bars plus nineteen indicator columns, written and read back."""
-    p = paths(spark, data_dir)
-    stages.write_stage(features(spark, data_dir), p.indicators)
-    return stages.read_stage(spark, p.indicators, feature_schema())
+    return saved_features(spark, data_dir)
 
 
 def build_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four views saved as CSV folders; returns them tagged in one table, read back."""
-    p = paths(spark, data_dir)
-    stages.write_stage(features(spark, data_dir), p.indicators)
-    feats = stages.read_stage(spark, p.indicators, feature_schema())
-    pipeline.write_views(pipeline.build_views(feats), p.views)
-    saved = pipeline.read_views(spark, p.views)
-    return pipeline.tagged_union(saved, "view", pipeline.VIEW_UNION_SCHEMA)
+    return pipeline.tagged_union(saved_views(spark, data_dir), "view", pipeline.VIEW_UNION_SCHEMA)
+
+
+def saved_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four views of the newest indicator table, written together as CSV folders and read back."""
+    views = pipeline.build_views(saved_features(spark, data_dir))
+    return pipeline.read_views(spark, replaced(spark, data_dir, "views", lambda p: pipeline.write_views(views, p)))
 
 
 def create_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training table: labelled complete indicator rows, written and read back."""
-    p = paths(spark, data_dir)
-    stages.write_stage(training(spark, data_dir), p.final_features)
-    return stages.read_stage(spark, p.final_features, feature_schema(True))
+    return saved_training(spark, data_dir)
 
 
 def export_features_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training table exported as sorted headed CSV; returns the folder read back."""
-    p = paths(spark, data_dir)
-    stages.write_stage(training(spark, data_dir), p.final_features)
-    stages.export_features_csv(stages.read_stage(spark, p.final_features, feature_schema(True)), p.export)
-    return stages.read_features_csv(spark, p.export)
+    table = saved_training(spark, data_dir)
+    return stages.read_features_csv(spark, replaced(spark, data_dir, "export", lambda p: stages.export_features_csv(table, p)))
 
 
 def run_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage, view, training table and export written; rows per output."""
-    return pipeline.run_pipeline(spark, feed(spark, data_dir), run_dir(spark, data_dir) + "/run")
+    counts = []
+    replaced(spark, data_dir, "run", lambda p: counts.append(pipeline.run_pipeline(spark, feed(spark, data_dir), p)))
+    return counts[0]
 
 
 def build_chart_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart data from the saved view folders (written first when needed)."""
-    p = paths(spark, data_dir)
-    stages.write_stage(features(spark, data_dir), p.indicators)
-    feats = stages.read_stage(spark, p.indicators, feature_schema())
-    pipeline.write_views(pipeline.build_views(feats), p.views)
-    saved = pipeline.read_views(spark, p.views, ("daily_trend", "volatility_spikes", "weekly_summary"))
-    return pipeline.tagged_union(pipeline.chart_tables(saved), "chart", pipeline.CHART_UNION_SCHEMA)
+    """Chart data from the saved view folders, which are written first."""
+    return pipeline.tagged_union(pipeline.chart_tables(saved_views(spark, data_dir)), "chart", pipeline.CHART_UNION_SCHEMA)
 
 
 def import_vendor_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Clean bars from vendors' CSV files under ``csv_path``; the raw stage is written first."""
-    p = paths(spark, csv_path.replace("*", ""))
-    stages.write_stage(ingest_raw_bars(stages.read_feed_csv(spark, csv_path)), p.raw)
-    return cleaning.clean_bars(raw_lines(stages.read_stage(spark, p.raw)))
+    raw = saved(spark, csv_path.replace("*", ""), "raw", ingest_raw_bars(stages.read_feed_csv(spark, csv_path)))
+    return cleaning.clean_bars(raw_lines(raw))
 
 
 # ---- cleaning steps and audits -----------------------------------------------------
@@ -167,9 +178,7 @@ def business_day_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines with their reason, written next to the clean stage."""
-    p = paths(spark, data_dir)
-    stages.write_stage(cleaning.quarantine_rejected_bars(lines(spark, data_dir)), p.quarantine)
-    return stages.read_stage(spark, p.quarantine)
+    return saved(spark, data_dir, "quarantine", cleaning.quarantine_rejected_bars(lines(spark, data_dir)))
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +203,7 @@ def suspect_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_file_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against loaded line counts per delivered file, written for the load audit."""
     files = read_bar_files(spark, table_path(data_dir, "bar_files"))
-    out = run_dir(spark, data_dir) + "/reconciliation"
-    stages.write_stage(audits.reconcile_file_row_counts(files, feed(spark, data_dir)), out)
-    return stages.read_stage(spark, out)
+    return saved(spark, data_dir, "reconciliation", audits.reconcile_file_row_counts(files, feed(spark, data_dir)))
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str, allowed_days: int = 3) -> DataFrame:
@@ -380,28 +387,23 @@ def sample_training_rows_job(spark, data_dir, fraction: float = 0.1, seed: int =
 
 
 def fit_direction_logistic_job(spark, data_dir, split: date = date(2022, 1, 1), reg: float = 0.01):
-    """Fit on the training table before ``split``; model and parameters saved under the output root."""
-    p = paths(spark, data_dir)
-    stages.write_stage(training(spark, data_dir), p.final_features)
-    train = stages.read_stage(spark, p.final_features, feature_schema(True))
-    return modeling.fit_direction_logistic(spark, train, split, reg, save_to=f"{p.root}/models/direction_logistic")
+    """Fit on the training table before ``split``; model and parameters saved beside it."""
+    train, weights = saved_training(spark, data_dir), []
+    replaced(spark, data_dir, "direction_model",
+             lambda p: weights.append(modeling.fit_direction_logistic(spark, train, split, reg, save_to=p)))
+    return weights[0]
 
 
 def score_latest_direction_job(spark, data_dir, split: date = date(2022, 1, 1), reg: float = 0.01):
     """Every symbol's newest indicator row, scored by the direction model of rows before ``split``."""
-    p = paths(spark, data_dir)
-    stages.write_stage(features(spark, data_dir), p.indicators)
-    rows = stages.read_stage(spark, p.indicators, feature_schema())
+    rows = saved_features(spark, data_dir)
     train = create_training_set(rows).select(*TRAINING_COLUMNS)
     return modeling.score_latest_direction(train, agg.latest_rows(rows), split, reg)
 
 
 def walk_forward_direction_model_job(spark, data_dir, reg: float = 0.01):
     """Every year that has earlier rows, scored by a model of those rows."""
-    p = paths(spark, data_dir)
-    stages.write_stage(training(spark, data_dir), p.final_features)
-    train = stages.read_stage(spark, p.final_features, feature_schema(True))
-    return modeling.walk_forward_direction_model(train, reg=reg)
+    return modeling.walk_forward_direction_model(saved_training(spark, data_dir), reg=reg)
 
 
 # ---- incremental upkeep ----------------------------------------------------------------

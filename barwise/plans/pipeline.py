@@ -121,10 +121,6 @@ class StagePaths:
     def export(self) -> str:
         return f"{self.root}/export"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
 
 def run_pipeline(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
     """Run every stage over a bar feed and write each output; return rows written per output.

@@ -2,7 +2,8 @@
 
 Every writer replaces what was there, so a rerun or a restart after a stop
 never appends twice. CSV folders are read back with declared schemas, never
-inferred, with ``yyyy-MM-dd`` dates.
+inferred, with ``yyyy-MM-dd`` dates. Texts come back as they were: outer spaces
+stay, quotes are doubled, an empty text is ``""`` and null is nothing at all.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from pyspark.sql import types as T
 from ..schema import FEED_SCHEMA, VIEW_SCHEMAS, feature_schema
 
 DATE_FORMAT = "yyyy-MM-dd"
+# Null is written as an unquoted empty value. On reading, a null mark that no file holds keeps "" apart from it.
+TEXT_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+WRITE_OPTIONS = {"header": True, "dateFormat": DATE_FORMAT, "emptyValue": '""', "nullValue": "", **TEXT_OPTIONS}
+READ_OPTIONS = {"header": True, "dateFormat": DATE_FORMAT, "mode": "FAILFAST", "nullValue": "\0", "emptyValue": "",
+                "multiLine": True, **TEXT_OPTIONS}
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -38,23 +44,11 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def write_sorted_csv(df: DataFrame, path: str, sort_by: Sequence[str]) -> None:
     """Headed CSV folder sorted by ``sort_by``; part files follow the sort order."""
-    (
-        df.orderBy(*sort_by)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("dateFormat", DATE_FORMAT)
-        .csv(path)
-    )
+    df.orderBy(*sort_by).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("dateFormat", DATE_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
 def write_view_csv(df: DataFrame, path: str, keys: Sequence[str] = ("symbol",), time: str = "date") -> None:
@@ -76,7 +70,7 @@ def export_features_csv(training: DataFrame, path: str, include_keys: bool = Tru
     ordered = training.orderBy(*keys, time)
     if not include_keys:
         ordered = ordered.drop(*keys, time)
-    ordered.write.mode("overwrite").option("header", True).option("dateFormat", DATE_FORMAT).csv(path)
+    ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_features_csv(spark: SparkSession, path: str, with_label: bool = True) -> DataFrame:
