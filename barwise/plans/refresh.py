@@ -22,7 +22,7 @@ from ..operators.aggregations import daily_trend, monthly_summary, volatility_sp
 from ..operators.cleaning import clean_bars
 from ..operators.indicators import create_training_set, engineer_features, volatility_columns
 from ..schema import LINE_COLUMNS, TRAINING_COLUMNS, VIEW_SCHEMAS, feature_schema
-from .store import BUCKET, BucketedTable, SymbolTable, bucket_of, merge_latest
+from .store import BUCKET, BucketedTable, SymbolTable, merge_latest
 
 LINE_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
@@ -37,7 +37,7 @@ class RevisionStore(BucketedTable):
 
     A merge only adds files, and readers pick the version, so a merge that stops
     half-way loses nothing and repeating it changes nothing. To join the files
-    of many merges, ``rebuild`` a store in a new folder from this one.
+    of many merges, ``merge`` this store's rows into one in a new folder.
     """
 
     def __init__(self, path: str, latest: bool = True):
@@ -46,8 +46,9 @@ class RevisionStore(BucketedTable):
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> None:
         """Fold a batch of typed lines in."""
+        self.lay_out(spark, batch)
         rows = merge_latest(None, batch.select(*LINE_COLUMNS), latest=self.latest)
-        self._with_bucket(rows).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        self._with_bucket(spark, rows).write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
     def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
         return merge_latest(None, super().read(spark, buckets), latest=self.latest)
@@ -85,7 +86,7 @@ def _targets(t: IndicatorTables) -> dict[str, SymbolTable]:
 def build_from_history(spark: SparkSession, tables: IndicatorTables, history_lines: DataFrame) -> None:
     """Initial full build of all tables from typed history lines."""
     t = tables
-    t.first_lines.rebuild(spark, merge_latest(None, history_lines.select(*LINE_COLUMNS), latest=False))
+    t.first_lines.merge(spark, history_lines)
     history = t.first_lines.read(spark)
     _recompute(spark, t, history, history.select("symbol"))
 
@@ -100,6 +101,7 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
     new_lines = new_lines.select(*LINE_COLUMNS)
     t = tables
     touched = new_lines.select("symbol").distinct().persist()
+    t.first_lines.lay_out(spark, new_lines)
     buckets = t.first_lines.touched_buckets(touched)
     if not buckets:
         return
@@ -131,7 +133,7 @@ def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFram
     touched = lines.join(files, "file_id", "left_semi").select("symbol").distinct().persist()
     buckets = t.first_lines.touched_buckets(touched)
     if buckets:
-        left = lines.where(bucket_of().isin(buckets)).join(gone, "file_id", "left_anti")
+        left = lines.where(t.first_lines.bucket(spark).isin(buckets)).join(gone, "file_id", "left_anti")
         t.first_lines.replace_buckets(spark, merge_latest(None, left, latest=False), buckets)
         _recompute(spark, t, t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi"), touched)
     touched.unpersist()

@@ -8,60 +8,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import file_system
 from ..schema import ARRIVAL_COLS
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(keys: Sequence[str] = ("symbol",), buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder this process created."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+LAYOUT = "_buckets-"
+LEAST_BUCKETS = 16
+BUCKET_ROWS = 2_000_000
 
 
 class BucketedTable:
     """A symbol-keyed table stored as ``<path>/bucket=<n>/`` Parquet partitions.
 
-    Choose ``buckets`` so that one bucket (a hash slice of the symbols) is a
-    comfortable task: it is the unit written and rewritten by an update.
+    A bucket, a hash slice of the symbols, is what an update reads. Their number
+    follows from the rows that the table starts with, about ``BUCKET_ROWS`` each,
+    and is stored with it. Writes don't depend on it: Spark splits large buckets
+    over several tasks and joins small ones.
     """
 
-    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str] = ("symbol",),
-                 buckets: int = DEFAULT_BUCKETS):
-        self.path, self.schema, self.keys, self.buckets = path, schema, tuple(keys), buckets
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str] = ("symbol",)):
+        self.path, self.schema, self.keys = path, schema, tuple(keys)
+
+    def buckets(self, spark: SparkSession) -> int | None:
+        """The stored number of buckets; None for a table that has no rows yet."""
+        fs, folder = file_system(spark, self.path)
+        names = [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n.removeprefix(LAYOUT)) for n in names if n.startswith(LAYOUT)), default=None)
+
+    def lay_out(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Fix the number of buckets of a new table by the ``rows`` it starts with."""
+        if self.buckets(spark) is None:
+            fs, marker = file_system(spark, f"{self.path}/{LAYOUT}{max(LEAST_BUCKETS, -(-rows.count() // BUCKET_ROWS))}")
+            fs.create(marker, True).close()
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        """Rows with their bucket, clustered so each bucket is written as one file."""
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
-                        bucket_of(self.keys, self.buckets).alias(BUCKET))
-        return out.repartition(F.col(BUCKET))
+    def bucket(self, spark: SparkSession) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets(spark))).cast("int")
+
+    def _with_bucket(self, spark: SparkSession, df: DataFrame) -> DataFrame:
+        """Rows with their bucket, dealt so that a bucket is one file unless it is large."""
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], self.bucket(spark).alias(BUCKET))
+        return out.hint("rebalance", BUCKET)
 
     def _full_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
 
-    def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+    def has_rows(self, spark: SparkSession) -> bool:
+        fs, files = file_system(spark, f"{self.path}/{BUCKET}=*")
+        return bool(fs.globStatus(files))
 
     def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
         """All rows (or only the given buckets, pruned at the scan); the bucket column is dropped."""
@@ -70,15 +68,10 @@ class BucketedTable:
             df = df.filter(F.col(BUCKET).isin([int(b) for b in buckets]))
         return df.drop(BUCKET)
 
-    def rebuild(self, spark: SparkSession, df: DataFrame) -> None:
-        """Replace the whole table (initial build)."""
-        self._with_bucket(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            BUCKET).parquet(self.path)
-
     def touched_buckets(self, keys_df: DataFrame) -> list[int]:
-        """Buckets holding the given keys; at most ``buckets`` small ints reach the driver."""
-        rows = keys_df.select(bucket_of(self.keys, self.buckets).alias(BUCKET)).distinct().collect()
-        return sorted(int(r[BUCKET]) for r in rows)
+        """Buckets holding the given keys; at most one small number for each bucket reaches the driver."""
+        spark = keys_df.sparkSession
+        return sorted(int(r[BUCKET]) for r in keys_df.select(self.bucket(spark).alias(BUCKET)).distinct().collect())
 
     def replace_buckets(self, spark: SparkSession, rows: DataFrame, buckets: Sequence[int]) -> None:
         """Overwrite exactly ``buckets`` with ``rows`` (which must hold all their rows).
@@ -91,12 +84,10 @@ class BucketedTable:
         """
         if not buckets:
             return
-        if not self.exists(spark):
-            self.rebuild(spark, rows.limit(0))
         present = sorted(set(int(b) for b in buckets))
         blank = spark.createDataFrame([(b,) for b in present], f"{BUCKET} int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields], BUCKET)
-        staged = self._with_bucket(rows).filter(F.col(BUCKET).isin(present)).unionByName(blank)
+        staged = self._with_bucket(spark, rows).filter(F.col(BUCKET).isin(present)).unionByName(blank)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
@@ -116,9 +107,24 @@ class SymbolTable:
         self.path, self.schema = path, schema
 
     def _next_version(self, spark: SparkSession) -> int:
-        fs, folder = _fs(spark, f"{self.path}/rows")
+        return 1 + max(self._versions(spark), default=0)
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        fs, folder = file_system(spark, f"{self.path}/rows")
         taken = fs.listStatus(folder) if fs.exists(folder) else []
-        return 1 + max((int(x.getPath().getName().removeprefix("version=")) for x in taken), default=0)
+        return sorted(int(x.getPath().getName().removeprefix("version=")) for x in taken)
+
+    def outdated(self, spark: SparkSession) -> list[str]:
+        """Folders of versions that are no symbol's newest, for a retention job to remove.
+
+        The last version is never among them, as its update may still be running.
+        """
+        read = {r.version for r in self._newest(spark).select("version").distinct().collect()}
+        return [f"{self.path}/rows/version={v}" for v in self._versions(spark)[:-1] if v not in read]
+
+    def _newest(self, spark: SparkSession) -> DataFrame:
+        listed = spark.read.schema("symbol string, version int").parquet(f"{self.path}/symbols")
+        return listed.groupBy("symbol").agg(F.max("version").alias("version"))
 
     def replace(self, spark: SparkSession, rows: DataFrame, symbols: DataFrame) -> DataFrame:
         """Make ``rows`` all that the table holds of ``symbols``; returns them as written."""
@@ -130,11 +136,9 @@ class SymbolTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of every symbol."""
-        listed = spark.read.schema("symbol string, version int").parquet(f"{self.path}/symbols")
-        newest = listed.groupBy("symbol").agg(F.max("version").alias("version"))
         versioned = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())])
         rows = spark.read.schema(versioned).parquet(f"{self.path}/rows")
-        return rows.join(newest, ["symbol", "version"]).select(*self.schema.fieldNames())
+        return rows.join(self._newest(spark), ["symbol", "version"]).select(*self.schema.fieldNames())
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("symbol", "date"),

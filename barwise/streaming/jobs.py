@@ -83,6 +83,7 @@ class SymbolRecompute:
         spark, store = self.spark, self.first_lines
         batch = batch.select(*LINE_COLUMNS)
         touched = batch.select("symbol").distinct()
+        store.lay_out(spark, batch)
         buckets = store.touched_buckets(touched)
         if not buckets:
             return
@@ -141,8 +142,9 @@ class QuarantineRouter:
 
     A line is a duplicate when an earlier line of its (symbol, date) arrived
     before it, in an earlier batch (first-line store) or in this one; else the
-    first failing check applies. With batches in arrival order a reason never
-    changes later. Each batch is written to its own ``batch_id`` partition by
+    first failing check applies. When an older line lands after a newer one, the
+    newer one is written again as a duplicate, and readers prefer that reason,
+    since a duplicate stays one. Each batch is written to its own ``batch_id`` partition by
     overwrite, so a replayed batch replaces its rows instead of adding them;
     copies of a line count once, however late they land, because readers take
     each (file_id, line_no) once.
@@ -155,19 +157,18 @@ class QuarantineRouter:
         spark, store = self.spark, self.first_lines
         batch = batch.select(*LINE_COLUMNS).dropDuplicates(["file_id", "line_no"])
         keys = batch.select("symbol", "date").distinct()
+        store.lay_out(spark, batch)
         buckets = store.touched_buckets(keys.select("symbol"))
         if not buckets:
             return
         arrival = F.struct("received_at", "file_id", "line_no")
-        prior = None
-        if store.exists(spark):
-            prior = store.read(spark, buckets).join(keys, ["symbol", "date"], "left_semi").select(
-                "symbol", "date", arrival.alias("_a"))
-        firsts = batch.select("symbol", "date", arrival.alias("_a"))
-        if prior is not None:
-            firsts = firsts.unionByName(prior)
-        firsts = firsts.groupBy("symbol", "date").agg(F.min("_a").alias("_first"))
-        judged = batch.join(firsts, ["symbol", "date"]).withColumn("is_first", arrival == F.col("_first"))
+        prior = batch.limit(0)
+        if store.has_rows(spark):
+            prior = store.read(spark, buckets).join(keys, ["symbol", "date"], "left_semi").select(*LINE_COLUMNS)
+        judged = batch.withColumn("_new", F.lit(True)).unionByName(prior.withColumn("_new", F.lit(False)))
+        firsts = judged.groupBy("symbol", "date").agg(F.min(arrival).alias("_first"))
+        judged = judged.join(firsts, ["symbol", "date"]).withColumn("is_first", arrival == F.col("_first"))
+        judged = judged.where("_new or not is_first")
         out = judged.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
         (out.select(*QUARANTINE_SCHEMA.fieldNames(), F.lit(int(batch_id)).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
@@ -178,7 +179,8 @@ class QuarantineRouter:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     lines = spark.read.schema(schema).parquet(path)
-    return lines.drop("batch_id").dropDuplicates(["file_id", "line_no"])
+    other = F.struct((F.col("reason") != "duplicate").alias("_other"), "reason")
+    return lines.groupBy("file_id", "line_no", "symbol", "date").agg(F.min(other)["reason"].alias("reason"))
 
 
 __all__ = ["bar_line_stream", "run_batches", "upsert_handler", "SymbolRecompute", "QuarantineRouter",

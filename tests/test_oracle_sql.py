@@ -11,8 +11,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barwise.plans import jobs
+from barwise.plans import jobs, studies
 from barwise.sql import oracle_queries
+from barwise.sql.studies import study_queries
 from conftest import data_root
 
 TABLES = ("bar_feed", "bar_files", "instruments", "exchanges")
@@ -72,3 +73,9 @@ def test_job_matches_sql(spark, tables, name):
     want = con.execute(oracle_queries()[name]).df()
     got = getattr(jobs, f"{name}_job")(spark, table_dir).toPandas()
     assert_same_rows(got, want, name)
+
+
+@pytest.mark.parametrize("name", sorted(study_queries()))
+def test_study_matches_sql(spark, tables, name):
+    table_dir, con = tables
+    assert_same_rows(getattr(studies, f"{name}_job")(spark, table_dir).toPandas(), con.execute(study_queries()[name]).df(), name)
