@@ -36,7 +36,11 @@ BUCKET_BYTES = 4 << 20
 
 
 def anchors(block: TextBlock, least: int = LEAST, width: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, start and key of every anchor: the leftmost smallest run of each window."""
+    """Text number, start and key of every anchor: the leftmost smallest run of each window.
+
+    Smallest runs have small keys, so these are mixed once more. Else nearly half
+    of all anchors would fall into the first of many fragments of the key range.
+    """
     n = len(block.data)
     if n < least:
         return (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0, dtype=np.uint64),)
@@ -58,7 +62,7 @@ def anchors(block: TextBlock, least: int = LEAST, width: int = ANCHOR) -> tuple[
     if len(places):
         places = places[np.concatenate([[True], places[1:] != places[:-1]])]
     places = places.astype(np.int64)
-    return np.searchsorted(block.ends, places), places, keys[places]
+    return np.searchsorted(block.ends, places), places, mix(keys[places])
 
 
 def _distinct_anchors(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
