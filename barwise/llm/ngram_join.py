@@ -194,7 +194,6 @@ def similar_texts(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -
     sizes = keep(sizes.join(classes, ["n_shingles", "set_key"]).drop("set_key"))
 
     shared = shared_keys(docs, lambda texts: lower_half(*ngram_sets(TextBlock(texts, fold=True), width)), fragments, only_count=True)
-    shared = shared.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
     most_alone = F.expr(f"n_shingles * {100 - percent} div 100")
     possible = (
         sizes.where("doc_id = first_id and n_shingles > 0").join(shared, "doc_id", "left")

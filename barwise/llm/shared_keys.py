@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text_arrays import slices
+from .text_arrays import mix, slices
 
 SLICE_BYTES = 2 << 20
 FRAGMENT_BYTES = 16 << 20
 HELD_COUNTS = 2_000_000
+BLOCK_FRAGMENTS = 2
 KeysOf = Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]
 
 
@@ -60,12 +61,26 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _summed(counts: list[pa.Table]) -> pa.RecordBatch:
+def _added(documents: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each document once, with its counts added up."""
+    ids, same = np.unique(documents, return_inverse=True)
+    return ids, np.bincount(same, weights=shared, minlength=len(ids)).astype(np.int64)
+
+
+def _in_blocks(counts: list[pa.Table], blocks: int) -> pa.RecordBatch:
+    """The summed counts of some fragments, packed by block of documents."""
     table = pa.concat_tables(counts)
-    ids, same = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
-    shared = np.bincount(same, weights=table["shared"].to_numpy(), minlength=len(ids))
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(shared.astype(np.int64))], names=["doc_id", "shared"])
+    ids, shared = _added(table["doc_id"].to_numpy(), table["shared"].to_numpy())
+    block = (mix(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    there, first = np.unique(block[order], return_index=True)
+    packed = [[x.tobytes() for x in np.split(values[order], first[1:])] if len(ids) else [] for values in (ids, shared)]
+    return pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(x, pa.binary()) for x in packed)], names=["block", "documents", "shared"])
+
+
+def _sum_block(table: pa.Table) -> pa.Table:
+    ids, shared = _added(*(np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("documents", "shared")))
+    return pa.table({"doc_id": ids, "shared": shared})
 
 
 def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bool = False) -> DataFrame:
@@ -76,8 +91,9 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
     several rows, one for each fragment; without shared keys it has none.
     Keys found twice in one batch are settled there and leave it once, so a key
     that a third of all documents hold sends one entry for each batch. With
-    `only_count`, `shared` has their number instead, added up over all fragments
-    that a task meets, so more fragments do not mean more rows.
+    `only_count`, each document has one row, and `shared` has their number
+    instead. A task adds up the counts of all fragments that it meets and sends
+    them packed by block of documents, where those of all tasks are added.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,14 +155,16 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
         for table in _fragments(batches):
             held.append(meet(table["fragment"][0].as_py(), table))
             if sum(map(len, held)) > HELD_COUNTS:
-                yield _summed(held)
+                yield _in_blocks(held, blocks)
                 held = []
         if held:
-            yield _summed(held)
+            yield _in_blocks(held, blocks)
 
+    blocks = fragments * BLOCK_FRAGMENTS
     sent = docs.mapInArrow(send, "fragment int, doc_id long, keys binary, settled binary, documents binary")
     if only_count:
-        return sent.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(tally, "doc_id long, shared long")
+        counts = sent.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(tally, "block int, documents binary, shared binary")
+        return counts.groupBy("block").applyInArrow(_sum_block, "doc_id long, shared long")
     return sent.groupBy("fragment").applyInArrow(
         lambda key, table: meet(key[0].as_py(), table), "doc_id long, keys binary")
 
