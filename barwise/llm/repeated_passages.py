@@ -134,7 +134,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
     size = text_bytes(docs) if total_bytes is None else total_bytes
     fragments, buckets = parts_for(size, FRAGMENT_BYTES), parts_for(size, BUCKET_BYTES)
     reach = least - ANCHOR
-    shared = shared_keys(docs, _distinct_anchors, fragments).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    shared = shared_keys(docs, _distinct_anchors, fragments)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +143,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, later_only: bool = Fa
             for a, b in slices(texts, SLICE_BYTES):
                 block = TextBlock(texts[a:b])
                 owners, places, keys = anchors(block, least)
-                known = [np.frombuffer(b"".join(x), dtype=np.uint64) for x in keys_of[a:b]]
+                known = [np.frombuffer(x, dtype=np.uint64) for x in keys_of[a:b]]
                 in_text = lambda k, o: mix(k + o.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 wanted = in_text(np.concatenate(known), np.repeat(np.arange(b - a), [len(x) for x in known]))
                 taken = np.isin(in_text(short_keys(keys, fragments), owners), wanted)

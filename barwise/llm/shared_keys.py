@@ -71,11 +71,16 @@ def _in_blocks(counts: list[pa.Table], blocks: int) -> pa.RecordBatch:
     """The summed counts of some fragments, packed by block of documents."""
     table = pa.concat_tables(counts)
     ids, shared = _added(table["doc_id"].to_numpy(), table["shared"].to_numpy())
-    block = (mix(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+    return pa.RecordBatch.from_arrays(_packed(ids, shared, blocks), names=["block", "documents", "shared"])
+
+
+def _packed(documents: np.ndarray, values: np.ndarray, blocks: int) -> list[pa.Array]:
+    """Block numbers, and for each the packed documents and values that belong to it."""
+    block = (mix(documents.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
     order = np.argsort(block, kind="stable")
     there, first = np.unique(block[order], return_index=True)
-    packed = [[x.tobytes() for x in np.split(values[order], first[1:])] if len(ids) else [] for values in (ids, shared)]
-    return pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(x, pa.binary()) for x in packed)], names=["block", "documents", "shared"])
+    parts = lambda x: [p.tobytes() for p in np.split(x[order], first[1:])] if len(there) else []
+    return [pa.array(there), pa.array(parts(documents), pa.binary()), pa.array(parts(values), pa.binary())]
 
 
 def _sum_block(table: pa.Table) -> pa.Table:
@@ -83,17 +88,23 @@ def _sum_block(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "shared": shared})
 
 
+def _keys_of_block(table: pa.Table) -> pa.Table:
+    """Each document of a block once, with all its keys."""
+    documents = np.frombuffer(b"".join(table["documents"].to_pylist()), np.int64)
+    ids, packed = _by_document(documents, np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), False)
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "keys": pa.array(packed, pa.binary())})
+
+
 def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bool = False) -> DataFrame:
     """Per document: doc_id, and in `keys` packed short keys that another document has as well.
 
     `docs` has doc_id (a long) and text (binary). `keys_of` gives the text
-    numbers and keys of some texts, without repeats in a text. A document may have
-    several rows, one for each fragment; without shared keys it has none.
+    numbers and keys of some texts, without repeats in a text. Each document with
+    shared keys has one row.
     Keys found twice in one batch are settled there and leave it once, so a key
     that a third of all documents hold sends one entry for each batch. With
-    `only_count`, each document has one row, and `shared` has their number
-    instead. A task adds up the counts of all fragments that it meets and sends
-    them packed by block of documents, where those of all tasks are added.
+    `only_count`, `shared` has their number instead. What a fragment finds is sent
+    packed by block of documents, where the finds of all fragments come together.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,14 +152,14 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
         same = np.zeros(len(keys) + 1, dtype=bool)
         same[1:-1] = keys[1:] == keys[:-1]
         shared = (same[1:] | same[:-1]) & alone
-        ids, packed = _by_document(documents[shared], keys[shared].astype(np.uint64) | np.uint64(fragment << 32), only_count)
-        ids = np.concatenate([ids, known["doc_id"].to_numpy()])
-        packed += known["keys"].to_pylist()
+        before, settled = known["doc_id"].to_numpy(), known["keys"].to_pylist()
         if only_count:
-            ids, same = np.unique(ids, return_inverse=True)
-            shared = np.bincount(same, weights=np.frombuffer(b"".join(packed), np.int64), minlength=len(ids))
-            return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(shared.astype(np.int64))})
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "keys": pa.array(packed, pa.binary())})
+            ids, times = np.unique(documents[shared], return_counts=True)
+            ids, times = _added(np.concatenate([ids, before]), np.concatenate([times, np.frombuffer(b"".join(settled), np.int64)]))
+            return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(times)})
+        documents = np.concatenate([documents[shared], np.repeat(before, [len(x) // 8 for x in settled])])
+        keys = np.concatenate([keys[shared].astype(np.uint64) | np.uint64(fragment << 32), np.frombuffer(b"".join(settled), np.uint64)])
+        return pa.Table.from_arrays(_packed(documents, keys, blocks), names=["block", "documents", "keys"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -165,8 +176,9 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, fragments: int, only_count: bo
     if only_count:
         counts = sent.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(tally, "block int, documents binary, shared binary")
         return counts.groupBy("block").applyInArrow(_sum_block, "doc_id long, shared long")
-    return sent.groupBy("fragment").applyInArrow(
-        lambda key, table: meet(key[0].as_py(), table), "doc_id long, keys binary")
+    found = sent.groupBy("fragment").applyInArrow(
+        lambda key, table: meet(key[0].as_py(), table), "block int, documents binary, keys binary")
+    return found.groupBy("block").applyInArrow(_keys_of_block, "doc_id long, keys binary")
 
 
 def text_bytes(docs: DataFrame) -> int:
