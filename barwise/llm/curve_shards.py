@@ -1,15 +1,15 @@
 """Shards along a Hilbert curve, so that files can be skipped by several columns.
 
 Language, source and size are each cut into 16 levels of about equal row
-counts. The three levels are a cell of a cube, and the Hilbert curve visits the
-cells so that neighbours on the curve are neighbours in the cube. Documents are
-put in curve order and the order is cut into runs of equal row counts. Each run
-then spans a narrow range of all three columns.
+counts, whole values at a time. The three levels are a cell of a cube, and the
+Hilbert curve visits the cells so that neighbours on the curve are neighbours in
+the cube. Documents are put in curve order and the order is cut into runs of
+equal row counts. Each run then spans a narrow range of all three columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .staging import keep, parts_for, running_start
@@ -50,10 +50,27 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _sort_value(column: Column) -> Column:
-    """A number that orders strings by their first six bytes; nulls come first."""
-    digits = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
+def level_edges(rows: DataFrame, column: str, levels: int) -> list:
+    """Smallest value of each level but the first, when whole values are cut into levels of about equal row counts.
+
+    Rows are counted for each distinct value. The values are put in order over
+    many tasks, so there may be any number of them; a value is never split.
+    """
+    counts = keep(rows.groupBy(column).agg(F.count("*").alias("times")).repartitionByRange(column)
+                  .withColumn("_part", F.spark_partition_id()))
+    parts = counts.groupBy("_part").agg(F.sum("times").alias("_sum"))
+    total = parts.agg(F.sum("_sum")).first()[0] or 1
+    earlier = parts.withColumn("_start", F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).drop("_sum")
+    inside = F.sum("times").over(Window.partitionBy("_part").orderBy(column))
+    middle = F.col("_start") + inside - F.col("times") / 2
+    placed = counts.join(F.broadcast(earlier), "_part").withColumn("_level", F.floor(middle * levels / total))
+    found = placed.where("_level > 0").groupBy("_level").agg(F.min(column).alias("edge")).collect()
+    return sorted(r.edge for r in found if r.edge is not None)
+
+
+def _level(column: str, edges: list) -> Column:
+    """How many edges a value reaches; null reaches none."""
+    return sum((F.coalesce((F.col(column) >= F.lit(edge)).cast("int"), F.lit(0)) for edge in edges), F.lit(0))
 
 
 def curve_shards(docs: DataFrame, shards: int = 24, rows_in_window: int = 20_000) -> DataFrame:
@@ -70,15 +87,12 @@ def curve_shards(docs: DataFrame, shards: int = 24, rows_in_window: int = 20_000
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        _sort_value(F.col("lang")).alias("_a"),
-        _sort_value(F.col("source")).alias("_b"),
-        F.octet_length(text).cast("double").alias("_c"),
+        F.col("lang").cast("string").alias("_a"),
+        F.col("source").cast("string").alias("_b"),
+        F.octet_length(text).alias("_c"),
     ))
     levels = 1 << LEVEL_BITS
-    cuts = [i / levels for i in range(1, levels)]
-    edges = rows.agg(*(F.percentile_approx(c, cuts, 10_000).alias(c) for c in ("_a", "_b", "_c"))).first()
-    level = {c: sum((F.col(c) > edge).cast("int") for edge in edges[c] or [0.0]) for c in ("_a", "_b", "_c")}
-    rows = rows.withColumns(level).withColumn("_tie", F.struct("doc_id", "text_crc32", F.monotonically_increasing_id()))
+    rows = rows.withColumns({c: _level(c, level_edges(rows, c, levels)) for c in ("_a", "_b", "_c")}).withColumn("_tie", F.struct("doc_id", "text_crc32", F.monotonically_increasing_id()))
     counts = rows.groupBy("_a", "_b", "_c").count().collect()
     start, cells = 0, []
     for index, row in sorted((hilbert_index((r._a, r._b, r._c), LEVEL_BITS), r) for r in counts):

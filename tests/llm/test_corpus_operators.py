@@ -248,6 +248,14 @@ def test_shards_are_even_and_slots_gapless(docs, texts):
     assert all(sorted(x) == list(range(len(x))) for x in by_shard.values())
 
 
+def test_shards_tell_long_sources_with_a_common_start_apart(spark):
+    rows = [(i, "text", "en", f"https://archive.example.org/{i % 16:02}") for i in range(1600)] + [(1600, None, None, None)]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = curve_shards.curve_shards(made_up, shards=16).join(made_up, "doc_id")
+    spans = found.groupBy("shard").agg(F.countDistinct("source").alias("sources")).collect()
+    assert len(spans) == 16 and max(r.sources for r in spans) <= 3
+
+
 def test_curve_visits_neighbouring_cells():
     cells = sorted((curve_shards.hilbert_index((x, y, z), 3), (x, y, z)) for x in range(8) for y in range(8) for z in range(8))
     assert [i for i, _ in cells] == list(range(512))
