@@ -1,10 +1,11 @@
 """Brown's class-based language model: P(word | previous) = P(class | previous class) P(word | class).
 
-Exchange clustering puts the common words into classes: each word in turn moves
-to the class that makes the counts of neighbouring common words most likely. The
-same clustering with few classes gives broad groups, and every other word joins
-the group that its nearest common neighbours vote for. So each word of the
-training texts has a class, however large the vocabulary grows.
+Exchange clustering puts words into classes: a word moves to the class that makes
+the counts of neighbouring words most likely. The most frequent words are
+exchanged one after the other until none moves. Then every other word of the
+training texts is exchanged, in parallel over the whole vocabulary, by the
+classes of its nearest frequent neighbours. The number of classes grows with the
+corpus.
 
 The vocabulary never sits in one place. Texts are dealt into chunks of bounded
 size. Each chunk asks for its own words, fragments of the vocabulary add up what
@@ -26,8 +27,9 @@ from .staging import keep, parts_for
 from .text_arrays import TextBlock, slices
 
 END = np.uint64(1)
-CLASSES = 24
-GROUPS = 8
+MOST_CLASSES = 250
+WORDS_AT_ONCE = 20_000
+FAR_WEIGHT = 0.1
 COMMON_SHARE = 2_000
 _LISTED_SHARE = 20_000
 
@@ -92,8 +94,28 @@ def exchange_classes(pairs: np.ndarray, count: int, rounds: int = 20) -> np.ndar
     return label
 
 
-def common_words(training: DataFrame) -> np.ndarray:
-    """Keys of the words that make up at least 1 in COMMON_SHARE tokens, and the end; sorted.
+def classes_for(tokens_seen: int) -> int:
+    """Number of classes for a corpus; a pair of them always fits 16 bits."""
+    return min(MOST_CLASSES, max(4, round(2 * tokens_seen**0.2)))
+
+
+def class_weights(pairs: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
+    """What a neighbour of each class adds to the likelihood if a word joins each class.
+
+    The first `count` rows stand for the class of the word before, the next for
+    that of the word after, and the rest for the same with other words between.
+    These are the slopes of the exchange gain, so they hold for words that are
+    rare against a class.
+    """
+    member = np.eye(count)[classes]
+    between = member.T @ pairs @ member + 0.1
+    before = np.log(between / between.sum(axis=0))
+    after = np.log(between / between.sum(axis=1, keepdims=True)).T
+    return np.concatenate([before, after, FAR_WEIGHT * before, FAR_WEIGHT * after])
+
+
+def common_words(training: DataFrame) -> tuple[np.ndarray, int]:
+    """Sorted keys of the words that make up at least 1 in COMMON_SHARE tokens, and the end; and the number of tokens.
 
     Batches list the words that make up 1 in 20,000 of their own tokens, so the
     lists are short and a common word is missed only where it is rare.
@@ -113,11 +135,11 @@ def common_words(training: DataFrame) -> np.ndarray:
     totals = keep(training.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
     everything = totals.where("word = 0").agg(F.max("times")).first()[0] or 0
     often = totals.where((F.col("word") != 0) & (F.col("times") * COMMON_SHARE >= everything)).select("word").collect()
-    return np.unique(np.array([int(END), *(x.word for x in often)], dtype=np.int64).view(np.uint64))
+    return np.unique(np.array([int(END), *(x.word for x in often)], dtype=np.int64).view(np.uint64)), everything
 
 
 def neighbour_counts(training: DataFrame, common: np.ndarray) -> np.ndarray:
-    """How often each common word follows each other one in a text, rarer words between them left out."""
+    """How often each common word directly follows each other one in a text."""
     size = len(common)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +149,7 @@ def neighbour_counts(training: DataFrame, common: np.ndarray) -> np.ndarray:
             for a, b in slices(texts, SLICE_BYTES):
                 owners, keys = tokens(TextBlock(texts[a:b], fold=True))
                 at = _place(keys, common)
-                at, owners = at[at >= 0], owners[at >= 0]
-                same = owners[1:] == owners[:-1]
+                same = (owners[1:] == owners[:-1]) & (at[1:] >= 0) & (at[:-1] >= 0)
                 total += np.bincount(at[:-1][same] * size + at[1:][same], minlength=size * size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["pair", "times"])
@@ -139,71 +160,98 @@ def neighbour_counts(training: DataFrame, common: np.ndarray) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
-def _votes(owners: np.ndarray, at: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Group of the nearest common word before and after each token in its text, or -1."""
-    places = np.flatnonzero(at >= 0)
+def _neighbours(owners: np.ndarray, at: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
+    """Row of `class_weights` for the nearest common word before and after each token in its text, or -1."""
+    places, here = np.flatnonzero(at >= 0), np.arange(len(at))
+    found = np.full((2, len(at)), -1, dtype=np.int16)
     if not len(places):
-        return (np.full(len(at), -1),) * 2
-    after = np.searchsorted(places, np.arange(len(at)))
-    found = []
-    for index in (after - 1, after):
+        return found
+    before = np.searchsorted(places, here) - 1
+    for side, index in enumerate((before, before + 1 + (at >= 0))):
         inside = (index >= 0) & (index < len(places))
         place = places[np.clip(index, 0, len(places) - 1)]
-        found.append(np.where(inside & (owners[place] == owners), groups[at[place]], -1))
-    return found[0], found[1]
+        row = classes[at[place]] + count * (side + 2 * (abs(place - here) > 1))
+        found[side] = np.where(inside & (owners[place] == owners), row, -1)
+    return found
 
 
-def _ask(common: np.ndarray, groups: np.ndarray, fragments: int):
-    """Words of a chunk, with counts and votes from its training texts, by vocabulary fragment."""
+def _ask(common: np.ndarray, classes: np.ndarray, count: int, fragments: int):
+    """Words of a chunk by vocabulary fragment, with counts from its training texts and the classes next to them.
+
+    `sides` numbers a word and the row of `class_weights` for a neighbour, `times`
+    says how often they met. Fragments without a word of the chunk get no row.
+    """
+    width = 4 * count
 
     def run(table: pa.Table) -> pa.Table:
         texts, chunk = table["text"].to_pylist(), table["chunk"][0].as_py()
         held_out = table["held_out"].to_numpy()
-        words, learned, votes = [], [], []
+        words, learned, beside = [], [], []
         for a, b in slices(texts, SLICE_BYTES):
             owners, keys = tokens(TextBlock(texts[a:b], fold=True))
             words.append(keys)
             learned.append(~held_out[a:b][owners])
-            votes.append(np.stack(_votes(owners, _place(keys, common), groups)).astype(np.int8))
-        words, learned, votes = np.concatenate(words), np.concatenate(learned), np.concatenate(votes, axis=1)
+            beside.append(_neighbours(owners, _place(keys, common), classes, count))
+        words, learned, beside = np.concatenate(words), np.concatenate(learned), np.concatenate(beside, axis=1)
         keys, same = np.unique(words, return_inverse=True)
         counts = np.bincount(same[learned], minlength=len(keys)).astype(np.uint32)
-        total = np.zeros(len(keys) * GROUPS, dtype=np.int64)
-        for side in votes:
-            cast = learned & (side >= 0)
-            total += np.bincount(same[cast] * GROUPS + side[cast], minlength=len(total))
-        total = total.astype(np.uint32).reshape(-1, GROUPS)
-        order = short_keys(keys, fragments) >> np.uint64(32)
-        bounds = np.searchsorted(order, np.arange(fragments + 1, dtype=np.uint64))
-        parts = [slice(x, y) for x, y in zip(bounds, bounds[1:], strict=False)]
+        rare = learned & (_place(keys, common) < 0)[same]
+        met = [np.unique(same[use] * width + side[use], return_counts=True) for side in beside for use in [rare & (side >= 0)]]
+        sides, times = (np.concatenate(x) for x in zip(*met, strict=True))
+        order = np.argsort(sides)
+        sides, times = sides[order], times[order].astype(np.uint32)
+        bounds = np.searchsorted(short_keys(keys, fragments) >> np.uint64(32), np.arange(fragments + 1, dtype=np.uint64))
+        there = np.flatnonzero(np.diff(bounds))
+        first, end = bounds[there], bounds[there + 1]
+        parts = [slice(x, y) for x, y in zip(first, end, strict=True)]
+        met = [slice(x, y) for x, y in zip(*np.searchsorted(sides, [first * width, end * width]), strict=True)]
         return pa.table({
-            "fragment": pa.array(range(fragments), pa.int32()),
-            "chunk": pa.array([chunk] * fragments, pa.int32()),
+            "fragment": pa.array(there, pa.int32()),
+            "chunk": pa.array([chunk] * len(there), pa.int32()),
             "words": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
             "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-            "votes": pa.array([total[p].tobytes() for p in parts], pa.binary()),
+            "sides": pa.array([(sides[m] - x * width).tobytes() for m, x in zip(met, first, strict=True)], pa.binary()),
+            "times": pa.array([times[m].tobytes() for m in met], pa.binary()),
         })
 
     return run
 
 
+def _best_classes(words: np.ndarray, sides: np.ndarray, times: np.ndarray, size: int, weights: np.ndarray) -> np.ndarray:
+    """Class with the highest likelihood for each of `size` words; one past the last class for words without neighbours."""
+    width, count = weights.shape
+    order = np.argsort(words, kind="stable")
+    words, sides, times = words[order], sides[order], times[order]
+    label = np.full(size, count)
+    for start in range(0, size, WORDS_AT_ONCE):
+        end = min(size, start + WORDS_AT_ONCE)
+        a, b = np.searchsorted(words, [start, end])
+        met = np.bincount((words[a:b] - start) * width + sides[a:b], weights=times[a:b], minlength=(end - start) * width)
+        met = met.reshape(-1, width)
+        label[start:end] = np.where(met.any(axis=1), (met @ weights).argmax(axis=1), count)
+    return label
+
+
 ANSWER = "chunk int, words binary, counts binary, classes binary, class int, tokens long, types long, once long, twice long"
 
 
-def _answer(common: np.ndarray, classes: np.ndarray):
+def _answer(common: np.ndarray, classes: np.ndarray, weights: np.ndarray):
     """Add up a fragment's words over all chunks, class them, and answer every chunk; also each class's size."""
+    width, count = weights.shape
 
     def run(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, dtype=np.uint64) for x in table["words"].to_pylist()]
         words, same = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.bincount(same, weights=np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32), minlength=len(words))
         counts = counts.astype(np.uint64)
-        votes = np.frombuffer(b"".join(table["votes"].to_pylist()), dtype=np.uint32).reshape(-1, GROUPS)
-        total = np.stack([np.bincount(same, weights=votes[:, g], minlength=len(words)) for g in range(GROUPS)], axis=1)
-        label = CLASSES + np.where(total.max(axis=1, initial=0) > 0, total.argmax(axis=1), GROUPS)
+        first = np.cumsum([0, *map(len, parts)])[:-1]
+        sides = [np.frombuffer(x, dtype=np.int64) for x in table["sides"].to_pylist()]
+        owners = same[np.concatenate([x // width + at for x, at in zip(sides, first, strict=True)])]
+        times = np.frombuffer(b"".join(table["times"].to_pylist()), dtype=np.uint32)
+        label = _best_classes(owners, np.concatenate(sides) % width, times, len(words), weights)
         at = _place(words, common)
         label = np.where(at >= 0, classes[at], label).astype(np.uint8)
-        seen, kinds = counts > 0, CLASSES + GROUPS + 1
+        seen, kinds = counts > 0, count + 1
         bounds = np.cumsum([0, *map(len, parts)])
         own = [same[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         sums = [np.bincount(label[seen], weights=w, minlength=kinds).astype(np.int64) for w in
@@ -268,35 +316,39 @@ def unseen_words(once: int, twice: int) -> float:
     return max(1.0, once * (once - 1) / (2 * (twice + 1)))
 
 
-def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20) -> DataFrame:
+def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20,
+                 classes: int | None = None) -> DataFrame:
     """log10 probability of every text under a class model learned from the rows not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score and perplexity. Each text ends with an end token. base_score is the
     add-one unigram score. Words the model never saw have the share of training
     words seen once (Good-Turing), divided evenly among as many words as are
-    estimated to be unseen. The model smooths class transitions towards the class sizes. A null text counts as
-    empty. Rows without doc_id are left out. Without training rows every word
+    estimated to be unseen. The model smooths class transitions towards the class
+    sizes. `classes` sets their number, which else follows from the size of the
+    corpus; with 1 the order of words has no weight. A null text counts as empty. Rows without doc_id are left out. Without training rows every word
     is unseen. An empty table gives an empty result.
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     chunks = parts_for(text_bytes(docs), chunk_bytes)
     training = docs.where("not held_out").select("text")
-    common = common_words(training)
+    common, everything = common_words(training)
     pairs = neighbour_counts(training, common)
-    classes, groups = exchange_classes(pairs, CLASSES), exchange_classes(pairs, GROUPS)
+    count = classes or classes_for(everything)
+    label = exchange_classes(pairs, count)
 
     dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
-    asked = dealt.groupBy("chunk").applyInArrow(_ask(common, groups, chunks), "fragment int, chunk int, words binary, counts binary, votes binary")
-    answers = keep(asked.groupBy("fragment").applyInArrow(_answer(common, classes), ANSWER))
-    kinds = CLASSES + GROUPS + 1
+    asked = dealt.groupBy("chunk").applyInArrow(
+        _ask(common, label, count, chunks), "fragment int, chunk int, words binary, counts binary, sides binary, times binary")
+    answers = keep(asked.groupBy("fragment").applyInArrow(_answer(common, label, class_weights(pairs, label, count)), ANSWER))
+    kinds = count + 1
     table = np.zeros((kinds, 4), dtype=np.int64)
     for row in answers.where("class is not null").groupBy("class").agg(F.sum("tokens"), F.sum("types"), F.sum("once"), F.sum("twice")).collect():
         table[row[0]] = row[1:]
     sizes, types, once, twice = table.T
     total = int(sizes.sum())
-    end_class = int(classes[np.searchsorted(common, END)])
+    end_class = int(label[np.searchsorted(common, END)])
 
     replies = answers.where("chunk is not null").select("chunk", "words", "counts", "classes")
     measured = keep(dealt.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(_measure(sizes, int(types.sum()), end_class), MEASURED))

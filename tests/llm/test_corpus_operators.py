@@ -121,9 +121,38 @@ def test_unigram_base_of_the_class_model_is_exact(docs, texts):
         assert r.base_score == pytest.approx(base)
 
 
-def test_class_model_beats_unigrams_on_held_out_texts(spark, mid_dir):
-    rows = class_model.document_scores(spark, mid_dir).where("held_out").collect()
-    assert sum(r.score for r in rows) > 0.8 * sum(r.base_score for r in rows)
+def test_classes_predict_held_out_texts_better_than_word_counts_alone(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    total = lambda **settings: class_model.class_scores(docs, held_out, **settings).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    (score, base), (one_class, _) = total(), total(classes=1)
+    assert score > 0.99 * one_class and score > base
+
+
+def test_score_with_one_class_equals_a_plain_model(docs, texts):
+    tokens = {i: [*words(t), None] for i, t in texts.items()}
+    seen = Counter(w for i, own in tokens.items() if i % 7 != 2 for w in own)
+    total = sum(seen.values())
+    once, twice = (sum(n == k for n in seen.values()) for k in (1, 2))
+    unseen = (once + 1) / (total + 2)
+    each = unseen / max(1, once * (once - 1) / (2 * (twice + 1)))
+    stay = (total + 100 * (total + 1) / (total + 2)) / (total + 100)
+    for r in class_model.class_scores(docs, F.col("doc_id") % 7 == 2, classes=1).collect():
+        plain = sum(math.log10(seen[w] / total * stay * (1 - unseen) if w in seen else each) for w in tokens[r.doc_id])
+        assert r.score == pytest.approx(plain, rel=1e-6)
+
+
+def test_rare_words_join_the_class_of_words_in_their_place(spark):
+    rng = random.Random(6)
+    # Made-up words of two kinds that take turns; most of them are rare.
+    kinds = [["".join(rng.choices(letters, k=7)) for _ in range(1500)] for letters in ("abcdefgh", "qrstuvwx")]
+    weights = [1 / (i + 1) for i in range(1500)]
+    text = lambda: " ".join(w for pair in zip(*(rng.choices(k, weights, k=60) for k in kinds), strict=True) for w in pair)
+    made_up = spark.createDataFrame([(i, text()) for i in range(300)], "doc_id long, text string")
+    score = lambda n: class_model.class_scores(made_up, F.col("doc_id") >= 250, classes=n).where("held_out").agg(
+        F.sum("score") / F.sum("n_known")).first()[0]
+    # Taking turns is worth log10(2) a word if every class is known.
+    assert score(4) - score(1) > 0.7 * math.log10(2)
 
 
 def test_invented_words_score_worse_than_prose(spark):
@@ -136,15 +165,16 @@ def test_invented_words_score_worse_than_prose(spark):
     assert found[101] < found[100]
 
 
-def test_votes_of_a_very_frequent_word_are_all_counted():
+def test_neighbours_of_a_very_frequent_word_are_all_counted():
     text = b"left word " * 70_000 + b"right word " * 80_000
     _, (left, right, word, _) = class_model.tokens(TextBlock([b"left right word"]))
     common = np.sort(np.array([left, right, class_model.END]))
-    groups = np.where(common == left, 0, np.where(common == right, 1, 2))
+    classes = np.where(common == left, 0, np.where(common == right, 1, 2))
+    weights = np.concatenate([np.eye(3), np.zeros((9, 3))])
     table = pa.table({"text": [text], "chunk": pa.array([0], pa.int32()), "held_out": [False]})
-    answer = class_model._answer(common, groups)(class_model._ask(common, groups, 1)(table))
-    words, classes = (np.frombuffer(answer[c][0].as_py(), kind) for c, kind in (("words", np.uint64), ("classes", np.uint8)))
-    assert classes[words == word] == class_model.CLASSES + 1
+    answer = class_model._answer(common, classes, weights)(class_model._ask(common, classes, 3, 1)(table))
+    found, label = (np.frombuffer(answer[c][0].as_py(), kind) for c, kind in (("words", np.uint64), ("classes", np.uint8)))
+    assert label[found == word] == 1
 
 
 def test_exchange_moves_no_word_that_would_gain():
