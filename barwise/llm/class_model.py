@@ -178,8 +178,8 @@ def _neighbours(owners: np.ndarray, at: np.ndarray, classes: np.ndarray, count:
 def _ask(common: np.ndarray, classes: np.ndarray, count: int, fragments: int):
     """Words of a chunk by vocabulary fragment, with counts from its training texts and the classes next to them.
 
-    `sides` numbers a word and the row of `class_weights` for a neighbour, `times`
-    says how often they met. Fragments without a word of the chunk get no row.
+    `sides` numbers a word and the row of `class_weights` for a neighbour, in steps
+    from one to the next; `times` says how often they met. Fragments without a word of the chunk get no row.
     """
     width = 4 * count
 
@@ -194,6 +194,7 @@ def _ask(common: np.ndarray, classes: np.ndarray, count: int, fragments: int):
             beside.append(_neighbours(owners, _place(keys, common), classes, count))
         words, learned, beside = np.concatenate(words), np.concatenate(learned), np.concatenate(beside, axis=1)
         keys, same = np.unique(words, return_inverse=True)
+        del words
         counts = np.bincount(same[learned], minlength=len(keys)).astype(np.uint32)
         rare = learned & (_place(keys, common) < 0)[same]
         met = [np.unique(same[use] * width + side[use], return_counts=True) for side in beside for use in [rare & (side >= 0)]]
@@ -210,7 +211,7 @@ def _ask(common: np.ndarray, classes: np.ndarray, count: int, fragments: int):
             "chunk": pa.array([chunk] * len(there), pa.int32()),
             "words": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
             "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-            "sides": pa.array([(sides[m] - x * width).tobytes() for m, x in zip(met, first, strict=True)], pa.binary()),
+            "sides": pa.array([np.diff(sides[m], prepend=x * width).astype(np.uint32).tobytes() for m, x in zip(met, first, strict=True)], pa.binary()),
             "times": pa.array([times[m].tobytes() for m in met], pa.binary()),
         })
 
@@ -232,11 +233,14 @@ def _best_classes(words: np.ndarray, sides: np.ndarray, times: np.ndarray, size:
     return label
 
 
-ANSWER = "chunk int, words binary, counts binary, classes binary, class int, tokens long, types long, once long, twice long"
+ANSWER = "chunk int, fragment int, counts binary, classes binary, class int, tokens long, types long, once long, twice long"
 
 
 def _answer(common: np.ndarray, classes: np.ndarray, weights: np.ndarray):
-    """Add up a fragment's words over all chunks, class them, and answer every chunk; also each class's size."""
+    """Add up a fragment's words over all chunks, class them, and answer every chunk; also each class's size.
+
+    Answers follow the order of the chunk's sorted words, so the words need not be sent back.
+    """
     width, count = weights.shape
 
     def run(table: pa.Table) -> pa.Table:
@@ -245,7 +249,7 @@ def _answer(common: np.ndarray, classes: np.ndarray, weights: np.ndarray):
         counts = np.bincount(same, weights=np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32), minlength=len(words))
         counts = counts.astype(np.uint64)
         first = np.cumsum([0, *map(len, parts)])[:-1]
-        sides = [np.frombuffer(x, dtype=np.int64) for x in table["sides"].to_pylist()]
+        sides = [np.cumsum(np.frombuffer(x, dtype=np.uint32), dtype=np.int64) for x in table["sides"].to_pylist()]
         owners = same[np.concatenate([x // width + at for x, at in zip(sides, first, strict=True)])]
         times = np.frombuffer(b"".join(table["times"].to_pylist()), dtype=np.uint32)
         label = _best_classes(owners, np.concatenate(sides) % width, times, len(words), weights)
@@ -259,7 +263,7 @@ def _answer(common: np.ndarray, classes: np.ndarray, weights: np.ndarray):
         nothing = [None] * kinds
         return pa.table({
             "chunk": pa.array([*table["chunk"].to_pylist(), *nothing], pa.int32()),
-            "words": pa.array([*table["words"].to_pylist(), *nothing], pa.binary()),
+            "fragment": pa.array([*table["fragment"].to_pylist(), *nothing], pa.int32()),
             "counts": pa.array([*(counts[x].tobytes() for x in own), *nothing], pa.binary()),
             "classes": pa.array([*(label[x].tobytes() for x in own), *nothing], pa.binary()),
             "class": pa.array([*([None] * len(own)), *range(kinds)], pa.int32()),
@@ -277,11 +281,11 @@ def _measure(sizes: np.ndarray, types: int, end_class: int):
     total, kinds = int(sizes.sum()), len(sizes)
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("fragment")
         column = lambda c, kind: np.frombuffer(b"".join(answers[c].to_pylist()), dtype=kind)
-        words, counts, classes = column("words", np.uint64), column("counts", np.uint64), column("classes", np.uint8)
-        order = np.argsort(words)
-        words, counts, classes = words[order], counts[order].astype(np.float64), classes[order].astype(np.int64)
+        counts, classes = column("counts", np.uint64).astype(np.float64), column("classes", np.uint8).astype(np.int64)
         texts, rows = docs["text"].to_pylist(), []
+        words = np.unique(np.concatenate([np.unique(tokens(TextBlock(texts[a:b], fold=True))[1]) for a, b in slices(texts, SLICE_BYTES)]))
         for a, b in slices(texts, SLICE_BYTES):
             owners, keys = tokens(TextBlock(texts[a:b], fold=True))
             at = np.searchsorted(words, keys)
@@ -350,7 +354,7 @@ def class_scores(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20,
     total = int(sizes.sum())
     end_class = int(label[np.searchsorted(common, END)])
 
-    replies = answers.where("chunk is not null").select("chunk", "words", "counts", "classes")
+    replies = answers.where("chunk is not null").select("chunk", "fragment", "counts", "classes")
     measured = keep(dealt.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(_measure(sizes, int(types.sum()), end_class), MEASURED))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -129,6 +129,11 @@ def test_classes_predict_held_out_texts_better_than_word_counts_alone(spark, mid
     assert score > 0.99 * one_class and score > base
 
 
+def test_scores_do_not_depend_on_the_chunks(docs):
+    score = lambda **settings: {r.doc_id: r.score for r in class_model.class_scores(docs, F.col("doc_id") % 7 == 2, **settings).collect()}
+    assert score(chunk_bytes=5_000) == pytest.approx(score())
+
+
 def test_score_with_one_class_equals_a_plain_model(docs, texts):
     tokens = {i: [*words(t), None] for i, t in texts.items()}
     seen = Counter(w for i, own in tokens.items() if i % 7 != 2 for w in own)
@@ -173,8 +178,8 @@ def test_neighbours_of_a_very_frequent_word_are_all_counted():
     weights = np.concatenate([np.eye(3), np.zeros((9, 3))])
     table = pa.table({"text": [text], "chunk": pa.array([0], pa.int32()), "held_out": [False]})
     answer = class_model._answer(common, classes, weights)(class_model._ask(common, classes, 3, 1)(table))
-    found, label = (np.frombuffer(answer[c][0].as_py(), kind) for c, kind in (("words", np.uint64), ("classes", np.uint8)))
-    assert label[found == word] == 1
+    label = np.frombuffer(answer["classes"][0].as_py(), np.uint8)
+    assert label[np.sort([left, right, word, class_model.END]) == word] == 1
 
 
 def test_exchange_moves_no_word_that_would_gain():
