@@ -235,6 +235,31 @@ def test_soft_rules_weigh_the_breach_with_the_host(spark):
     assert dropped == {400, 402, *range(403, 433)}
 
 
+def test_host_verdicts_equal_a_plain_model(spark):
+    rng = random.Random(3)
+    text = lambda symbols: " ".join([*("".join(rng.choices("abcdefgh", k=5)) for _ in range(100)), *["#"] * symbols])
+    # Made-up hosts: texts that break the symbol rule slightly, and all texts.
+    hosts = {"farm": (195, 200), "mixed": (60, 100), "one": (1, 1), None: (0, 50)} | {f"good{i}": (0, 100) for i in range(12)}
+    rows = [(h, 14 if i < bad else 0) for h, (bad, n) in hosts.items() for i in range(n)]
+    made_up = spark.createDataFrame([(i, h, text(n)) for i, (h, n) in enumerate(rows)], "doc_id long, source string, text string")
+    found = {r.doc_id: r for r in host_rules.judge_by_host(made_up).collect()}
+
+    total, broken = len(rows), sum(bad for bad, _ in hosts.values())
+    mean = broken / total
+    variance = sum(n * (bad / n - mean) ** 2 for bad, n in hosts.values()) / total
+    chance = mean * (1 - mean)
+    weight = max(1.0, chance / max(variance - chance * len(hosts) / total, chance * 1e-9) - 1)
+    for i, (host, symbols) in enumerate(rows):
+        bad, n = hosts[host]
+        share = (bad + mean * weight) / (n + weight)
+        odds = max(1.0, share * (1 - mean) / (mean * (1 - share)))
+        barred = share - 2 * math.sqrt(share * (1 - share) / (n + weight + 1)) > 0.9
+        breach = symbols / (0.1 * (100 + symbols))
+        assert found[i].host_verdict == ("barred" if barred else "watched" if odds > 1 else "sound")
+        assert found[i].kept == (not barred and not (breach > 1 and breach * odds >= 2))
+    assert {r.host for r in found.values() if r.host_verdict == "barred"} == {"farm"}
+
+
 def test_mix_meets_targets(docs):
     rows = source_mix.mix_sources(docs, block=8).collect()
     total = sum(r.size for r in rows)
