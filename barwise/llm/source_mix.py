@@ -21,6 +21,7 @@ from .staging import keep, parts_for, running_start
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
+SHARDS = 24
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
@@ -106,23 +107,42 @@ def _mixed_lines(docs: DataFrame, block: int, shards: int, weights: tuple[int, .
         line.join(awards.drop("source", "words"), ["_null", "_source"])
         .withColumn("part_words", part.cast("long"))
         .withColumn("whole_copies", F.col("_rounds").cast("int"))
-        .withColumn("taken", (F.col("_rounds") * F.col("size") + F.col("part_words")).cast("long"))
     )
 
 
-def mix_sources(docs: DataFrame, block: int = 64, **settings) -> DataFrame:
+def _given_to(quota: Column, block: int) -> Column:
+    """Words of a document, repeats counted, that lie in the blocks of one shard's quota."""
+    first = quota["first_block"] * block
+    last = first + quota["blocks"] * block
+
+    def add(total: Column, copy: Column) -> Column:
+        start = copy * F.col("source_size") + F.col("_start")
+        end = start + F.when(copy < F.col("whole_copies"), F.col("size")).otherwise(F.col("part_words"))
+        return total + F.greatest(F.lit(0), F.least(end, last) - F.greatest(start, first)).cast("long")
+
+    return F.aggregate(F.sequence(F.lit(0), F.col("whole_copies")), F.lit(0).cast("long"), add)
+
+
+def mix_sources(docs: DataFrame, block: int = 64, shards: int = SHARDS, **settings) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
-    Returns doc_id, source, size, source_size, target, taken, whole_copies and
-    part_words; other columns of `docs` are ignored: the document enters whole that many
-    times and then once more with its first part_words words. A null text has
+    Returns doc_id, source, size, source_size, target, taken, whole_copies,
+    part_words and shard_words; other columns of `docs` are ignored. Each of `shards` output
+    shards draws its quota of blocks from every source, and shard_words has what each
+    draws from the document (shard, words); taken is their sum. All in all the document enters whole
+    whole_copies times and then once more with its first part_words words. A null text has
     size 0 and is never taken. No document exceeds `repeats` times its size.
     A rerun gives the same mix. Sources are expected to be few enough for one
     task to rank them; their documents never meet in one task. `settings` are
     weights, repeats, seed and rows_in_window.
     """
-    return _mixed_lines(docs, block, 1, **settings).select(
-        "doc_id", "source", "size", "source_size", "target", "taken", "whole_copies", "part_words")
+    drawn = F.transform("quotas", lambda q: F.struct(q["shard"].alias("shard"), _given_to(q, block).alias("words")))
+    return (
+        _mixed_lines(docs, block, shards, **settings)
+        .withColumn("shard_words", F.filter(drawn, lambda x: x["words"] > 0))
+        .withColumn("taken", F.aggregate("shard_words", F.lit(0).cast("long"), lambda total, x: total + x["words"]))
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "whole_copies", "part_words", "shard_words")
+    )
 
 
 def mix_shards(docs: DataFrame, shards: int, block: int = 64, **settings) -> DataFrame:
@@ -137,7 +157,7 @@ def mix_shards(docs: DataFrame, shards: int, block: int = 64, **settings) -> Dat
     meets = lambda q: (q["blocks"] > 0) & (first(q) < end) & (last(q) > start)
     quota = F.col("_quota")
     return (
-        _mixed_lines(docs, block, shards, **settings).where("taken > 0")
+        _mixed_lines(docs, block, shards, **settings).where("size > 0 and (whole_copies > 0 or part_words > 0)")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("whole_copies"))))
         .withColumn("_words", words).where("_words > 0")
         .withColumn("_from", F.col("copy") * F.col("source_size") + F.col("_start"))
@@ -159,7 +179,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often, and as far, as it is taken. Columns as in `docs`."""
     part = F.when(F.col("part_words") > 0, F.array("part_words")).otherwise(F.array().cast("array<long>"))
     copies = F.concat(F.array_repeat("size", F.col("whole_copies")), part)
-    taken = mix_sources(docs, **settings).where("taken > 0").dropDuplicates(["doc_id"])
+    taken = mix_sources(docs, **settings).where("size > 0 and (whole_copies > 0 or part_words > 0)").dropDuplicates(["doc_id"])
     taken = taken.select("doc_id", F.col("size").alias("_mix_size"), copies.alias("_mix_copies"))
     cut = F.when(F.col("_mix_words") < F.col("_mix_size"), first_words(F.col("text"), F.col("_mix_words"))).otherwise(F.col("text"))
     return (
@@ -172,4 +192,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix of all sources takes from every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
     mix = mix_sources(docs)
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "whole_copies", "part_words")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "whole_copies", "part_words", "shard_words")

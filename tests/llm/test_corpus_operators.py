@@ -287,11 +287,13 @@ def test_mix_of_many_small_sources_keeps_its_total(spark):
 
 def test_shards_of_the_mix_share_its_blocks(docs):
     taken = {r.doc_id: r.taken for r in source_mix.mix_sources(docs, block=8).collect() if r.taken}
-    by_doc, by_shard = Counter(), Counter()
+    drawn = {(r.doc_id, x.shard): x.words for r in source_mix.mix_sources(docs, block=8, shards=5).collect() for x in r.shard_words}
+    by_doc, by_shard, by_both = Counter(), Counter(), Counter()
     for r in source_mix.mix_shards(docs, 5, block=8).collect():
         by_doc[r.doc_id] += r.words
         by_shard[r.source, r.shard] += r.words
-    assert by_doc == taken
+        by_both[r.doc_id, r.shard] += r.words
+    assert by_doc == taken and by_both == drawn
     for source in {s for s, _ in by_shard}:
         own = [by_shard[source, k] for k in range(5)]
         assert max(own) - min(own) <= 8 + 7
