@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .staging import keep, parts_for, running_start
-from .text_arrays import TextBlock, slices
+from .text_arrays import TextBlock, return_memory, slices
 
 PIECES = "row long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 4_000_000
+CACHED_WORDS = 500_000
 SLICE_BYTES = 4 << 20
 
 
@@ -113,6 +113,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) ->
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, k) for x, k in zip(zip(*found, strict=True), kinds, strict=True)], names=names)
+        if len(words.known) > CACHED_WORDS:
+            words.clear()
+        return_memory()
 
     return docs.select("row", F.col("text").cast("binary").alias("text")).mapInArrow(cut, PIECES)
 

@@ -11,6 +11,8 @@ a key with a chance of about 1 in 2**50.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +44,12 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task and would keep it."""
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def slices(texts: list[bytes | None], most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about `most` bytes together; a longer text stands alone."""
     first = size = 0
