@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 
 from .calendar import col_
 
+# Bars that one task takes through the indicator windows: about 400 MB of sorted rows.
+TASK_BARS = 200_000
+
+
+def deal_series(rows: DataFrame, count: int, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Rows dealt to tasks by whole series, in as many tasks as ``count`` rows need.
+
+    Bars are short until the windows add their columns, so a task sized by what
+    it reads would hold many times that while it sorts.
+    """
+    least = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(least, -(-count // TASK_BARS)), *keys)
+
 
 def series_window(keys: Sequence[str], time: str = "date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(time)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import is_weekday, weekday_position
+from ..functions.windows import deal_series
 from ..schema import ARRIVAL_COLS, CLEAN_COLUMNS, LINE_COLUMNS, OHLCV_COLS, PRICE_COLS, require_columns
 
 KEYS = ("symbol",)
@@ -189,11 +190,16 @@ def fill_grid(valid: DataFrame, keys: Sequence[str] = KEYS, time: str = "date",
     return expanded.select(*out).dropna(subset=["open", "close"])
 
 
-def clean_bars(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
-    """Whole cleaning stage from typed bar lines to one complete bar per symbol and weekday."""
+def clean_bars(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date", count: int | None = None) -> DataFrame:
+    """Whole cleaning stage from typed bar lines to one complete bar per symbol and weekday.
+
+    With ``count``, the number of lines, the series are dealt to as many tasks as they need.
+    """
     require_columns(lines, LINE_COLUMNS, "bar lines")
     first = dedupe_first_per_date(lines.select(*LINE_COLUMNS), keys, time)
     valid = valid_bars(first).select(*CLEAN_COLUMNS)
+    if count is not None:
+        valid = deal_series(valid, count, keys)
     return fill_grid(valid, keys, time).select(*CLEAN_COLUMNS)
 
 

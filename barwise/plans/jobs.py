@@ -59,7 +59,8 @@ def typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_bars(typed(spark, data_dir))
+    lines = typed(spark, data_dir)
+    return cleaning.clean_bars(lines, count=lines.count())
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.windows import deal_series
 from ..operators import aggregations as agg
 from ..operators.cleaning import clean_bars
 from ..operators.indicators import create_training_set, engineer_features, volatility_columns
@@ -132,9 +133,9 @@ def run_pipeline(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFra
     p = StagePaths(out_root)
     stages.write_stage(ingest_raw_bars(feed), p.raw)
     raw = stages.read_stage(spark, p.raw)
-    stages.write_stage(clean_bars(raw_lines(raw)), p.clean)
+    stages.write_stage(clean_bars(raw_lines(raw), count=raw.count()), p.clean)
     clean = stages.read_stage(spark, p.clean)
-    stages.write_stage(engineer_features(clean), p.indicators)
+    stages.write_stage(engineer_features(deal_series(clean, clean.count())), p.indicators)
     features = stages.read_stage(spark, p.indicators, feature_schema())
     write_views(build_views(features), p.views)
     stages.write_stage(create_training_set(features).select(*TRAINING_COLUMNS), p.final_features)

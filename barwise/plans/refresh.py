@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.windows import deal_series
 from ..operators.aggregations import daily_trend, monthly_summary, volatility_spikes, weekly_summary
 from ..operators.cleaning import clean_bars
 from ..operators.indicators import create_training_set, engineer_features, volatility_columns
@@ -51,7 +52,9 @@ class RevisionStore(BucketedTable):
         self._with_bucket(spark, rows).write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
     def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
-        return merge_latest(None, super().read(spark, buckets), latest=self.latest)
+        """The store's version of each bar, dealt to tasks by symbol, so that work on whole series can go on there."""
+        rows = super().read(spark, buckets)
+        return merge_latest(None, deal_series(rows, rows.count()), latest=self.latest)
 
 
 @dataclass

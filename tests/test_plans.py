@@ -36,3 +36,13 @@ def test_filters_reach_the_scan(spark, small_dir):
 
     plan = _plan(jobs.clean(spark, small_dir).filter(F.col("symbol") == "VRQX"))
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,VRQX)]" in plan
+
+
+def test_tasks_follow_the_number_of_bars(spark, small_dir, monkeypatch):
+    from barwise.functions import windows
+
+    few = jobs.features(spark, small_dir)
+    monkeypatch.setattr(windows, "TASK_BARS", 50)
+    many = jobs.features(spark, small_dir)
+    assert many.rdd.getNumPartitions() == -(-jobs.typed(spark, small_dir).count() // 50)
+    assert many.count() == few.count()
