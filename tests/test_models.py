@@ -5,7 +5,9 @@ from datetime import date
 import numpy as np
 from pyspark.sql import functions as F
 
-from barwise.operators.modeling import MODEL_FEATURES, fit_direction_logistic, score_latest_direction
+from barwise.operators.modeling import (
+    MODEL_FEATURES, _pooled, _year_moments, fit_before, fit_direction_logistic, fit_years, score_latest_direction,
+)
 
 SPLIT = date(2022, 1, 1)
 
@@ -40,3 +42,16 @@ def test_weights_are_optimal_and_scores_follow(spark):
 def test_one_label_gives_no_score(spark):
     rows = _rows(spark, one_label=True)
     assert score_latest_direction(rows, rows, SPLIT).where("p_up is not null").count() == 0
+
+
+def test_years_fitted_together_equal_years_fitted_alone(spark):
+    # Made-up rows of three years, with one feature that changes its scale from year to year.
+    rows = _rows(spark).withColumn("date", F.add_months("date", (12 * (F.col("id") % 3)).cast("int"))).withColumn(
+        "close", F.col("close") * F.pow(F.lit(30.0), F.year("date") - 2021)).persist()
+    found = _year_moments(rows, MODEL_FEATURES)
+    together = fit_years(rows, {y: _pooled([x for x in found if x[0] < y], MODEL_FEATURES) for y in (2022, 2023, 2024)})
+    for year, model in together.items():
+        alone = fit_before(rows, date(year, 1, 1), 0.01)
+        assert abs(model.intercept - alone.intercept) < 1e-6
+        assert all(abs(model.weights[c] - alone.weights[c]) < 1e-6 for c in MODEL_FEATURES)
+    rows.unpersist()
