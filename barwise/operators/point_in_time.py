@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import is_weekday, utc_date
-from ..functions.windows import ema_block_size
+from ..functions.windows import deal_series, ema_block_size
 from ..schema import CLEAN_COLUMNS, FEATURE_COLUMNS
 from .cleaning import dedupe_first_per_date, fill_grid, valid_bars
 from .indicators import engineer_features
@@ -98,7 +98,7 @@ def point_in_time_features(lines: DataFrame) -> DataFrame:
     date and one entry per delivery day.
     """
     received = utc_date("received_at").alias("known_on")
-    bars = valid_bars(dedupe_first_per_date(lines)).select(*CLEAN_COLUMNS, received)
+    bars = deal_series(valid_bars(dedupe_first_per_date(lines)).select(*CLEAN_COLUMNS, received), lines.count())
     deliveries = lines.select("symbol", received).distinct()
     arrivals = bars.select("symbol", "known_on", "date", "close", "volume", is_weekday("date").alias("weekday"))
     days = arrivals.unionByName(deliveries, allowMissingColumns=True).groupBy("symbol").applyInArrow(_follow, DAYS)
