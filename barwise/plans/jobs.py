@@ -397,9 +397,11 @@ def fit_direction_logistic_job(spark, data_dir, split: date = date(2022, 1, 1),
 
 def score_latest_direction_job(spark, data_dir, split: date = date(2022, 1, 1), reg: float = 0.01):
     """Every symbol's newest indicator row, scored by the direction model of rows before ``split``."""
-    rows = saved_features(spark, data_dir)
-    train = create_training_set(rows).select(*TRAINING_COLUMNS)
-    return modeling.score_latest_direction(train, agg.latest_rows(rows), split, reg)
+    # The label is written with the rows, as each pass of the fit would shuffle them again to find it.
+    labelled = features(spark, data_dir).withColumn("target_up", indicators.target_up_expr())
+    rows = saved(spark, data_dir, "indicators", labelled, feature_schema(True))
+    train = indicators.complete_cases(rows).select(*TRAINING_COLUMNS)
+    return modeling.score_latest_direction(train, agg.latest_rows(rows.drop("target_up")), split, reg)
 
 
 def walk_forward_direction_model_job(spark, data_dir, reg: float = 0.01):

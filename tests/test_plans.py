@@ -46,3 +46,11 @@ def test_tasks_follow_the_number_of_bars(spark, small_dir, monkeypatch):
     many = jobs.features(spark, small_dir)
     assert many.rdd.getNumPartitions() == -(-jobs.typed(spark, small_dir).count() // 50)
     assert many.count() == few.count()
+
+
+def test_direction_model_is_fitted_without_shuffling_its_rows(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs.modeling, "score_latest_direction", lambda train, *others: seen.append(train))
+    jobs.score_latest_direction_job(spark, small_dir)
+    assert "Exchange" not in _plan(seen[0])
+    assert seen[0].count() == jobs.training(spark, small_dir).count()
