@@ -12,6 +12,8 @@ from ..functions.ordered import SAME, running_totals
 from .modeling import MODEL_FEATURES
 
 BINS = 10
+# How far, as a share of all rows, an estimated rank may be off.
+RANK_ERROR = 2e-4
 
 
 def _long(rows: DataFrame, cols: Sequence[str], *others: Column) -> DataFrame:
@@ -20,6 +22,12 @@ def _long(rows: DataFrame, cols: Sequence[str], *others: Column) -> DataFrame:
     return rows.select(*others, each.alias("_each")).select(*[o for o in rows.select(*others).columns], "_each.feature", "_each.value")
 
 
+def _with_numbers(values: DataFrame, numbers: dict[str, Sequence[float | None]], names: Sequence[str]) -> DataFrame:
+    """Rows with the few ``numbers`` of their feature in columns ``names``, without moving a row."""
+    found = values.sparkSession.createDataFrame([(c, *v) for c, v in numbers.items()], ", ".join(["feature string", *[f"{n} double" for n in names]]))
+    return values.join(F.broadcast(found), "feature")
+
+
 def rank_direction_features(training: DataFrame, cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
     """How well each single feature separates the days before a rise from the others, per calendar year.
 
@@ -37,10 +45,31 @@ def rank_direction_features(training: DataFrame, cols: Sequence[str] = tuple(MOD
     return years.select("feature", "year", "up_rows", "other_rows", F.try_divide("_won", pairs).alias("auc"))
 
 
+def _near_edges(rows: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
+    """One row per feature, its value replaced by one nearer to a decile edge if it is far from all; this keeps their order.
+
+    An estimate gives a narrow range of values that surely holds each edge. Values
+    in a range stay as they are; others become the end of the range below them.
+    """
+    shares = [k / BINS for k in range(1, BINS)]
+    low = [max(0.0, s - 2 * RANK_ERROR) for s in shares]
+    high = [min(1.0, s + 2 * RANK_ERROR + 1 / n) for s in shares]
+    found = rows.select(*[F.col(c).cast("double").alias(c) for c in cols]).approxQuantile(list(cols), low + high, RANK_ERROR)
+    starts, ends = [[f"_{side}_{k}" for k in range(1, BINS)] for side in ("from", "to")]
+    values = _with_numbers(_long(rows, cols), dict(zip(cols, found, strict=True)), starts + ends)
+    inside = [F.when(F.col("value") >= F.col(a), F.least("value", b)) for a, b in zip(starts, ends)]
+    return values.select("feature", F.greatest(starts[0], *inside).alias("value"))
+
+
 def decile_edges(rows: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, list[float]]]:
-    """Number of rows, and for each column the values at ascending rank ``ceil(k n / 10)`` for k from 1 to 9."""
+    """Number of rows, and for each column the values at ascending rank ``ceil(k n / 10)`` for k from 1 to 9.
+
+    Only the few values near an edge are sorted.
+    """
     n = rows.count()
-    counts = _long(rows, cols).groupBy("feature", "value").agg(F.count("*").alias("times"))
+    if not n:
+        return 0, {c: [] for c in cols}
+    counts = _near_edges(rows, n, cols).groupBy("feature", "value").agg(F.count("*").alias("times"))
     ranked = running_totals(counts, ["feature"], "value", ["times"])
     rank = lambda k: F.ceil(k * F.lit(n) / F.lit(BINS))
     held = F.filter(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: (rank(k) > F.col("before_times")) & (rank(k) <= F.col("before_times") + F.col("times")))
@@ -58,12 +87,13 @@ def monitor_feature_drift(training: DataFrame, split: date = date(2022, 1, 1), c
     """
     before = F.col("date") < F.lit(split)
     n, edges = decile_edges(training.where(before), cols)
-    cuts = training.sparkSession.createDataFrame([(c, edges[c]) for c in cols], "feature string, edges array<double>")
 
     # The training period is year null.
     year = F.when(~before, F.year("date")).alias("year")
-    above = lambda e: F.col("value") - e > SAME * F.greatest(F.abs("value"), F.abs(e))
-    placed = _long(training, cols, year).join(cuts, "feature").select("feature", "year", F.size(F.filter("edges", above)).alias("bin"))
+    names = [f"_edge_{k}" for k in range(1, BINS)]
+    values = _with_numbers(_long(training, cols, year), {c: edges[c] or [None] * len(names) for c in cols}, names)
+    above = lambda e: F.col("value") - F.col(e) > SAME * F.greatest(F.abs("value"), F.abs(e))
+    placed = values.select("feature", "year", sum((F.when(above(e), 1).otherwise(0) for e in names), F.lit(0)).alias("bin"))
     shares = placed.groupBy("feature", "year", "bin").agg(F.count("*").alias("times")).groupBy("feature", "year").agg(
         F.sum("times").alias("rows"), F.map_from_entries(F.collect_list(F.struct("bin", "times"))).alias("bins"))
     base = shares.where("year is null").select("feature", F.col("bins").alias("base"))

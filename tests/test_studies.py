@@ -191,3 +191,19 @@ def test_every_model_input_is_checked(spark, odd_dir):
     assert {r.feature for r in ranked.select("feature").distinct().collect()} == set(MODEL_FEATURES)
     drift = studies.monitor_feature_drift_job(spark, odd_dir)
     assert drift.columns == ["feature", "year", "rows", "psi"] and drift.count() % len(MODEL_FEATURES) == 0
+
+
+def test_decile_edges_sort_only_values_near_them(spark, monkeypatch):
+    """Made-up columns: spread values, and few distinct ones."""
+    from barwise.operators import feature_checks
+
+    sorted_rows = []
+    totals = feature_checks.running_totals
+    monkeypatch.setattr(feature_checks, "running_totals", lambda rows, *rest: sorted_rows.append(rows.count()) or totals(rows, *rest))
+    n = 20_011
+    rows = spark.range(n).selectExpr("double(pmod(id * 7919, 20011)) - 5000 spread", "double(id % 4) few")
+    found, edges = feature_checks.decile_edges(rows, ["spread", "few"])
+    ranks = [-(-k * n // 10) for k in range(1, 10)]
+    assert found == n and edges["spread"] == [r - 5001.0 for r in ranks]
+    assert edges["few"] == [float(sorted(i % 4 for i in range(n))[r - 1]) for r in ranks]
+    assert sorted_rows[0] < n / 50
