@@ -38,9 +38,16 @@ def arrival_key():
     return F.struct(*[F.col(c) for c in ARRIVAL_COLS])
 
 
-def dedupe_first_per_date(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date") -> DataFrame:
-    """Earliest line in arrival order for each series key and date; no validity check first."""
+def dedupe_first_per_date(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date",
+                          count: int | None = None) -> DataFrame:
+    """Earliest line in arrival order for each series key and date; no validity check first.
+
+    Picking whole lines sorts them. With ``count``, the number of lines, they are dealt
+    to as many tasks as they need before that, so none sorts all that it reads of a file.
+    """
     require_columns(lines, [*keys, time, *ARRIVAL_COLS], "bar lines")
+    if count is not None:
+        lines = deal_series(lines, count, [*keys, time])
     payload = [c for c in lines.columns if c not in (*keys, time)]
     ordered = ARRIVAL_COLS + [c for c in payload if c not in ARRIVAL_COLS]
     first = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_first")
@@ -196,7 +203,7 @@ def clean_bars(lines: DataFrame, keys: Sequence[str] = KEYS, time: str = "date",
     With ``count``, the number of lines, the series are dealt to as many tasks as they need.
     """
     require_columns(lines, LINE_COLUMNS, "bar lines")
-    first = dedupe_first_per_date(lines.select(*LINE_COLUMNS), keys, time)
+    first = dedupe_first_per_date(lines.select(*LINE_COLUMNS), keys, time, count)
     valid = valid_bars(first).select(*CLEAN_COLUMNS)
     if count is not None:
         valid = deal_series(valid, count, keys)

@@ -54,3 +54,10 @@ def test_direction_model_is_fitted_without_shuffling_its_rows(spark, small_dir,
     jobs.score_latest_direction_job(spark, small_dir)
     assert "Exchange" not in _plan(seen[0])
     assert seen[0].count() == jobs.training(spark, small_dir).count()
+
+
+def test_no_task_sorts_all_that_it_reads_of_a_file(spark, small_dir):
+    """First lines are picked only after the lines are dealt to tasks."""
+    plan = _plan(jobs.clean(spark, small_dir))
+    assert "SortAggregate" in plan
+    assert "SortAggregate" not in plan[plan.rindex("Exchange"):]
