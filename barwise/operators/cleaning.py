@@ -13,7 +13,7 @@ The order of the steps is part of the meaning:
    final real row, leading rows stay empty);
 6. rows still without open or close are dropped.
 
-Step 1 is an aggregate on (symbol, date) with map-side combine, so a symbol
+Step 1 is an aggregate on (symbol, date), spread over tasks by both, so a symbol
 that delivers many snapshots per day never lands in one task. Steps 4-6 need
 no join: each real weekday row looks at the next one with ``lead`` and expands
 the weekdays in between with ``sequence``, all in one pass over a series.

@@ -83,7 +83,7 @@ def monitor_feature_drift(training: DataFrame, split: date = date(2022, 1, 1), c
     Rows before ``split`` cut each feature into ten bins of equal counts. The
     index compares the shares of the bins, with one row added to each: 0 means no
     drift, more than about 0.25 that a model fitted before should be retrained.
-    Null if no rows lie before ``split``. Only the bins' edges reach the driver.
+    Null if no rows lie before ``split``. Only the bins' edges and their estimates reach the driver.
     """
     before = F.col("date") < F.lit(split)
     n, edges = decile_edges(training.where(before), cols)
