@@ -14,16 +14,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.calendar import is_weekday
 from ..functions.windows import deal_series
 from ..operators.aggregations import daily_trend, monthly_summary, volatility_spikes, weekly_summary
-from ..operators.cleaning import clean_bars
+from ..operators.cleaning import clean_bars, fill_grid, valid_bars
 from ..operators.indicators import create_training_set, engineer_features, volatility_columns
-from ..schema import LINE_COLUMNS, TRAINING_COLUMNS, VIEW_SCHEMAS, feature_schema
-from .store import BUCKET, BucketedTable, SymbolTable, merge_latest
+from ..schema import CLEAN_COLUMNS, LINE_COLUMNS, TRAINING_COLUMNS, VIEW_SCHEMAS, feature_schema
+from .store import BUCKET, SINCE, BucketedTable, SymbolTable, merge_latest
+
+# Tasks that share a bucket's lines while they are merged.
+BUCKET_PARTS = 4
 
 LINE_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
@@ -46,16 +50,43 @@ class RevisionStore(BucketedTable):
         self.latest = latest
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> None:
-        """Fold a batch of typed lines in."""
+        """Fold a batch of typed lines in; they are dealt to tasks once, to pick versions and to write buckets."""
         self.lay_out(spark, batch)
-        rows = merge_latest(None, batch.select(*LINE_COLUMNS), latest=self.latest)
-        self._with_bucket(spark, rows).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        part = F.pmod(F.xxhash64("date"), F.lit(BUCKET_PARTS)).alias("_part")
+        rows = batch.select(*LINE_COLUMNS, self.bucket(spark).alias(BUCKET), part).repartition(BUCKET, "_part")
+        rows = merge_latest(None, rows, (BUCKET, "_part", "symbol", "date"), self.latest)
+        rows.drop("_part").write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
-    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The store's version of each bar, dealt to tasks by symbol, so that work on whole series can go on there."""
+    def _lines(self, spark: SparkSession, buckets: Sequence[int] | None, symbols: DataFrame | None) -> DataFrame:
         rows = super().read(spark, buckets)
+        return rows if symbols is None else rows.join(F.broadcast(symbols.select("symbol").distinct()), "symbol", "left_semi")
+
+    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None, symbols: DataFrame | None = None) -> DataFrame:
+        """The store's version of each bar, dealt to tasks by symbol, so that work on whole series can go on there.
+
+        With ``symbols``, only their bars.
+        """
+        rows = self._lines(spark, buckets, symbols)
         return merge_latest(None, deal_series(rows, rows.count()), latest=self.latest)
 
+    def clean_with(self, spark: SparkSession, batch: DataFrame, buckets: Sequence[int]) -> DataFrame:
+        """Clean bars of the symbols in ``batch``, from its lines and those stored before it is merged.
+
+        ``since`` is the symbol's last real bar before the first date that the batch
+        changes: neither this bar nor any before it is other than without the batch.
+        Null where no such bar exists.
+        """
+        batch = batch.select(*LINE_COLUMNS)
+        # Of two copies of a line the new one counts, since a repeated batch may be stored already.
+        rows = self._lines(spark, buckets, batch).withColumn("_old", F.lit(True)).unionByName(batch.withColumn("_old", F.lit(False)))
+        lines = merge_latest(None, deal_series(rows, rows.count()), latest=self.latest)
+        series = Window.partitionBy("symbol")
+        changed = F.coalesce(F.min(F.when(~F.col("_old"), F.col("date"))).over(series), F.lit("9999-12-31").cast("date"))
+        bars = valid_bars(lines.withColumn("_changed", changed))
+        kept = F.when(is_weekday("date") & (F.col("date") < F.col("_changed")), F.col("date"))
+        bars = bars.select(*CLEAN_COLUMNS, F.max(kept).over(series).alias(SINCE))
+        return fill_grid(bars, ("symbol", SINCE))
+
 
 @dataclass
 class IndicatorTables:
@@ -109,7 +140,7 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
     if not buckets:
         return
     t.first_lines.merge(spark, new_lines)
-    _recompute(spark, t, t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi"), touched)
+    _recompute(spark, t, t.first_lines.read(spark, buckets, touched), touched)
     touched.unpersist()
 
 
@@ -138,7 +169,7 @@ def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFram
     if buckets:
         left = lines.where(t.first_lines.bucket(spark).isin(buckets)).join(gone, "file_id", "left_anti")
         t.first_lines.replace_buckets(spark, merge_latest(None, left, latest=False), buckets)
-        _recompute(spark, t, t.first_lines.read(spark, buckets).join(touched, "symbol", "left_semi"), touched)
+        _recompute(spark, t, t.first_lines.read(spark, buckets, touched), touched)
     touched.unpersist()
 
 

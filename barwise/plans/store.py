@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ BUCKET = "bucket"
 LAYOUT = "_buckets-"
 LEAST_BUCKETS = 16
 BUCKET_ROWS = 2_000_000
+SINCE = "since"
 
 
 class BucketedTable:
@@ -97,10 +98,11 @@ class SymbolTable:
 
     The rows go to ``<path>/rows/version=<n>``. Only then are the touched symbols
     listed under ``<path>/symbols/version=<n>``, and readers take each symbol's rows
-    from the newest version that lists it. So an update that stops at any point
-    loses nothing and can be repeated, other symbols are not rewritten, and a
-    symbol left without rows disappears. One writer at a time; a version that no
-    symbol has as its newest is no longer read.
+    from the newest version that lists it. A version may replace a symbol's rows
+    from one date on only; older dates then stay with earlier versions. So an
+    update that stops at any point loses nothing and can be repeated, other symbols
+    are not rewritten, and a symbol left without rows disappears. One writer at a
+    time; a version that later ones replace for all its symbols is no longer read.
     """
 
     def __init__(self, path: str, schema: T.StructType):
@@ -115,30 +117,58 @@ class SymbolTable:
         return sorted(int(x.getPath().getName().removeprefix("version=")) for x in taken)
 
     def outdated(self, spark: SparkSession) -> list[str]:
-        """Folders of versions that are no symbol's newest, for a retention job to remove.
+        """Folders of versions that no symbol's rows are read from, for a retention job to remove.
 
         The last version is never among them, as its update may still be running.
         """
-        read = {r.version for r in self._newest(spark).select("version").distinct().collect()}
+        read = {r.version for r in self._current(spark).select("version").distinct().collect()}
         return [f"{self.path}/rows/version={v}" for v in self._versions(spark)[:-1] if v not in read]
 
-    def _newest(self, spark: SparkSession) -> DataFrame:
-        listed = spark.read.schema("symbol string, version int").parquet(f"{self.path}/symbols")
-        return listed.groupBy("symbol").agg(F.max("version").alias("version"))
+    def _listed(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"symbol string, {SINCE} date, version int").parquet(f"{self.path}/symbols")
+
+    def _current(self, spark: SparkSession) -> DataFrame:
+        """The versions that hold rows of each symbol, and the date from which later ones replace them."""
+        since = F.coalesce(SINCE, F.lit("0001-01-01").cast("date"))
+        later = Window.partitionBy("symbol").orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+        listed = self._listed(spark).select("symbol", "version", since.alias(SINCE), F.min(since).over(later).alias("_until"))
+        return listed.where(F.col("_until").isNull() | (F.col(SINCE) < F.col("_until"))).drop(SINCE)
+
+    def _changed(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """Rows from their date ``since`` on, and all rows of symbols that the table doesn't hold yet."""
+        fs, symbols = file_system(spark, f"{self.path}/symbols")
+        if not fs.exists(symbols):
+            return rows.withColumn(SINCE, F.lit(None).cast("date"))
+        known = self._listed(spark).select("symbol").distinct().withColumn("_known", F.lit(True))
+        rows = rows.join(F.broadcast(known), "symbol", "left").withColumn(SINCE, F.when(F.col("_known"), F.col(SINCE)))
+        return rows.where(F.col(SINCE).isNull() | (F.col("date") >= F.col(SINCE)))
 
     def replace(self, spark: SparkSession, rows: DataFrame, symbols: DataFrame) -> DataFrame:
-        """Make ``rows`` all that the table holds of ``symbols``; returns them as written."""
+        """Make ``rows`` all that the table holds of ``symbols``; returns them as written.
+
+        With a column ``since``, one date for each symbol, only rows from that date on
+        are written and replaced; null stands for all. A symbol that keeps older rows
+        must have a row from that date on.
+        """
         version = self._next_version(spark)
         written = f"{self.path}/rows/version={version}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(written)
-        symbols.select("symbol").distinct().write.parquet(f"{self.path}/symbols/version={version}")
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        listed = symbols.select("symbol").distinct()
+        if SINCE in rows.columns:
+            self._changed(spark, rows).select(*columns, SINCE).write.parquet(written)
+            starts = spark.read.schema(f"symbol string, {SINCE} date").parquet(written).groupBy("symbol").agg(F.min(SINCE).alias(SINCE))
+            listed = listed.join(starts, "symbol", "left")
+        else:
+            rows.select(*columns).write.parquet(written)
+        listed.write.parquet(f"{self.path}/symbols/version={version}")
         return spark.read.schema(self.schema).parquet(written)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of every symbol."""
         versioned = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())])
         rows = spark.read.schema(versioned).parquet(f"{self.path}/rows")
-        return rows.join(self._newest(spark), ["symbol", "version"]).select(*self.schema.fieldNames())
+        rows = rows.join(self._current(spark), ["symbol", "version"])
+        return rows.where(F.col("_until").isNull() | (F.col("date") < F.col("_until"))).select(*self.schema.fieldNames())
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("symbol", "date"),

@@ -83,3 +83,36 @@ def test_stream_goes_on_after_a_stop(spark, odd_dir, tmp_path):
         first, targets = recompute_tables(state, ["spike_days"])
         run_batches(bar_line_stream(spark, landing), SymbolRecompute(spark, first, targets), f"{state}/progress")
     _same(targets["spike_days"][0].read(spark), jobs.spike_days_job(spark, odd_dir), "spike_days")
+
+
+def test_only_changed_indicator_rows_are_written(spark, tmp_path):
+    """Made-up bars of two symbols. After a first batch come the next day, a late old day, an older first line and a copy."""
+    rows = lambda lines: spark.createDataFrame(lines, "symbol string, day int, volume double, file_id long, received long").selectExpr(
+        "symbol", "date_add(date'2024-01-01', day) date", *[f"double(10 + day * 7 % 5) {c}" for c in ("open", "high", "low", "close", "adj_close")],
+        "volume", "file_id", "1 line_no", "timestamp_seconds(received) received_at")
+    weekdays = [d for d in range(100) if d % 7 < 5 and d != 50]
+    batches = [
+        [(s, d, 5.0, d, 1000 + d) for s in "AB" for d in weekdays],
+        [("A", 100, 5.0, 100, 2000)],
+        [("A", 50, 5.0, 101, 2001)],
+        [("B", 95, 0.0, 102, 900), ("B", 96, 5.0, 96, 1096)],
+        [("A", 99, 6.0, 103, 2002)],
+    ]
+    first, targets = recompute_tables(str(tmp_path), ["features"])
+    table, update = targets["features"][0], SymbolRecompute(spark, first, targets)
+    for number, lines in enumerate(batches):
+        for _ in range(2):
+            update(rows(lines), number)
+        so_far = rows([line for batch in batches[:number + 1] for line in batch])
+        _same(table.read(spark), engineer_features(clean_bars(so_far)), f"features after batch {number}")
+    written = [spark.read.parquet(f"{table.path}/rows/version={v}").count() for v in range(1, 11)]
+    assert written[0] == 144 and written[2:4] == [2, 2] and written[4] == 38 and max(written[6:]) < 6
+
+
+def test_indicators_in_any_split(spark, odd_dir, tmp_path):
+    lines = jobs.typed(spark, odd_dir).persist()
+    first, targets = recompute_tables(str(tmp_path), ["features"])
+    update = SymbolRecompute(spark, first, targets)
+    for part in range(3):
+        update(lines.where(F.pmod(F.xxhash64("file_id"), F.lit(3)) == part), part)
+    _same(targets["features"][0].read(spark), jobs.features(spark, odd_dir), "features")
