@@ -28,8 +28,11 @@ from .staging import keep, parts_for, running_start
 from .text_arrays import TextBlock, return_memory, slices
 
 PIECES = "row long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 SLICE_BYTES = 4 << 20
+# Stands between words that are encoded together; that many make one call.
+MARK = "\x01"
+WORDS_TOGETHER = 256
 
 
 class WordTokenizer:
@@ -44,6 +47,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.clear()
 
     def clear(self) -> None:
@@ -51,12 +55,35 @@ class WordTokenizer:
         self.first, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
         self.ids = array("I")
 
-    def learn(self, words: list[str], keys: np.ndarray) -> None:
-        """Encode new words; their keys ascend."""
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         count = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=count.sum()), count
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in turn, and the number of ids of each word.
+
+        Most of the cost of a short call is not in the word, so many words are encoded
+        in one, with marks between them. Where the marks can't be told from the words,
+        each word has a call of its own.
+        """
+        groups = [words[i : i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        texts = [f" {MARK} ".join([*group, ""]) for group in groups]
+        if len(self.mark) != 1 or sum(text.count(MARK) for text in texts) != len(words):
+            return self._one_by_one(words)
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=sum(map(len, found)))
+        marks = ids == self.mark[0]
+        ends = np.flatnonzero(marks)
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return ids[~marks], (np.diff(ends, prepend=-1) - 1).astype(np.int32)
+
+    def learn(self, words: list[str], keys: np.ndarray) -> None:
+        """Encode new words; their keys ascend."""
+        ids, count = self._together(words)
         first = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
-        self.ids.extend(chain.from_iterable(found))
+        self.ids.frombytes(ids.tobytes())
         at = np.searchsorted(self.known, keys)
         self.known = np.insert(self.known, at, keys)
         self.first, self.count = np.insert(self.first, at, first), np.insert(self.count, at, count)
