@@ -153,13 +153,14 @@ class SymbolTable:
         version = self._next_version(spark)
         written = f"{self.path}/rows/version={version}"
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        dated = SINCE in rows.columns
+        if dated:
+            rows, columns = self._changed(spark, rows), [*columns, SINCE]
+        rows.select(*columns).write.parquet(written)
         listed = symbols.select("symbol").distinct()
-        if SINCE in rows.columns:
-            self._changed(spark, rows).select(*columns, SINCE).write.parquet(written)
+        if dated:
             starts = spark.read.schema(f"symbol string, {SINCE} date").parquet(written).groupBy("symbol").agg(F.min(SINCE).alias(SINCE))
             listed = listed.join(starts, "symbol", "left")
-        else:
-            rows.select(*columns).write.parquet(written)
         listed.write.parquet(f"{self.path}/symbols/version={version}")
         return spark.read.schema(self.schema).parquet(written)
 
@@ -168,7 +169,10 @@ class SymbolTable:
         versioned = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())])
         rows = spark.read.schema(versioned).parquet(f"{self.path}/rows")
         rows = rows.join(self._current(spark), ["symbol", "version"])
-        return rows.where(F.col("_until").isNull() | (F.col("date") < F.col("_until"))).select(*self.schema.fieldNames())
+        current = F.col("_until").isNull()
+        if "date" in self.schema.fieldNames():
+            current |= F.col("date") < F.col("_until")
+        return rows.where(current).select(*self.schema.fieldNames())
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("symbol", "date"),
