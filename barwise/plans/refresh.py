@@ -3,7 +3,8 @@
 A new bar line can change earlier rows of its symbol (filled gaps, trailing
 repeats, windows, lags, OBV, the spike threshold, the previous row's label),
 so a refresh recomputes every *touched symbol* from its full history and
-leaves all other symbols' rows as they are. The history kept for this is the
+leaves all other symbols' rows as they are. Rows before a symbol's first changed
+bar come out as they were, so only later ones are written. The history kept for this is the
 first line per (symbol, date) in arrival order: cleaning uses nothing else,
 and folding new lines into it with a minimum over the arrival key is
 order-independent, so late lines for old dates need no special case.
@@ -21,10 +22,10 @@ from pyspark.sql import types as T
 from ..functions.calendar import is_weekday
 from ..functions.windows import deal_series
 from ..operators.aggregations import daily_trend, monthly_summary, volatility_spikes, weekly_summary
-from ..operators.cleaning import clean_bars, fill_grid, valid_bars
-from ..operators.indicators import create_training_set, engineer_features, volatility_columns
+from ..operators.cleaning import fill_grid, valid_bars
+from ..operators.indicators import complete_cases, engineer_features, target_up_expr, volatility_columns
 from ..schema import CLEAN_COLUMNS, LINE_COLUMNS, TRAINING_COLUMNS, VIEW_SCHEMAS, feature_schema
-from .store import BUCKET, SINCE, BucketedTable, SymbolTable, merge_latest
+from .store import BUCKET, SERIES, SINCE, BucketedTable, SymbolTable, merge_latest
 
 # Tasks that share a bucket's lines while they are merged.
 BUCKET_PARTS = 4
@@ -82,10 +83,15 @@ class RevisionStore(BucketedTable):
         lines = merge_latest(None, deal_series(rows, rows.count()), latest=self.latest)
         series = Window.partitionBy("symbol")
         changed = F.coalesce(F.min(F.when(~F.col("_old"), F.col("date"))).over(series), F.lit("9999-12-31").cast("date"))
-        bars = valid_bars(lines.withColumn("_changed", changed))
-        kept = F.when(is_weekday("date") & (F.col("date") < F.col("_changed")), F.col("date"))
-        bars = bars.select(*CLEAN_COLUMNS, F.max(kept).over(series).alias(SINCE))
-        return fill_grid(bars, ("symbol", SINCE))
+        return clean_since(lines.withColumn("_changed", changed))
+
+
+def clean_since(lines: DataFrame) -> DataFrame:
+    """Clean bars of first lines, with the date ``since`` of the symbol's last real bar before its date ``_changed``."""
+    bars = valid_bars(lines)
+    kept = F.when(is_weekday("date") & (F.col("date") < F.col("_changed")), F.col("date"))
+    bars = bars.select(*CLEAN_COLUMNS, F.max(kept).over(Window.partitionBy("symbol")).alias(SINCE))
+    return fill_grid(bars, SERIES)
 
 
 @dataclass
@@ -98,57 +104,52 @@ class IndicatorTables:
         self.first_lines = RevisionStore(f"{self.root}/first_lines", latest=False)
         self.withdrawn = f"{self.root}/withdrawn"
         self.indicators = SymbolTable(f"{self.root}/indicators", feature_schema())
+        # The same files with the label, which is found while a series' rows are together.
+        self.labelled = SymbolTable(f"{self.root}/indicators", feature_schema(True))
         self.training = SymbolTable(f"{self.root}/final_features", feature_schema(True))
         self.views = {v: SymbolTable(f"{self.root}/views/{v}", VIEW_SCHEMAS[v]) for v in VIEW_SCHEMAS}
 
 
-def views_and_training(feats: DataFrame) -> dict[str, DataFrame]:
-    """Training table and the four views derived from indicator rows."""
-    return {
-        "final_features": create_training_set(feats).select(*TRAINING_COLUMNS),
-        "daily_trend": daily_trend(feats),
-        "volatility_spikes": volatility_spikes(volatility_columns(feats)),
-        "weekly_summary": weekly_summary(feats),
-        "monthly_summary": monthly_summary(feats),
-    }
-
-
-def _targets(t: IndicatorTables) -> dict[str, SymbolTable]:
-    return {"final_features": t.training, **t.views}
-
-
 def build_from_history(spark: SparkSession, tables: IndicatorTables, history_lines: DataFrame) -> None:
     """Initial full build of all tables from typed history lines."""
     t = tables
     t.first_lines.merge(spark, history_lines)
     history = t.first_lines.read(spark)
-    _recompute(spark, t, history, history.select("symbol"))
+    _recompute(spark, t, clean_since(history.withColumn("_changed", F.lit(None).cast("date"))), history.select("symbol"))
 
 
 def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame) -> None:
-    """Fold new typed lines in and recompute every table for the symbols they touch.
+    """Fold new typed lines in and bring every table up to date for the symbols they touch.
 
     The touched symbols' indicator rows are recomputed once from their whole
-    first-line history and written; the training table and views of those
-    symbols are then derived from the written rows.
+    first-line history, and written from the first changed bar on; the training
+    table and views of those symbols are then derived from the written rows.
     """
-    new_lines = new_lines.select(*LINE_COLUMNS)
     t = tables
-    touched = new_lines.select("symbol").distinct().persist()
+    new_lines = new_lines.select(*LINE_COLUMNS)
+    touched = new_lines.select("symbol").distinct()
     t.first_lines.lay_out(spark, new_lines)
     buckets = t.first_lines.touched_buckets(touched)
-    if not buckets:
-        return
-    t.first_lines.merge(spark, new_lines)
-    _recompute(spark, t, t.first_lines.read(spark, buckets, touched), touched)
-    touched.unpersist()
-
-
-def _recompute(spark: SparkSession, t: IndicatorTables, history: DataFrame, symbols: DataFrame) -> None:
-    """Derive every table's rows of ``symbols`` from their whole ``history`` of first lines."""
-    feats = t.indicators.replace(spark, engineer_features(clean_bars(history)), symbols)
-    for name, df in views_and_training(feats).items():
-        _targets(t)[name].replace(spark, df, symbols)
+    if buckets:
+        clean = t.first_lines.clean_with(spark, new_lines, buckets)
+        t.first_lines.merge(spark, new_lines)
+        _recompute(spark, t, clean, touched)
+
+
+def _recompute(spark: SparkSession, t: IndicatorTables, clean: DataFrame, symbols: DataFrame) -> None:
+    """Derive every table's rows of ``symbols`` from all their ``clean`` bars; only rows that can have changed are written."""
+    labelled = engineer_features(clean, SERIES).withColumn("target_up", target_up_expr(keys=SERIES))
+    written = t.labelled.replace(spark, labelled, symbols)
+    changed = t.labelled.last_update(spark)
+    t.training.replace(spark, complete_cases(written), changed)
+    t.views["daily_trend"].replace(spark, daily_trend(written), changed)
+    rows = t.indicators.read(spark).join(F.broadcast(changed), "symbol")
+    # A spike depends on the whole history, a summary on the rows of its week or month.
+    t.views["volatility_spikes"].replace(spark, volatility_spikes(volatility_columns(rows)), changed.select("symbol"))
+    recent = rows.where(F.col(SINCE).isNull() | (F.col("date") >= F.date_sub(SINCE, 31)))
+    for name, summary in (("weekly_summary", weekly_summary), ("monthly_summary", monthly_summary)):
+        periods = summary(recent, SERIES).where(F.col(SINCE).isNull() | (F.col("date") >= F.col(SINCE)))
+        t.views[name].replace(spark, periods.drop(SINCE), changed)
 
 
 def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFrame, files: DataFrame) -> None:
@@ -164,12 +165,13 @@ def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFram
     files.select(F.col("file_id").cast("long")).distinct().write.mode("append").parquet(t.withdrawn)
     gone = spark.read.parquet(t.withdrawn).distinct()
     lines = lines.select(*LINE_COLUMNS)
-    touched = lines.join(files, "file_id", "left_semi").select("symbol").distinct().persist()
+    touched = lines.join(files, "file_id", "left_semi").select("symbol").distinct().withColumn("_changed", F.lit(None).cast("date")).persist()
     buckets = t.first_lines.touched_buckets(touched)
     if buckets:
         left = lines.where(t.first_lines.bucket(spark).isin(buckets)).join(gone, "file_id", "left_anti")
         t.first_lines.replace_buckets(spark, merge_latest(None, left, latest=False), buckets)
-        _recompute(spark, t, t.first_lines.read(spark, buckets, touched), touched)
+        history = t.first_lines.read(spark, buckets, touched).join(F.broadcast(touched), "symbol")
+        _recompute(spark, t, clean_since(history), touched)
     touched.unpersist()
 
 

@@ -20,6 +20,8 @@ LAYOUT = "_buckets-"
 LEAST_BUCKETS = 16
 BUCKET_ROWS = 2_000_000
 SINCE = "since"
+# Clean bars of an update come with one date ``since`` for each symbol; as a key it stays with them.
+SERIES = ("symbol", SINCE)
 
 
 class BucketedTable:
@@ -148,7 +150,8 @@ class SymbolTable:
 
         With a column ``since``, one date for each symbol, only rows from that date on
         are written and replaced; null stands for all. A symbol that keeps older rows
-        must have a row from that date on.
+        must have a row from that date on. Where ``symbols`` has this column instead,
+        ``rows`` are those from that date on, and there may be none.
         """
         version = self._next_version(spark)
         written = f"{self.path}/rows/version={version}"
@@ -157,18 +160,22 @@ class SymbolTable:
         if dated:
             rows, columns = self._changed(spark, rows), [*columns, SINCE]
         rows.select(*columns).write.parquet(written)
-        listed = symbols.select("symbol").distinct()
+        listed = symbols.select("symbol", *[c for c in (SINCE,) if c in symbols.columns and not dated]).distinct()
         if dated:
             starts = spark.read.schema(f"symbol string, {SINCE} date").parquet(written).groupBy("symbol").agg(F.min(SINCE).alias(SINCE))
             listed = listed.join(starts, "symbol", "left")
         listed.write.parquet(f"{self.path}/symbols/version={version}")
         return spark.read.schema(self.schema).parquet(written)
 
+    def last_update(self, spark: SparkSession) -> DataFrame:
+        """The symbols of the newest version, and the date ``since`` which it replaced their rows; null stands for all."""
+        return spark.read.schema(f"symbol string, {SINCE} date").parquet(f"{self.path}/symbols/version={self._versions(spark)[-1]}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of every symbol."""
         versioned = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())])
         rows = spark.read.schema(versioned).parquet(f"{self.path}/rows")
-        rows = rows.join(self._current(spark), ["symbol", "version"])
+        rows = rows.join(F.broadcast(self._current(spark)), ["symbol", "version"])
         current = F.col("_until").isNull()
         if "date" in self.schema.fieldNames():
             current |= F.col("date") < F.col("_until")

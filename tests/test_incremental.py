@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.cleaning import clean_bars
-from barwise.operators.indicators import engineer_features
+from barwise.operators.indicators import create_training_set, engineer_features
 from barwise.plans import jobs
-from barwise.plans.refresh import IndicatorTables, RevisionStore, build_from_history, withdraw_files
+from barwise.plans.pipeline import build_views
+from barwise.plans.refresh import IndicatorTables, RevisionStore, build_from_history, refresh, withdraw_files
+from barwise.schema import LINE_COLUMNS
 from barwise.sources.feed import read_bar_feed
 from barwise.streaming.jobs import SymbolRecompute, bar_line_stream, recompute_tables, run_batches
 from test_oracle_sql import assert_same_rows
@@ -116,3 +118,30 @@ def test_indicators_in_any_split(spark, odd_dir, tmp_path):
     for part in range(3):
         update(lines.where(F.pmod(F.xxhash64("file_id"), F.lit(3)) == part), part)
     _same(targets["features"][0].read(spark), jobs.features(spark, odd_dir), "features")
+
+
+def test_refresh_writes_changed_rows_only(spark, tmp_path):
+    """Made-up bars of two symbols; then the next day, a late old day, and a file that is withdrawn."""
+    rows = lambda lines: spark.createDataFrame(lines, "symbol string, day int, file_id long").selectExpr(
+        "symbol", "date_add(date'2024-01-01', day) date", *[f"double(10 + day * 7 % 5 + {n}) {c}" for n, c in enumerate(("low", "open", "close", "adj_close", "high"))],
+        "5.0D volume", "file_id", "1 line_no", "timestamp_seconds(1000 + file_id) received_at").select(*LINE_COLUMNS)
+    history = [(s, d, d) for s in "AB" for d in range(200) if d % 7 < 5 and d not in (150, 190)]
+    tables = IndicatorTables(str(tmp_path))
+    stored = {"indicators": tables.indicators, "final_features": tables.training, **tables.views}
+    build_from_history(spark, tables, rows(history))
+    late, old, faulty = [("A", 200, 200)], [("A", 150, 201)], [("B", 190, 202), ("C", 190, 202)]
+
+    def check(lines, step):
+        feats = engineer_features(clean_bars(rows(lines))).persist()
+        want = {"indicators": feats, "final_features": create_training_set(feats), **build_views(feats)}
+        for name, table in stored.items():
+            _same(table.read(spark), want[name].select(*table.schema.fieldNames()), f"{name} after {step}")
+
+    refresh(spark, tables, rows(late + old))
+    refresh(spark, tables, rows(faulty))
+    check(history + late + old + faulty, "refreshes")
+    withdraw_files(spark, tables, rows(history + late + old + faulty), rows(faulty).select("file_id").distinct())
+    check(history + late + old, "withdrawal")
+    for name in ("indicators", "final_features", "daily_trend", "weekly_summary", "monthly_summary"):
+        first, *later = [spark.read.parquet(f"{stored[name].path}/rows/version={v}").count() for v in range(1, 4)]
+        assert max(later) < first / 3, name
