@@ -126,7 +126,7 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
     table and views of those symbols are then derived from the written rows.
     """
     t = tables
-    new_lines = new_lines.select(*LINE_COLUMNS)
+    new_lines = new_lines.select(*LINE_COLUMNS).persist()
     touched = new_lines.select("symbol").distinct()
     t.first_lines.lay_out(spark, new_lines)
     buckets = t.first_lines.touched_buckets(touched)
@@ -134,6 +134,7 @@ def refresh(spark: SparkSession, tables: IndicatorTables, new_lines: DataFrame)
         clean = t.first_lines.clean_with(spark, new_lines, buckets)
         t.first_lines.merge(spark, new_lines)
         _recompute(spark, t, clean, touched)
+    new_lines.unpersist()
 
 
 def _recompute(spark: SparkSession, t: IndicatorTables, clean: DataFrame, symbols: DataFrame) -> None:
