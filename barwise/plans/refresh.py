@@ -160,13 +160,13 @@ def withdraw_files(spark: SparkSession, tables: IndicatorTables, lines: DataFram
     the place of a withdrawn one. Withdrawn files are remembered beside the
     tables, so several calls add up whatever their order, and a call that was
     stopped can be repeated. Only symbols with lines in these files are
-    recomputed.
+    recomputed, and written from their first withdrawn date on.
     """
     t = tables
     files.select(F.col("file_id").cast("long")).distinct().write.mode("append").parquet(t.withdrawn)
     gone = spark.read.parquet(t.withdrawn).distinct()
     lines = lines.select(*LINE_COLUMNS)
-    touched = lines.join(files, "file_id", "left_semi").select("symbol").distinct().withColumn("_changed", F.lit(None).cast("date")).persist()
+    touched = lines.join(files, "file_id", "left_semi").groupBy("symbol").agg(F.min("date").alias("_changed")).persist()
     buckets = t.first_lines.touched_buckets(touched)
     if buckets:
         left = lines.where(t.first_lines.bucket(spark).isin(buckets)).join(gone, "file_id", "left_anti")

@@ -143,5 +143,5 @@ def test_refresh_writes_changed_rows_only(spark, tmp_path):
     withdraw_files(spark, tables, rows(history + late + old + faulty), rows(faulty).select("file_id").distinct())
     check(history + late + old, "withdrawal")
     for name in ("indicators", "final_features", "daily_trend", "weekly_summary", "monthly_summary"):
-        first, *later = [spark.read.parquet(f"{stored[name].path}/rows/version={v}").count() for v in range(1, 4)]
+        first, *later = [spark.read.parquet(f"{stored[name].path}/rows/version={v}").count() for v in range(1, 5)]
         assert max(later) < first / 3, name
