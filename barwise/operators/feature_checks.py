@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordered import SAME, running_totals
@@ -14,6 +16,8 @@ from .modeling import MODEL_FEATURES
 BINS = 10
 # How far, as a share of all rows, an estimated rank may be off.
 RANK_ERROR = 2e-4
+# Values that one task sorts.
+TASK_VALUES = 4_000_000
 
 
 def _long(rows: DataFrame, cols: Sequence[str], *others: Column) -> DataFrame:
@@ -28,21 +32,68 @@ def _with_numbers(values: DataFrame, numbers: dict[str, Sequence[float | None]],
     return values.join(F.broadcast(found), "feature")
 
 
+def _won_pairs():
+    """Of values sorted by group: each group's smallest one, its rows before a rise, the others, and the pairs that the former win."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[float]] = {}
+
+        def add(group: np.ndarray, value: np.ndarray, up: np.ndarray, other: np.ndarray) -> None:
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            for i, j in zip(starts, [*starts[1:], len(group)]):
+                total = found.setdefault(int(group[i]), [value[i], 0, 0, 0.0])
+                below = total[2] + np.cumsum(other[i:j]) - other[i:j]
+                total[3] += float(up[i:j] @ (below + other[i:j] / 2))
+                total[1] += int(up[i:j].sum())
+                total[2] += int(other[i:j].sum())
+
+        # The last of equal values may go on in the next batch, so it waits with its counts.
+        waiting = [np.array([], t) for t in (np.int64, float, float, np.int64, np.int64)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, value = batch["key"].to_numpy(), batch["value"].to_numpy(zero_copy_only=False)
+            new = (key // 2, value, value, key % 2, 1 - key % 2)
+            group, first, last, up, other = (np.concatenate(x) for x in zip(waiting, new))
+            step = first[1:] - last[:-1] > SAME * np.maximum(np.abs(first[1:]), np.abs(last[:-1]))
+            starts = np.flatnonzero(np.concatenate([[True], step | (group[1:] != group[:-1])]))
+            ends = np.append(starts[1:], len(group)) - 1
+            ties = [group[starts], first[starts], last[ends], np.add.reduceat(up, starts), np.add.reduceat(other, starts)]
+            add(*[ties[i][:-1] for i in (0, 1, 3, 4)])
+            waiting = [x[-1:] for x in ties]
+        add(*[waiting[i] for i in (0, 1, 3, 4)])
+        if found:
+            columns = zip(*[(g, *total) for g, total in found.items()])
+            types = (pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.float64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["group", "start", "up", "other", "won"])
+    return run
+
+
 def rank_direction_features(training: DataFrame, cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
     """How well each single feature separates the days before a rise from the others, per calendar year.
 
     ``auc`` is the share of pairs of one such day and another day in which the
     first has the higher value; equal values count half. 0.5 means no separation,
     less that low values go before a rise. Null where one kind of day is missing.
+
+    Values are dealt to tasks once, by ranges, and each task counts the pairs in its
+    range. So a feature's year may hold any share of all rows. Equal values never
+    lie in two ranges, since ranges are cut at single precision.
     """
-    up = F.col("target_up").cast("long")
-    values = _long(training, cols, F.year("date").alias("year"), up.alias("up"), (1 - up).alias("other"))
-    counts = values.groupBy("feature", "year", "value").agg(F.sum("up").alias("up"), F.sum("other").alias("other"))
-    ranked = running_totals(counts, ["feature", "year"], "value", ["up", "other"])
-    won = F.sum(F.col("up") * (F.col("before_other") + F.col("other") / 2))
-    years = ranked.groupBy("feature", "year").agg(F.sum("up").alias("up_rows"), F.sum("other").alias("other_rows"), won.alias("_won"))
+    # One number for feature, year and label keeps the many rows short.
+    key = lambda i: (F.lit(i * 10_000) + F.year("date")).cast("long") * 2 + F.col("target_up")
+    each = F.explode(F.array(*[F.struct(key(i).alias("key"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)]))
+    values = training.select(each.alias("_each")).select("_each.key", "_each.value")
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, -(-training.count() * len(cols) // TASK_VALUES))
+    group = F.shiftright("key", 1)
+    dealt = values.repartitionByRange(tasks, group, F.col("value").cast("float")).sortWithinPartitions(group, "value")
+    parts = dealt.mapInArrow(_won_pairs(), "group long, start double, up long, other long, won double")
+    below = Window.partitionBy("group").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("won", F.col("won") + F.col("up") * F.coalesce(F.sum("other").over(below), F.lit(0)))
+    years = parts.groupBy("group").agg(F.sum("up").alias("up_rows"), F.sum("other").alias("other_rows"), F.sum("won").alias("_won"))
+    feature = F.element_at(F.array(*map(F.lit, cols)), (F.col("group") / 10_000).cast("int") + 1)
     pairs = F.col("up_rows").cast("double") * F.col("other_rows")
-    return years.select("feature", "year", "up_rows", "other_rows", F.try_divide("_won", pairs).alias("auc"))
+    return years.select(feature.alias("feature"), (F.col("group") % 10_000).cast("int").alias("year"), "up_rows", "other_rows",
+                        F.try_divide("_won", pairs).alias("auc"))
 
 
 def _near_edges(rows: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:

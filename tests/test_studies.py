@@ -161,6 +161,19 @@ def test_feature_ranking_equals_all_pairs(spark, training):
     assert len(got) == 10
 
 
+def test_feature_ranking_moves_values_once(spark, training):
+    want = {(r.feature, r.year): r.auc for r in rank_direction_features(training, ["a", "b"]).collect()}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        ranked = rank_direction_features(training, ["a", "b"])
+        assert {(r.feature, r.year): r.auc for r in ranked.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "LogicalRDD" not in plan
+
+
 def test_drift_of_features(spark, training):
     got = {(r.feature, r.year): r for r in monitor_feature_drift(training, date(2022, 1, 1), ["a", "b"]).collect()}
     rows = training.toPandas()
